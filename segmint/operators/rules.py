@@ -174,26 +174,40 @@ def compile_rules(valid: DataFrame, value_column: str = "segment_type_id") -> li
     return sorted(CompiledRule(r.tpid, r.eapid, r.value, r.normalized_criteria) for r in rows)
 
 
+_COLUMN_CACHE: dict[tuple, Column] = {}
+_COLUMN_CACHE_LIMIT = 32
+
+
 def matched_values(rules: list[CompiledRule], tpid: str = "tpid", eapid: str = "eapid") -> Column:
     """Array of the values of the row's own tenant's rules that are TRUE, distinct and ascending.
 
     One ``CASE`` on the tenant picks that tenant's rules, so a row pays only
     for its own tenant's predicates; a NULL predicate is no match.  Build the
-    column inside :func:`segmint.session.rule_semantics`.
+    column inside :func:`segmint.session.rule_semantics`.  The unresolved
+    column is cached per rule set, since building it costs one call into the
+    JVM per rule.
     """
+    key = (SparkSession.getActiveSession(), tuple(rules), tpid, eapid)
+    cached = _COLUMN_CACHE.get(key)
+    if cached is not None:
+        return cached
     empty = F.array().cast("array<int>")
     by_tenant: dict[tuple[int, int], list[CompiledRule]] = defaultdict(list)
     for rule in rules:
         by_tenant[(rule.tpid, rule.eapid)].append(rule)
     cases = None
     for (t, e), group in sorted(by_tenant.items()):
-        flags = F.array(*[F.when(F.expr(r.text), F.lit(r.value).cast("int")) for r in group])
+        flags = F.array(*[F.when(F.expr(r.text), F.lit(int(r.value))) for r in group])
         tenant = (F.col(tpid) == F.lit(t)) & (F.col(eapid) == F.lit(e))
         cases = F.when(tenant, flags) if cases is None else cases.when(tenant, flags)
     if cases is None:
         return empty
     hits = F.filter(cases.otherwise(empty), lambda x: x.isNotNull())
-    return F.array_sort(F.array_distinct(hits))
+    column = F.array_sort(F.array_distinct(hits))
+    if len(_COLUMN_CACHE) >= _COLUMN_CACHE_LIMIT:
+        _COLUMN_CACHE.pop(next(iter(_COLUMN_CACHE)))
+    _COLUMN_CACHE[key] = column
+    return column
 
 
 def rule_tenants(rules: list[CompiledRule]) -> list[int]:
