@@ -24,8 +24,10 @@ def with_segment_ids(spark: SparkSession, profiles: DataFrame, rules: list[Compi
 
     Every row is evaluated on its own in a single projection: no join, no
     shuffle and no Python between the scan and whatever consumes the set.
+    The rule semantics are set on the session that owns ``profiles`` (inside a
+    streaming batch that is the stream's own session).
     """
-    with rule_semantics(spark):
+    with rule_semantics(profiles.sparkSession):
         return profiles.withColumn(name, matched_values(rules))
 
 
