@@ -50,6 +50,17 @@ def normalize_criteria(col: Column, aliases: tuple[tuple[str, str], ...] = RULE_
     return F.array_join(rewritten, "'")
 
 
+def predicate(text: str) -> Column:
+    """A rule text as a Spark expression.
+
+    The text is parsed inside parentheses (on lines of its own, so a trailing
+    comment cannot swallow the closing one): a bare expression parser would
+    otherwise read a dangling word such as ``AND`` as a column alias and
+    accept ``x = 1 AND`` as a predicate.
+    """
+    return F.expr("(\n" + text + "\n)")
+
+
 _VERDICTS: dict[tuple[str, str], str | None] = {}
 _VERDICT_LOCK = threading.Lock()
 
@@ -79,7 +90,7 @@ def check_predicates(spark: SparkSession, schema: T.StructType, texts: list[str]
 
         def verdict(text: str) -> str | None:
             try:
-                probe = empty.where(F.expr(text)).select(F.expr(text).alias("predicate"))
+                probe = empty.where(predicate(text)).select(predicate(text).alias("predicate"))
                 data_type = probe.schema["predicate"].dataType
             except Exception as exc:
                 return _error_reason(exc)
@@ -197,7 +208,7 @@ def matched_values(rules: list[CompiledRule], tpid: str = "tpid", eapid: str = "
         by_tenant[(rule.tpid, rule.eapid)].append(rule)
     cases = None
     for (t, e), group in sorted(by_tenant.items()):
-        flags = F.array(*[F.when(F.expr(r.text), F.lit(int(r.value))) for r in group])
+        flags = F.array(*[F.when(predicate(r.text), F.lit(int(r.value))) for r in group])
         tenant = (F.col(tpid) == F.lit(t)) & (F.col(eapid) == F.lit(e))
         cases = F.when(tenant, flags) if cases is None else cases.when(tenant, flags)
     if cases is None:

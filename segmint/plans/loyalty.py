@@ -258,3 +258,65 @@ def campaign_links_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign-to-link chain rows, for inspection."""
     catalog = catalog_with_ids(spark, folder)
     return campaign_links(catalog["campaigns"], catalog["templates"], catalog["segment_modules"], catalog["modules"])
+
+
+# Reference SQL for the campaign-chain reports (the chain joins spelled out).
+CAMPAIGN_CHAIN_SQL = """
+SELECT c.id AS campaign_id, c.tpid, c.eapid, c.LaunchDate, c.status, c.program_type,
+       l.id AS link_id, l.segment_type_id
+FROM campaign_definitions c
+JOIN template_definitions t ON t.template_id = c.template_id AND t.template_deleted_flag = 0
+JOIN segment_module_links l ON l.segment_module_map_id = t.segment_module_map_id AND l.seg_mod_deleted_flag = 0
+WHERE EXISTS (SELECT 1 FROM module_definitions m
+              WHERE m.locale = c.locale AND m.module_type_id = l.module_type_id AND m.tpid = c.tpid
+                AND m.eapid = c.eapid AND m.placement_type = t.placement_type AND m.channel = c.channel)
+"""
+
+CAMPAIGN_RULE_REACH_SQL = f"""
+WITH chain AS ({CAMPAIGN_CHAIN_SQL})
+SELECT DISTINCT chain.tpid, chain.eapid, chain.LaunchDate AS launch_date, chain.segment_type_id
+FROM chain
+WHERE chain.program_type = 'REWARDS_MONTHLY_STATEMENT' AND chain.LaunchDate IS NOT NULL
+  AND chain.status IN ('active published', 'test published')
+  AND EXISTS (SELECT 1 FROM segment_definitions s
+              WHERE s.tpid = chain.tpid AND s.eapid = chain.eapid
+                AND s.segment_type_id = chain.segment_type_id AND s.segment_deleted_flag = 0)
+"""
+
+LOYALTY_GATE_CALENDAR_SQL = f"""
+WITH reach AS ({CAMPAIGN_RULE_REACH_SQL}),
+r AS (SELECT tpid, eapid, launch_date, count(DISTINCT segment_type_id) AS reached FROM reach GROUP BY ALL),
+d AS (SELECT tpid, eapid, LaunchDate AS launch_date, count(*) AS due,
+             count(*) FILTER (WHERE status IN ('active published', 'test published')) AS published
+      FROM campaign_definitions
+      WHERE program_type = 'REWARDS_MONTHLY_STATEMENT' AND LaunchDate IS NOT NULL GROUP BY ALL)
+SELECT d.tpid, d.eapid, d.launch_date, d.due, d.published, coalesce(r.reached, 0)::BIGINT AS reached
+FROM d LEFT JOIN r ON r.tpid = d.tpid AND r.eapid = d.eapid AND r.launch_date = d.launch_date
+"""
+
+CAMPAIGN_CATALOG_INTEGRITY_SQL = f"""
+WITH chain AS ({CAMPAIGN_CHAIN_SQL}),
+live AS (
+  SELECT c.id AS campaign_id, l.id AS link_id
+  FROM campaign_definitions c
+  JOIN template_definitions t ON t.template_id = c.template_id AND t.template_deleted_flag = 0
+  JOIN segment_module_links l ON l.segment_module_map_id = t.segment_module_map_id AND l.seg_mod_deleted_flag = 0),
+tc AS (SELECT template_id, count(*) AS templates,
+              count(*) FILTER (WHERE template_deleted_flag = 0) AS live_templates
+       FROM template_definitions GROUP BY template_id),
+ll AS (SELECT campaign_id, count(DISTINCT link_id) AS n FROM live GROUP BY campaign_id),
+ml AS (SELECT campaign_id, count(DISTINCT link_id) AS n FROM chain GROUP BY campaign_id),
+re AS (SELECT campaign_id, count(DISTINCT segment_type_id) AS n FROM chain
+       WHERE EXISTS (SELECT 1 FROM segment_definitions s
+                     WHERE s.tpid = chain.tpid AND s.eapid = chain.eapid
+                       AND s.segment_type_id = chain.segment_type_id AND s.segment_deleted_flag = 0)
+       GROUP BY campaign_id)
+SELECT c.id, coalesce(tc.templates, 0)::BIGINT AS templates, coalesce(tc.live_templates, 0)::BIGINT AS live_templates,
+       coalesce(ll.n, 0)::BIGINT AS live_links, coalesce(ml.n, 0)::BIGINT AS module_links,
+       coalesce(re.n, 0)::BIGINT AS reached, coalesce(re.n, 0) = 0 AS broken
+FROM campaign_definitions c
+LEFT JOIN tc ON tc.template_id = c.template_id
+LEFT JOIN ll ON ll.campaign_id = c.id
+LEFT JOIN ml ON ml.campaign_id = c.id
+LEFT JOIN re ON re.campaign_id = c.id
+"""
