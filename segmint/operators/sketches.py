@@ -35,8 +35,11 @@ def jaccard_estimates(df: DataFrame, keys: list[str], item: str, member: str,
     list is all pairs of items within the same keys, as the report asks for
     every pair; items per key are bounded by the rule catalog.
     """
+    # The sketch ignores empty strings, so every value gets a one-character
+    # prefix: an empty address is still a member.
+    tagged = F.concat(F.lit("m"), F.col(member).cast("string"))
     sketches = df.where(F.col(member).isNotNull()).groupBy(*keys, item).agg(
-        F.hll_sketch_agg(member, lg_k).alias("sketch")
+        F.hll_sketch_agg(tagged, lg_k).alias("sketch")
     )
     a = sketches.select(*keys, F.col(item).alias("item_a"), F.col("sketch").alias("sketch_a"))
     b = sketches.select(*keys, F.col(item).alias("item_b"), F.col("sketch").alias("sketch_b"))
