@@ -47,4 +47,4 @@ def clean_tokens(col: Column) -> Column:
 
 def encode_set(ids: Column) -> Column:
     """An id array as its '#' string (NULL elements are skipped)."""
-    return F.array_join(F.transform(ids, lambda x: x.cast("string")), SEPARATOR)
+    return F.array_join(ids.cast("array<string>"), SEPARATOR)

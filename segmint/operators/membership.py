@@ -34,15 +34,15 @@ def with_segment_ids(spark: SparkSession, profiles: DataFrame, rules: list[Compi
 def explode_memberships(with_ids: DataFrame, keep: list[str], name: str = SEGMENT_IDS) -> DataFrame:
     """One row per (row, matched id), carrying ``keep`` columns and the encoded set.
 
-    The '#' string is built once per row before exploding; ``explode_outer``
-    followed by a NULL filter keeps the rule projection from being duplicated
-    by an inferred ``size > 0`` filter.
+    The '#' string is computed in its own projection, once per profile row,
+    before the projection that holds the generator; written together, the
+    optimizer folds the set expression into both and evaluates the rules
+    twice.  ``explode_outer`` followed by a NULL filter keeps Catalyst from
+    inferring a ``size > 0`` filter that would copy the rules below the
+    projection.
     """
-    exploded = with_ids.select(
-        *keep,
-        encode_set(F.col(name)).alias("segment_type_id_concat"),
-        F.explode_outer(name).alias("segment_type_id"),
-    )
+    encoded = with_ids.select(*keep, name, encode_set(F.col(name)).alias("segment_type_id_concat"))
+    exploded = encoded.select(*keep, "segment_type_id_concat", F.explode_outer(name).alias("segment_type_id"))
     return exploded.where(F.col("segment_type_id").isNotNull())
 
 
