@@ -160,6 +160,19 @@ def rule_validation(spark: SparkSession, folder: str) -> DataFrame:
     return classified.select("id", "tpid", "eapid", "segment_type_id", "status", "normalized_criteria")
 
 
+def rule_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules set aside before evaluation (neither valid nor deleted), with the reason.
+
+    For an invalid rule the reason is Spark's own analysis error for the
+    normalized text, which tells the rule author what to fix.
+    """
+    src = FolderSource(spark, folder)
+    classified = classify_rules(spark, src.read("segment_definitions"), src.read("profiles").schema)
+    return classified.where(~F.col("status").isin("valid", "deleted")).select(
+        "id", "tpid", "eapid", "segment_type_id", "segment_criteria", "status", "reason"
+    )
+
+
 def tenant_rule_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant and rule status: catalog rows and distinct segment ids."""
     src = FolderSource(spark, folder)
@@ -184,6 +197,7 @@ __all__ = [
     "membership_projection",
     "recipient_segment_sets",
     "rule_match_counts",
+    "rule_quarantine",
     "rule_validation",
     "run_row_counts",
     "segment_sizes",
