@@ -203,13 +203,29 @@ def _membership_keys(spark: SparkSession, folder: str, launch_date: dt.date) ->
 
 
 def loyalty_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Memberships added or dropped between the 2023-12-15 and 2024-01-15 statements."""
+    """Memberships added or dropped between the 2023-12-15 and 2024-01-15 statements.
+
+    Both statements' rule sets are evaluated in one pass over the loyalty
+    snapshot; each row's two sets become (membership, side) pairs that are
+    reduced per membership with a map-side-combined aggregation.
+    """
     before, after = dt.date(2023, 12, 15), dt.date(2024, 1, 15)
+    loyalty = FolderSource(spark, folder).read("loyalty_profiles")
+    catalog = catalog_with_ids(spark, folder)
+    rules_before = loyalty_rules(spark, loyalty.schema, catalog, before)
+    rules_after = loyalty_rules(spark, loyalty.schema, catalog, after)
+    rows = _rule_tenant_rows(loyalty.where(F.col("email_address").isNotNull()), rules_before + rules_after)
+    both = with_segment_ids(spark, with_segment_ids(spark, rows, rules_before, "ids_before"), rules_after, "ids_after")
+
+    def tagged(ids: str, side: int):
+        return F.transform(ids, lambda x: F.struct(x.alias("segment_type_id"), F.lit(side).alias("side")))
+
+    pairs = both.select(
+        "tpid", "eapid", "email_address",
+        F.explode(F.concat(tagged("ids_before", 1), tagged("ids_after", 2))).alias("m"),
+    ).select("tpid", "eapid", "email_address", F.col("m.segment_type_id").cast("int").alias("segment_type_id"), "m.side")
     keys = ["tpid", "eapid", "email_address", "segment_type_id"]
-    tagged = _membership_keys(spark, folder, before).withColumn("side", F.lit(1)).unionByName(
-        _membership_keys(spark, folder, after).withColumn("side", F.lit(2))
-    )
-    sides = tagged.groupBy(*keys).agg(
+    sides = pairs.groupBy(*keys).agg(
         F.max(F.col("side") == 1).alias("in_before"), F.max(F.col("side") == 2).alias("in_after")
     )
     return sides.where(F.col("in_before") != F.col("in_after")).select(

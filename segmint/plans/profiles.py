@@ -89,21 +89,27 @@ HAVING count(*) FILTER (WHERE mer_status = 1) > 0 AND count(*) FILTER (WHERE mer
 def duplicate_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """Recipient keys held by two or more snapshot rows of a tenant, with spellings and exact repeats.
 
-    Exact repeats are counted by first grouping identical whole rows (a
-    map-side-combined aggregation), so no key's rows are gathered in one place.
+    Keys with two or more rows are found first with a partial aggregate of
+    counts only; just the rows of those keys (a small share of the snapshot)
+    are then grouped as whole rows to count exact repeats, so the whole
+    snapshot is never shuffled as full rows.
     """
     p = FolderSource(spark, folder).read("profiles")
-    whole = p.groupBy(*p.columns).agg(F.count(F.lit(1)).alias("copies"))
-    keyed = whole.withColumn("email_key", recipient_key(F.col("email_address"))).where(F.col("email_key").isNotNull())
-    grouped = keyed.groupBy("tpid", "eapid", "email_key").agg(
-        F.sum("copies").alias("rows"),
-        F.count_distinct("email_address").alias("spellings"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+    keys = ["tpid", "eapid", "email_key"]
+    keyed = p.withColumn("email_key", recipient_key(F.col("email_address"))).where(F.col("email_key").isNotNull())
+    repeated = (
+        keyed.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("email_address").alias("spellings"))
+        .where(F.col("rows") >= 2)
+    )
+    candidates = keyed.join(repeated.select(*keys), keys, "left_semi")
+    distinct_rows = (
+        candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
-    return grouped.where(F.col("rows") >= 2).select(
-        "tpid",
-        "eapid",
-        "email_key",
+    return repeated.join(distinct_rows, keys).select(
+        *keys,
         F.col("rows").cast("bigint").alias("rows"),
         "spellings",
         (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
