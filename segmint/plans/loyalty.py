@@ -336,3 +336,15 @@ LEFT JOIN ll ON ll.campaign_id = c.id
 LEFT JOIN ml ON ml.campaign_id = c.id
 LEFT JOIN re ON re.campaign_id = c.id
 """
+
+DISTINCT_SEGMENTS_SQL = f"""
+SELECT DISTINCT tpid, eapid, segment_type_id FROM ({CAMPAIGN_RULE_REACH_SQL}) WHERE launch_date = DATE '2024-01-15'
+"""
+
+CAMPAIGN_RULES_SQL = f"""
+SELECT id, tpid, eapid, segment_type_id, segment_criteria FROM segment_definitions s
+WHERE segment_deleted_flag = 0 AND EXISTS (
+  SELECT 1 FROM ({CAMPAIGN_RULE_REACH_SQL}) r
+  WHERE r.launch_date = DATE '2024-01-15' AND r.tpid = s.tpid AND r.eapid = s.eapid
+    AND r.segment_type_id = s.segment_type_id)
+"""

@@ -170,3 +170,13 @@ def test_compiled_rules_drop_duplicates(spark):
     assert _rows(marketing_membership_frame(spark, t["profiles"], twice)) == _rows(
         marketing_membership_frame(spark, t["profiles"], t["rules"])
     )
+
+
+def test_rule_flags_hold_the_segment_id_or_zero(spark, small):
+    from segmint.plans.steps import rule_flags
+
+    flags = rule_flags(spark, small)
+    rule_columns = [c for c in flags.columns if c.startswith("rule_")]
+    assert rule_columns
+    row = flags.first()
+    assert all(row[c] == 0 or row[c] > 0 for c in rule_columns)

@@ -3,7 +3,7 @@
 import pytest
 from oracle import assert_same
 
-from segmint.plans import control, loyalty, profiles
+from segmint.plans import control, loyalty, profiles, steps
 
 CASES = {
     "opt_in_rates": (profiles.opt_in_rates, profiles.OPT_IN_RATES_SQL),
@@ -22,6 +22,14 @@ CASES = {
     "campaign_rule_reach": (loyalty.campaign_rule_reach, loyalty.CAMPAIGN_RULE_REACH_SQL),
     "loyalty_gate_calendar": (loyalty.loyalty_gate_calendar, loyalty.LOYALTY_GATE_CALENDAR_SQL),
     "campaign_catalog_integrity": (loyalty.campaign_catalog_integrity, loyalty.CAMPAIGN_CATALOG_INTEGRITY_SQL),
+    "active_rules": (steps.active_rules, steps.ACTIVE_RULES_SQL),
+    "supported_rules": (steps.supported_rules, steps.SUPPORTED_RULES_SQL),
+    "due_campaigns": (steps.due_campaigns, steps.DUE_CAMPAIGNS_SQL),
+    "campaign_gate": (steps.campaign_gate, steps.CAMPAIGN_GATE_SQL),
+    "latest_etl_job": (steps.latest_etl_job, steps.LATEST_ETL_JOB_SQL),
+    "latest_completed_run": (steps.latest_completed_run, steps.LATEST_COMPLETED_RUN_SQL),
+    "distinct_segments": (steps.distinct_segments, loyalty.DISTINCT_SEGMENTS_SQL),
+    "campaign_rules": (steps.campaign_rules, loyalty.CAMPAIGN_RULES_SQL),
 }
 
 
