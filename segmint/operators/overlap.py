@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmint.session import work_dir
+from segmint.session import materialize, work_dir
 
 PAIR_SCHEMA = "tpid int, eapid int, segment_a int, segment_b int, shared bigint"
 
@@ -64,8 +64,12 @@ def pair_counts(recipient_sets: DataFrame) -> DataFrame:
 
 
 def segment_overlap_frame(recipient_sets: DataFrame) -> DataFrame:
-    """Pairs a < b sharing at least one recipient, with shared count, both sizes and Jaccard."""
-    counts = pair_counts(recipient_sets)
+    """Pairs a < b sharing at least one recipient, with shared count, both sizes and Jaccard.
+
+    The pair counts (at most one row per pair of a tenant's segments) are
+    written once because three branches read them.
+    """
+    counts = materialize(pair_counts(recipient_sets))
     sizes = counts.where(F.col("segment_a") == F.col("segment_b")).select(
         "tpid", "eapid", F.col("segment_a").alias("segment"), F.col("shared").alias("size")
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmint.session import materialize
+
 # Relative standard error of the distinct-count estimate (HyperLogLog++).
 REACH_RSD = 0.01
 
@@ -38,8 +40,9 @@ def jaccard_estimates(df: DataFrame, keys: list[str], item: str, member: str,
     # The sketch ignores empty strings, so every value gets a one-character
     # prefix: an empty address is still a member.
     tagged = F.concat(F.lit("m"), F.col(member).cast("string"))
-    sketches = df.where(F.col(member).isNotNull()).groupBy(*keys, item).agg(
-        F.hll_sketch_agg(tagged, lg_k).alias("sketch")
+    # One small row per item; written once because both sides of the pairing read it.
+    sketches = materialize(
+        df.where(F.col(member).isNotNull()).groupBy(*keys, item).agg(F.hll_sketch_agg(tagged, lg_k).alias("sketch"))
     )
     a = sketches.select(*keys, F.col(item).alias("item_a"), F.col("sketch").alias("sketch_a"))
     b = sketches.select(*keys, F.col(item).alias("item_b"), F.col("sketch").alias("sketch_b"))

@@ -9,7 +9,7 @@ from segmint.operators.membership import SEGMENT_IDS, opted_in, recipient_sets,
 from segmint.operators.overlap import connected_components, segment_overlap_frame
 from segmint.operators.sketches import distinct_estimate, jaccard_estimates, quantiles, row_hash
 from segmint.plans.marketing import _typed_memberships, marketing_membership, marketing_sets, rule_row_rules
-from segmint.session import work_dir
+from segmint.session import materialize, work_dir
 from segmint.sources.tables import FolderSource
 
 SIMILARITY_THRESHOLD = 0.8
@@ -120,7 +120,8 @@ def rule_selectivity_estimate(spark: SparkSession, folder: str) -> DataFrame:
     sample_sizes = sampled.groupBy("tpid", "eapid").agg(F.count(F.lit(1)).alias("sample_n"))
     hits = (
         with_segment_ids(spark, sampled, by_row, name="rule_ids")
-        .select(F.explode("rule_ids").alias("id"))
+        .select(F.explode_outer("rule_ids").alias("id"))
+        .where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("matches"))
     )
@@ -154,6 +155,8 @@ def lookalike_segment_scores(spark: SparkSession, folder: str) -> DataFrame:
         *[F.avg(c).alias(f"{c}_mean") for c in LOOKALIKE_FEATURES],
         *[F.stddev_pop(c).alias(f"{c}_std") for c in LOOKALIKE_FEATURES],
     )
+    # Standardised features feed the centroids and the scoring; write them once
+    # so the rules are evaluated in a single pass.
     scaled = sets.join(stats, ["tpid", "eapid"]).select(
         "tpid", "eapid", "email_address", "test_keys", SEGMENT_IDS,
         *[
@@ -163,6 +166,7 @@ def lookalike_segment_scores(spark: SparkSession, folder: str) -> DataFrame:
             for c in LOOKALIKE_FEATURES
         ],
     )
+    scaled = materialize(scaled)
     centroids = (
         scaled.select("tpid", "eapid", F.explode(SEGMENT_IDS).alias("segment_type_id"), *LOOKALIKE_FEATURES)
         .groupBy("tpid", "eapid", "segment_type_id")

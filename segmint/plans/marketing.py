@@ -133,7 +133,8 @@ def rule_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     eligible_rows = opted_in(profiles)
     hits = (
         with_segment_ids(spark, _restrict_to_rule_tenants(eligible_rows, by_row), by_row, name="rule_ids")
-        .select(F.explode("rule_ids").alias("id"))
+        .select(F.explode_outer("rule_ids").alias("id"))
+        .where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("matches"))
     )

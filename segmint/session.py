@@ -62,3 +62,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate table feeds several branches of a plan, so the
+    work behind it (rule evaluation, a Python stage) runs once, and a lost
+    executor re-reads files instead of recomputing the lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
