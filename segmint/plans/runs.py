@@ -71,11 +71,15 @@ def run_dates_of(settings: RunSettings) -> tuple[dt.date, dt.date, dt.date]:
 
 def snapshot_tenant(snapshot: DataFrame) -> tuple[int, int]:
     """The only tenant among a snapshot's opted-in rows; fails naming what was found otherwise."""
-    found = [(r.tpid, r.eapid) for r in opted_in(snapshot).select("tpid", "eapid").distinct().limit(2).collect()]
+    # At most 21 distinct tenants reach the driver: enough to name them in the error.
+    found = sorted(
+        (r.tpid, r.eapid) for r in opted_in(snapshot).select("tpid", "eapid").distinct().limit(21).collect()
+    )
     if not found:
         raise RunError("no tenant: the snapshot has no opted-in rows")
     if len(found) > 1:
-        raise RunError(f"ambiguous tenant: the snapshot holds several tenants, for example {found}")
+        more = " and more" if len(found) > 20 else ""
+        raise RunError(f"ambiguous tenant: the snapshot holds tenants {found[:20]}{more}")
     return found[0]
 
 
@@ -190,11 +194,17 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
     rules_step = step_start
 
     observed = Observation("opted_in_rows")
-    frame, tenant = locale_marketing_frame(
-        spark, profiles, catalog["rules"], settings.locale, settings.tenant, observation=observed
-    )
     leaf = "/".join([settings.output_root.rstrip("/"), market, settings.locale, settings.environment, date_text])
-    rows = write_membership(frame, leaf)
+    step_start = _now()
+    try:
+        frame, tenant = locale_marketing_frame(
+            spark, profiles, catalog["rules"], settings.locale, settings.tenant, observation=observed
+        )
+        rows = write_membership(frame, leaf)
+    except Exception as err:
+        audit.step(AuditEvent(MARKETING_SOURCE, process_id, 0, "failed", step_start, _now(),
+                              f"segment mapping failed: {err}"[:500], 0, leaf))
+        raise
     end = _now()
     audit.step(AuditEvent(MARKETING_SOURCE, process_id, 1, "profile snapshot read", profiles_step[0], end, " ",
                           int(observed.get.get("rows", 0)), profiles_step[1]))
@@ -226,17 +236,24 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
         raise
     loyalty_read = step_start
     step_start = _now()
-    reached = reached_for_date(catalog, launch_date, settings.program_type, settings.published_statuses)
-    valid = (
-        usable_rules(classify_rules(spark, catalog["rules"], loyalty.schema))
-        .where((F.col("tpid") == tpid) & (F.col("eapid") == eapid))
-        .join(reached, ["tpid", "eapid", "segment_type_id"], "left_semi")
-    )
-    loyalty_rules = compile_rules(valid)
     observed_loyalty = Observation("loyalty_rows")
-    loyalty_rows_in = loyalty.observe(observed_loyalty, F.count(F.lit(1)).alias("rows"))
-    loyalty_frame = memberships(spark, loyalty_rows_in, loyalty_rules, tpid=tpid, eapid=eapid, locale=settings.locale)
-    rows = write_membership(loyalty_frame, loyalty_leaf)
+    try:
+        reached = reached_for_date(catalog, launch_date, settings.program_type, settings.published_statuses)
+        valid = (
+            usable_rules(classify_rules(spark, catalog["rules"], loyalty.schema))
+            .where((F.col("tpid") == tpid) & (F.col("eapid") == eapid))
+            .join(reached, ["tpid", "eapid", "segment_type_id"], "left_semi")
+        )
+        loyalty_rules = compile_rules(valid)
+        loyalty_rows_in = loyalty.observe(observed_loyalty, F.count(F.lit(1)).alias("rows"))
+        loyalty_frame = memberships(
+            spark, loyalty_rows_in, loyalty_rules, tpid=tpid, eapid=eapid, locale=settings.locale
+        )
+        rows = write_membership(loyalty_frame, loyalty_leaf)
+    except Exception as err:
+        audit.step(AuditEvent(LOYALTY_SOURCE, process_id, 0, "failed", step_start, _now(),
+                              f"loyalty segment mapping failed: {err}"[:500], 0, loyalty_leaf))
+        raise
     end = _now()
     audit.step(AuditEvent(LOYALTY_SOURCE, process_id, 1, "loyalty snapshot read", loyalty_read, end, " ",
                           int(observed_loyalty.get.get("rows", 0)), loyalty_path))

@@ -121,3 +121,15 @@ def test_snapshot_schema_is_checked_first(spark, scratch):
 def test_default_settings_read_the_given_tables(spark, small):
     settings = default_run_settings(spark, small)
     assert settings.marketing_snapshot.endswith("profiles.parquet")
+
+
+def test_open_gate_without_reached_rules_writes_an_empty_table(spark, scratch):
+    folder = golden_folder(spark, scratch)
+    settings = settings_for(spark, folder, scratch, launch_date=dt.date(2024, 1, 16))
+    audit = AuditLog(spark, os.path.join(scratch, "audit/detail"), os.path.join(scratch, "audit/runs"))
+    result = run_locale(spark, FolderSource(spark, folder), settings, audit)
+    written = spark.read.parquet(result.loyalty_path)
+    assert written.count() == 0 and result.loyalty_rows == 0
+    assert written.columns == [
+        "tpid", "eapid", "locale", "email_address", "test_keys", "segment_type_id", "segment_type_id_concat",
+    ]
