@@ -43,8 +43,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (a folder every executor can
-    reach).  Only when the session names none, as in local tests, a fresh
-    temporary folder is set as the checkpoint folder.
+    reach), and a cluster session without one is an error.  Only a local-mode
+    session without one (as in tests) gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +54,11 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "no shared work folder: set spark.checkpoint.dir (or call setCheckpointDir) to a folder every "
+            "executor can reach"
+        )
     local = tempfile.mkdtemp(prefix="segmint-work-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -99,3 +99,20 @@ def test_streaming_failures_by_hour_count_late_rows(spark, medium, scratch):
     rows = src.read("run_log").where(F.col("IsComplete") == 0).collect()
     want = Counter((r.StartDate.replace(minute=0, second=0, microsecond=0), r.SourceName) for r in rows)
     assert got == want
+
+
+def test_streaming_loyalty_membership_resumes(spark, small, scratch):
+    import datetime as dt
+
+    from segmint.plans import loyalty
+    from segmint.streaming.jobs import stream_loyalty_membership
+
+    src = FolderSource(spark, small)
+    live, files = staged(scratch, src.path("loyalty_profiles"), "loyalty", 3, reverse=True)
+    paths = StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+    catalog = loyalty.catalog_with_ids(spark, small)
+    arrive(files[:1], live)
+    stream_loyalty_membership(spark, live, "loyalty-*.parquet", catalog, dt.date(2024, 1, 15), paths, 1)
+    arrive(files[1:], live)
+    got = stream_loyalty_membership(spark, live, "loyalty-*.parquet", catalog, dt.date(2024, 1, 15), paths, 1)
+    assert as_counter(got) == as_counter(loyalty.loyalty_membership(spark, small))
