@@ -276,7 +276,7 @@ def campaign_links_frame(spark: SparkSession, folder: str) -> DataFrame:
     return campaign_links(catalog["campaigns"], catalog["templates"], catalog["segment_modules"], catalog["modules"])
 
 
-# Reference SQL for the campaign-chain reports (the chain joins spelled out).
+# Expected-result SQL for the campaign-chain reports (the chain joins spelled out).
 CAMPAIGN_CHAIN_SQL = """
 SELECT c.id AS campaign_id, c.tpid, c.eapid, c.LaunchDate, c.status, c.program_type,
        l.id AS link_id, l.segment_type_id

@@ -1,7 +1,7 @@
 """Snapshot health reports: consent, duplicates, key defects, freshness and load checks.
 
 All are single aggregations over the snapshot with map-side partial
-aggregation; the reference SQL beside each job states the same result for the
+aggregation; the expected-result SQL beside each job states the same result for the
 tests.
 """
 

@@ -1,4 +1,4 @@
-"""Queries with a reference SQL statement agree with DuckDB on the same Parquet tables."""
+"""Queries with an expected-result SQL statement agree with DuckDB on the same Parquet tables."""
 
 import pytest
 from oracle import assert_same
@@ -35,7 +35,7 @@ CASES = {
 
 @pytest.mark.parametrize("which", ["medium", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, request, which, name):
+def test_query_matches_expected_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_same(job(spark, folder), folder, sql)

@@ -87,6 +87,7 @@ def test_rerun_replaces_only_its_folder(spark, scratch):
     before = sorted(os.listdir(earlier))
     second = settings_for(spark, folder, scratch)
     leaf = run_locale(spark, FolderSource(spark, folder), second, audit).marketing_path
+    # A deliberately broken part file, made up for the test: what a stopped attempt could leave.
     with open(os.path.join(leaf, "part-99999-left-over.parquet"), "wb") as handle:
         handle.write(b"not parquet, left by an attempt that stopped")
     run_locale(spark, FolderSource(spark, folder), second, audit)
