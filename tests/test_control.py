@@ -100,3 +100,17 @@ def test_clock_rows_do_not_depend_on_session_zone(spark):
             assert [(r.p, r.i, r.l) for r in more] == [(p, i, lo) for _, p, i, lo in utc]
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
+
+
+def test_ties_go_to_the_greater_id(spark):
+    jobs = spark.createDataFrame(
+        [(1, "a", "06:00", "en_us", 1), (7, "b", "06:00", "en_us", 1), (3, "c", "05:00", "en_us", 1)],
+        "ID int, Job_Name string, ScheduleTimes string, Locale string, IsFinal int",
+    )
+    assert [r.job_id for r in latest_jobs(jobs).collect()] == [7]
+    when = dt.datetime(2024, 1, 15, 6)
+    runs = spark.createDataFrame(
+        [(10, 7, "ETL", 1, when, "x/{}/{}/{}"), (12, 7, "ETL", 1, when, "y/{}/{}/{}"), (11, 7, "ETL", 1, when, "z/{}/{}/{}")],
+        "LogID bigint, SourceID int, SourceName string, IsComplete int, StartDate timestamp_ntz, FilePath string",
+    )
+    assert [(r.LogID, r.FilePath) for r in latest_runs(runs).collect()] == [(12, "y/{}/{}/{}")]

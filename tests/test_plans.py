@@ -26,3 +26,30 @@ def test_top_k_reports_limit_before_the_shuffle(spark, small):
     text = plan_text(audience.sampled_segment_preview(spark, small))
     head, _, _ = text.partition("Exchange")
     assert "WindowGroupLimit" in head
+
+
+def test_thousand_rules_in_one_tenant(spark, small):
+    """A tenant with 1,000 rules evaluates in one projection on the default heap, and exactly."""
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from segmint.operators.membership import opted_in
+    from segmint.plans.marketing import marketing_membership_frame
+    from segmint.sources.tables import FolderSource
+
+    profiles = FolderSource(spark, small).read("profiles").where((F.col("tpid") == 1) & (F.col("eapid") == 0))
+    rules = spark.createDataFrame(
+        [(k, 1, 0, 10_000 + k, f"[test_keys] = {k % 100} AND coalesce([bookings_12m], 0) >= {k % 7}", 0)
+         for k in range(1, 1001)],
+        "id int, tpid int, eapid int, segment_type_id int, segment_criteria string, segment_deleted_flag int",
+    )
+    got = Counter((r.email_address, r.test_keys, r.segment_type_id) for r in
+                  marketing_membership_frame(spark, profiles, rules).collect())
+    want = Counter()
+    for row in opted_in(profiles).collect():
+        for k in range(1, 1001):
+            if row.test_keys is not None and row.test_keys == k % 100 and (row.bookings_12m or 0) >= k % 7:
+                want[(row.email_address, str(row.test_keys), str(10_000 + k))] += 1
+    assert sum(want.values()) > 0
+    assert got == want
