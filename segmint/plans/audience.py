@@ -10,7 +10,7 @@ from segmint.operators.overlap import connected_components, segment_overlap_fram
 from segmint.operators.sketches import distinct_estimate, jaccard_estimates, quantiles, row_hash
 from segmint.plans.marketing import _typed_memberships, marketing_membership, marketing_sets, rule_row_rules
 from segmint.session import materialize, work_dir
-from segmint.sources.tables import FolderSource
+from segmint.sources.tables import FolderSource, read_loyalty_profiles, read_profiles, read_rules
 
 SIMILARITY_THRESHOLD = 0.8
 PREVIEW_ROWS = 5
@@ -107,8 +107,8 @@ def sampled_segment_preview(spark: SparkSession, folder: str) -> DataFrame:
 def rule_selectivity_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated share of a tenant's opted-in rows each valid rule matches, from a per-tenant sample."""
     src = FolderSource(spark, folder)
-    profiles = src.read("profiles")
-    valid, by_row = rule_row_rules(spark, profiles, src.read("segment_definitions"))
+    profiles = read_profiles(src)
+    valid, by_row = rule_row_rules(spark, profiles, read_rules(src))
     eligible = opted_in(profiles)
     sizes = eligible.groupBy("tpid", "eapid").agg(F.count(F.lit(1)).alias("n"))
     fractions = sizes.select(

@@ -34,7 +34,7 @@ from segmint.operators.membership import (
 from segmint.operators.rules import CompiledRule, classify_rules, compile_rules, rule_tenants, usable_rules
 from segmint.plans.marketing import marketing_membership_frame
 from segmint.settings import LOYALTY_PROGRAM, PUBLISHED_STATUSES
-from segmint.sources.tables import FolderSource, load_catalog
+from segmint.sources.tables import FolderSource, load_catalog, read_loyalty_profiles, read_profiles, read_rules
 
 DEFAULT_LAUNCH = dt.date(2024, 1, 15)
 
@@ -80,7 +80,7 @@ def loyalty_membership_frame(spark: SparkSession, loyalty_profiles: DataFrame, c
 
 def loyalty_membership_for(spark: SparkSession, folder: str, launch_date: dt.date) -> DataFrame:
     src = FolderSource(spark, folder)
-    return loyalty_membership_frame(spark, src.read("loyalty_profiles"), catalog_with_ids(spark, folder), launch_date)
+    return loyalty_membership_frame(spark, read_loyalty_profiles(src), catalog_with_ids(spark, folder), launch_date)
 
 
 def loyalty_membership(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def loyalty_membership(spark: SparkSession, folder: str) -> DataFrame:
 
 def _typed_loyalty(spark: SparkSession, folder: str, launch_date: dt.date, keep: list[str]) -> DataFrame:
     src = FolderSource(spark, folder)
-    sets = loyalty_sets(spark, src.read("loyalty_profiles"), catalog_with_ids(spark, folder), launch_date)
+    sets = loyalty_sets(spark, read_loyalty_profiles(src), catalog_with_ids(spark, folder), launch_date)
     return explode_memberships(sets, keep).withColumn("segment_type_id", F.col("segment_type_id").cast("int"))
 
 
@@ -259,7 +259,7 @@ def segment_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
 def merge_segment_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Each marketing recipient's segment set united with their 2024-01-15 loyalty set."""
     src = FolderSource(spark, folder)
-    marketing = marketing_membership_frame(spark, src.read("profiles"), src.read("segment_definitions"))
+    marketing = marketing_membership_frame(spark, read_profiles(src), read_rules(src))
     loyalty = loyalty_membership_for(spark, folder, DEFAULT_LAUNCH)
     keys = ["tpid", "eapid", "email_address"]
     merged = merge_sets(recipient_sets(marketing), recipient_sets(loyalty), keys)

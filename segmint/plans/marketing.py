@@ -18,7 +18,7 @@ from segmint.operators.membership import (
     with_segment_ids,
 )
 from segmint.operators.rules import CompiledRule, classify_rules, compile_rules, rule_tenants, usable_rules
-from segmint.sources.tables import FolderSource
+from segmint.sources.tables import FolderSource, read_loyalty_profiles, read_profiles, read_rules
 
 
 def marketing_rules(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame) -> list[CompiledRule]:
@@ -49,14 +49,14 @@ def marketing_membership(spark: SparkSession, folder: str) -> DataFrame:
     ascending, joined by '#'), all strings; one row per (profile row, segment).
     """
     src = FolderSource(spark, folder)
-    return marketing_membership_frame(spark, src.read("profiles"), src.read("segment_definitions"))
+    return marketing_membership_frame(spark, read_profiles(src), read_rules(src))
 
 
 def marketing_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Opted-in profile rows with their segment set (``segment_ids``), all tenants."""
     src = FolderSource(spark, folder)
-    profiles = src.read("profiles")
-    rules = marketing_rules(spark, profiles, src.read("segment_definitions"))
+    profiles = read_profiles(src)
+    rules = marketing_rules(spark, profiles, read_rules(src))
     return with_segment_ids(spark, opted_in(profiles), rules)
 
 
@@ -128,8 +128,8 @@ def rule_row_rules(spark: SparkSession, profiles: DataFrame, rules_table: DataFr
 def rule_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many opted-in rows of its tenant each valid rule matches on its own, zeros included."""
     src = FolderSource(spark, folder)
-    profiles = src.read("profiles")
-    valid, by_row = rule_row_rules(spark, profiles, src.read("segment_definitions"))
+    profiles = read_profiles(src)
+    valid, by_row = rule_row_rules(spark, profiles, read_rules(src))
     eligible_rows = opted_in(profiles)
     hits = (
         with_segment_ids(spark, _restrict_to_rule_tenants(eligible_rows, by_row), by_row, name="rule_ids")
@@ -157,7 +157,7 @@ def rule_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 def rule_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalog rule row with its status and normalized text, checked against the marketing snapshot."""
     src = FolderSource(spark, folder)
-    classified = classify_rules(spark, src.read("segment_definitions"), src.read("profiles").schema)
+    classified = classify_rules(spark, read_rules(src), read_profiles(src).schema)
     return classified.select("id", "tpid", "eapid", "segment_type_id", "status", "normalized_criteria")
 
 
@@ -168,7 +168,7 @@ def rule_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     normalized text, which tells the rule author what to fix.
     """
     src = FolderSource(spark, folder)
-    classified = classify_rules(spark, src.read("segment_definitions"), src.read("profiles").schema)
+    classified = classify_rules(spark, read_rules(src), read_profiles(src).schema)
     return classified.where(~F.col("status").isin("valid", "deleted")).select(
         "id", "tpid", "eapid", "segment_type_id", "segment_criteria", "status", "reason"
     )
@@ -177,7 +177,7 @@ def rule_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def tenant_rule_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant and rule status: catalog rows and distinct segment ids."""
     src = FolderSource(spark, folder)
-    classified = classify_rules(spark, src.read("segment_definitions"), src.read("profiles").schema)
+    classified = classify_rules(spark, read_rules(src), read_profiles(src).schema)
     return classified.groupBy("tpid", "eapid", "status").agg(
         F.count(F.lit(1)).alias("rules"),
         F.count_distinct("segment_type_id").alias("segment_ids"),

@@ -38,7 +38,15 @@ from segmint.sources.sinks import (
     write_membership_by_locale,
     write_quarantine,
 )
-from segmint.sources.tables import LOYALTY_PROFILE_COLUMNS, PROFILE_COLUMNS, FolderSource, load_catalog, read_snapshot
+from segmint.sources.tables import (
+    LOYALTY_PROFILE_COLUMNS,
+    PROFILE_COLUMNS,
+    FolderSource,
+    load_catalog,
+    read_profiles,
+    read_rules,
+    read_snapshot,
+)
 
 
 class RunError(RuntimeError):
@@ -110,7 +118,7 @@ def locale_marketing_frame(spark: SparkSession, profiles: DataFrame, rules_table
 def locale_marketing_run(spark: SparkSession, folder: str) -> DataFrame:
     """The marketing pass as one locale run computes it: locale 'en_us', tenant (1, 0)."""
     src = FolderSource(spark, folder)
-    frame, _ = locale_marketing_frame(spark, src.read("profiles"), src.read("segment_definitions"), "en_us", (1, 0))
+    frame, _ = locale_marketing_frame(spark, read_profiles(src), read_rules(src), "en_us", (1, 0))
     return frame
 
 

@@ -46,11 +46,16 @@ def work_dir(spark: SparkSession) -> str:
     reach), and a cluster session without one is an error.  Only a local-mode
     session without one (as in tests) gets a fresh temporary folder.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("no shared work folder: set spark.checkpoint.dir to a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")

@@ -52,12 +52,13 @@ def load_catalog(source, drop_id: bool = True, names: dict[str, str] | None = No
 
 
 class SnapshotSchemaError(ValueError):
-    """A profile snapshot lacks a required column or has it with another type."""
+    """An input table lacks a required column or has it with another type."""
 
-    def __init__(self, column: str, reason: str):
-        super().__init__(f"profile snapshot column {column!r}: {reason}")
+    def __init__(self, column: str, reason: str, table: str = "profile snapshot"):
+        super().__init__(f"{table} column {column!r}: {reason}")
         self.column = column
         self.reason = reason
+        self.table = table
 
 
 _SCALAR_TYPES = (
@@ -91,19 +92,22 @@ LOYALTY_PROFILE_COLUMNS: dict[str, T.DataType | None] = {
 }
 
 
-def check_profile_schema(schema: T.StructType, required: dict[str, T.DataType | None] = PROFILE_COLUMNS) -> None:
+def check_profile_schema(schema: T.StructType, required: dict[str, T.DataType | None] = PROFILE_COLUMNS,
+                         table: str = "profile snapshot") -> None:
     """Raise :class:`SnapshotSchemaError` naming the first missing or mistyped column."""
     fields = {f.name.lower(): f for f in schema.fields}
     for name, wanted in required.items():
         found = fields.get(name.lower())
         if found is None:
-            raise SnapshotSchemaError(name, "missing")
+            raise SnapshotSchemaError(name, "missing", table)
         if wanted is None:
             if not isinstance(found.dataType, _SCALAR_TYPES):
-                raise SnapshotSchemaError(name, f"expected a scalar type, found {found.dataType.simpleString()}")
+                raise SnapshotSchemaError(
+                    name, f"expected a scalar type, found {found.dataType.simpleString()}", table
+                )
         elif found.dataType != wanted:
             raise SnapshotSchemaError(
-                name, f"expected {wanted.simpleString()}, found {found.dataType.simpleString()}"
+                name, f"expected {wanted.simpleString()}, found {found.dataType.simpleString()}", table
             )
 
 
@@ -113,3 +117,35 @@ def read_snapshot(spark: SparkSession, path: str, required: dict[str, T.DataType
     if required is not None:
         check_profile_schema(df.schema, required)
     return df
+
+
+# Columns the rule catalog must have for classification and evaluation.
+RULE_COLUMNS: dict[str, T.DataType | None] = {
+    "id": T.IntegerType(),
+    "tpid": T.IntegerType(),
+    "eapid": T.IntegerType(),
+    "segment_type_id": T.IntegerType(),
+    "segment_criteria": T.StringType(),
+    "segment_deleted_flag": T.IntegerType(),
+}
+
+
+def read_profiles(source, name: str = "profiles") -> DataFrame:
+    """The marketing snapshot of a source, its required columns checked first."""
+    df = source.read(name)
+    check_profile_schema(df.schema, PROFILE_COLUMNS)
+    return df
+
+
+def read_loyalty_profiles(source, name: str = "loyalty_profiles") -> DataFrame:
+    """The loyalty snapshot of a source, its required columns checked first."""
+    df = source.read(name)
+    check_profile_schema(df.schema, LOYALTY_PROFILE_COLUMNS, "loyalty snapshot")
+    return df
+
+
+def read_rules(source, name: str = "segment_definitions") -> DataFrame:
+    """The rule catalog of a source, its required columns checked first."""
+    df = source.read(name)
+    check_profile_schema(df.schema, RULE_COLUMNS, "rule catalog")
+    return df

@@ -16,7 +16,7 @@ from segmint.operators.rules import CompiledRule
 from segmint.plans.loyalty import catalog_with_ids, loyalty_rules
 from segmint.plans.marketing import marketing_rules
 from segmint.session import fresh_dir
-from segmint.sources.tables import FolderSource
+from segmint.sources.tables import FolderSource, read_loyalty_profiles, read_profiles, read_rules
 
 BATCH_COLUMN = "batch_id"
 
@@ -166,7 +166,7 @@ def streaming_marketing_membership(spark: SparkSession, folder: str) -> DataFram
     """Marketing memberships computed by streaming the profiles table."""
     src = FolderSource(spark, folder)
     return stream_marketing_membership(
-        spark, folder, "profiles.parquet", src.read("segment_definitions"), _paths(spark, "stream-marketing")
+        spark, folder, "profiles.parquet", read_rules(src), _paths(spark, "stream-marketing")
     )
 
 
@@ -182,7 +182,7 @@ def streaming_segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Segment sizes maintained from a stream of profile rows."""
     src = FolderSource(spark, folder)
     return stream_segment_sizes(
-        spark, folder, "profiles.parquet", src.read("segment_definitions"), _paths(spark, "stream-sizes")
+        spark, folder, "profiles.parquet", read_rules(src), _paths(spark, "stream-sizes")
     )
 
 
