@@ -77,19 +77,15 @@ def memberships(spark: SparkSession, profiles: DataFrame, rules: list[CompiledRu
 def recipient_sets(membership_rows: DataFrame) -> DataFrame:
     """Per (tpid, eapid, email_address) the set of segment ids, from membership-shaped rows.
 
-    Pairs are de-duplicated before grouping (partial aggregation on the map
-    side), and a set holds at most one entry per segment of the tenant, so no
-    group grows with the number of profile rows behind it.
+    ``collect_set`` de-duplicates inside each task before the shuffle, and a
+    set holds at most one entry per segment of the tenant, so no group grows
+    with the number of profile rows behind it.
     """
-    pairs = (
-        membership_rows.where(F.col("email_address").isNotNull())
-        .select(
-            F.col("tpid").cast("int").alias("tpid"),
-            F.col("eapid").cast("int").alias("eapid"),
-            "email_address",
-            F.col("segment_type_id").cast("int").alias("segment_type_id"),
-        )
-        .distinct()
+    pairs = membership_rows.where(F.col("email_address").isNotNull()).select(
+        F.col("tpid").cast("int").alias("tpid"),
+        F.col("eapid").cast("int").alias("eapid"),
+        "email_address",
+        F.col("segment_type_id").cast("int").alias("segment_type_id"),
     )
     return pairs.groupBy("tpid", "eapid", "email_address").agg(
         F.array_sort(F.collect_set("segment_type_id")).alias("ids")

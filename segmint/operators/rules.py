@@ -75,7 +75,7 @@ def _error_reason(exc: Exception) -> str:
 
 
 def check_predicates(spark: SparkSession, schema: T.StructType, texts: list[str],
-                     threads: int = 8) -> dict[str, str | None]:
+                     threads: int = 16) -> dict[str, str | None]:
     """For each predicate text, ``None`` if it is a row-level boolean predicate over ``schema``, else a reason.
 
     Each text is analysed (never run) as a filter and a projection over an
