@@ -29,13 +29,13 @@ def _cooccurrence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for (tpid, eapid), group in batch.groupby(["tpid", "eapid"], sort=False):
             sets = group["ids"].tolist()
-            segments = np.unique(np.concatenate([np.asarray(s, dtype=np.int64) for s in sets]))
-            if segments.size == 0:
+            lengths = np.fromiter((len(ids) for ids in sets), dtype=np.int64, count=len(sets))
+            if lengths.sum() == 0:
                 continue
-            index = {int(s): i for i, s in enumerate(segments)}
+            flat = np.concatenate([np.asarray(ids, dtype=np.int64) for ids in sets])
+            segments = np.unique(flat)
             matrix = np.zeros((len(sets), segments.size), dtype=np.float32)
-            for row, ids in enumerate(sets):
-                matrix[row, [index[int(i)] for i in ids]] = 1.0
+            matrix[np.repeat(np.arange(len(sets)), lengths), np.searchsorted(segments, flat)] = 1.0
             gram = matrix.T @ matrix
             a, b = np.nonzero(np.triu(gram))
             out.append(
