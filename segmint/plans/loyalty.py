@@ -64,16 +64,18 @@ def _rule_tenant_rows(df: DataFrame, rules: list[CompiledRule]) -> DataFrame:
 
 
 def loyalty_sets(spark: SparkSession, loyalty_profiles: DataFrame, catalog: dict[str, DataFrame],
-                 launch_date: dt.date) -> DataFrame:
+                 launch_date: dt.date, program: str = LOYALTY_PROGRAM,
+                 statuses: tuple[str, ...] = PUBLISHED_STATUSES) -> DataFrame:
     """Loyalty rows of tenants with reachable rules, with their segment set."""
-    rules = loyalty_rules(spark, loyalty_profiles.schema, catalog, launch_date)
+    rules = loyalty_rules(spark, loyalty_profiles.schema, catalog, launch_date, program, statuses)
     return with_segment_ids(spark, _rule_tenant_rows(loyalty_profiles, rules), rules)
 
 
 def loyalty_membership_frame(spark: SparkSession, loyalty_profiles: DataFrame, catalog: dict[str, DataFrame],
-                             launch_date: dt.date) -> DataFrame:
+                             launch_date: dt.date, program: str = LOYALTY_PROGRAM,
+                             statuses: tuple[str, ...] = PUBLISHED_STATUSES) -> DataFrame:
     """Loyalty membership rows for one launch date, all tenants."""
-    sets = loyalty_sets(spark, loyalty_profiles, catalog, launch_date)
+    sets = loyalty_sets(spark, loyalty_profiles, catalog, launch_date, program, statuses)
     exploded = explode_memberships(sets, ["tpid", "eapid", "locale", "email_address", "test_keys"])
     return membership_projection(exploded)
 

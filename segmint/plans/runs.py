@@ -335,22 +335,28 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
         write_quarantine(classify_rules(spark, catalog["rules"], profiles.schema), settings.quarantine_root)
     in_scope = profiles.where(normalized_locale(F.col("locale")).isin(ok_locales))
     marketing = marketing_membership_frame(spark, in_scope, catalog["rules"])
-    write_membership_by_locale(marketing, settings.output_root, settings.environment, date_text)
+    marketing_written = write_membership_by_locale(marketing, settings.output_root, settings.environment, date_text)
 
     loyalty_root = settings.loyalty_output_root or settings.output_root
     loyalty = read_snapshot(spark, settings.loyalty_snapshot, LOYALTY_PROFILE_COLUMNS)
     loyalty_in_scope = loyalty.where(normalized_locale(F.col("locale")).isin(ok_locales))
-    loyalty_frame = loyalty_membership_frame(spark, loyalty_in_scope, catalog, launch_date)
-    write_membership_by_locale(loyalty_frame, loyalty_root, settings.environment, date_text)
+    loyalty_frame = loyalty_membership_frame(
+        spark, loyalty_in_scope, catalog, launch_date, settings.program_type, settings.published_statuses
+    )
+    loyalty_written = write_membership_by_locale(loyalty_frame, loyalty_root, settings.environment, date_text)
 
-    def counts(root: str) -> dict[str, int]:
+    def counts(root: str, total: int) -> dict[str, int]:
+        if total == 0:
+            # Nothing was written, so there is no partition folder to read back.
+            return {}
         written = spark.read.parquet(root).where(
             (F.col("env") == settings.environment) & (F.col("date") == date_text)
         )
         # One row per locale written in this run.
         return {r.locale: r.rows for r in written.groupBy("locale").agg(F.count(F.lit(1)).alias("rows")).collect()}
 
-    marketing_counts, loyalty_counts = counts(settings.output_root), counts(loyalty_root)
+    marketing_counts = counts(settings.output_root, marketing_written)
+    loyalty_counts = counts(loyalty_root, loyalty_written)
     end = _now()
     for locale in ok_locales:
         audit.completion(AuditEvent(MARKETING_SOURCE, ids[locale], 1, "segment mapping completed", run_start, end,

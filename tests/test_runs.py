@@ -134,3 +134,25 @@ def test_open_gate_without_reached_rules_writes_an_empty_table(spark, scratch):
     assert written.columns == [
         "tpid", "eapid", "locale", "email_address", "test_keys", "segment_type_id", "segment_type_id_concat",
     ]
+
+
+def test_nightly_run_isolates_locales_without_a_snapshot(spark, scratch):
+    from segmint.plans.runs import nightly_run
+
+    folder = golden_folder(spark, scratch)
+    spark.createDataFrame(
+        [(2, "late", "06:00", "en_us", 1)], "ID int, Job_Name string, ScheduleTimes string, Locale string, IsFinal int"
+    ).write.parquet(os.path.join(folder, "etl_config.parquet"))
+    spark.createDataFrame(
+        [(2, 2, "ETL", 1, dt.datetime(2024, 1, 15, 6), "v2/{}/{}/{}")],
+        "LogID bigint, SourceID int, SourceName string, IsComplete int, StartDate timestamp_ntz, FilePath string",
+    ).write.parquet(os.path.join(folder, "run_log.parquet"))
+    settings = settings_for(spark, folder, scratch, tenant=None, launch_date=golden.LAUNCH)
+    audit = AuditLog(spark, os.path.join(scratch, "audit/detail"), os.path.join(scratch, "audit/runs"))
+    rows = {(r.SourceName, r.SourceID, r.IsComplete): r for r in nightly_run(
+        spark, FolderSource(spark, folder), settings, audit).collect()}
+    assert rows[("audience_membership", 6, 0)].ErrorMessage.endswith("en_nz")
+    assert rows[("audience_membership", 5, 1)].RowCounts == len(golden.EXPECTED_MARKETING)
+    written = spark.read.parquet(settings.output_root).where("env = 'prod' and date = '2024-01-15'")
+    assert {(r.market, r.locale) for r in written.select("market", "locale").distinct().collect()} == {("US", "en_us")}
+    assert written.count() == len(golden.EXPECTED_MARKETING)
