@@ -321,9 +321,11 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
     ok, failed = [], []
     for row in plan:
         (ok if row.path is not None else failed).append(row)
-    for row in failed:
-        audit.step(AuditEvent(MARKETING_SOURCE, row.process_id, 0, "failed", run_start, _now(),
-                              f"no completed snapshot load for locale {row.locale}"))
+    audit.steps([
+        AuditEvent(MARKETING_SOURCE, row.process_id, 0, "failed", run_start, _now(),
+                   f"no completed snapshot load for locale {row.locale}")
+        for row in failed
+    ])
     if not ok:
         return audit.frame()
     ok_locales = [r.locale for r in ok]
@@ -358,11 +360,13 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
     marketing_counts = counts(settings.output_root, marketing_written)
     loyalty_counts = counts(loyalty_root, loyalty_written)
     end = _now()
+    done = []
     for locale in ok_locales:
-        audit.completion(AuditEvent(MARKETING_SOURCE, ids[locale], 1, "segment mapping completed", run_start, end,
-                                    " ", marketing_counts.get(locale, 0), settings.output_root))
-        audit.completion(AuditEvent(LOYALTY_SOURCE, ids[locale], 1, "loyalty segment mapping completed", run_start,
-                                    end, " ", loyalty_counts.get(locale, 0), loyalty_root))
+        done.append(AuditEvent(MARKETING_SOURCE, ids[locale], 1, "segment mapping completed", run_start, end,
+                               " ", marketing_counts.get(locale, 0), settings.output_root))
+        done.append(AuditEvent(LOYALTY_SOURCE, ids[locale], 1, "loyalty segment mapping completed", run_start,
+                               end, " ", loyalty_counts.get(locale, 0), loyalty_root))
+    audit.completions(done)
     return audit.frame()
 
 

@@ -169,6 +169,20 @@ class AuditLog:
         self._append(frame, self.detail_path)
         self._append(frame, self.run_path)
 
+    def steps(self, events: list[AuditEvent]) -> None:
+        """Record several steps in the detail log with one write."""
+        if events:
+            self.events.extend(events)
+            self._append(audit_frame(self.spark, events), self.detail_path)
+
+    def completions(self, events: list[AuditEvent]) -> None:
+        """Record several completed passes in both logs, one write per log."""
+        if events:
+            self.events.extend(events)
+            frame = audit_frame(self.spark, events)
+            self._append(frame, self.detail_path)
+            self._append(frame, self.run_path)
+
     def frame(self) -> DataFrame:
         """The events this object recorded, as audit rows."""
         return audit_frame(self.spark, self.events)
