@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from segmint.operators.membership import SEGMENT_IDS, opted_in, recipient_sets, with_segment_ids
 from segmint.operators.overlap import connected_components, segment_overlap_frame
 from segmint.operators.sketches import distinct_estimate, jaccard_estimates, quantiles, row_hash
-from segmint.plans.marketing import _typed_memberships, marketing_membership, marketing_sets, rule_row_rules
+from segmint.plans.marketing import typed_memberships, marketing_membership, marketing_sets, rule_row_rules
 from segmint.session import materialize, work_dir
 from segmint.sources.tables import FolderSource, read_loyalty_profiles, read_profiles, read_rules
 
@@ -35,7 +35,7 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def _member_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return _typed_memberships(spark, folder).select("tpid", "eapid", "email_address", "segment_type_id")
+    return typed_memberships(spark, folder).select("tpid", "eapid", "email_address", "segment_type_id")
 
 
 def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:

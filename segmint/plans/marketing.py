@@ -97,7 +97,7 @@ def run_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _typed_memberships(spark: SparkSession, folder: str) -> DataFrame:
+def typed_memberships(spark: SparkSession, folder: str) -> DataFrame:
     """Marketing membership rows with integer tenant, segment and test-key columns."""
     sets = marketing_sets(spark, folder)
     exploded = explode_memberships(sets, ["tpid", "eapid", "email_address", "test_keys", "e_member_tier_id"])
@@ -106,7 +106,7 @@ def _typed_memberships(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant and segment: membership rows and distinct recipients (email as stored)."""
-    rows = _typed_memberships(spark, folder)
+    rows = typed_memberships(spark, folder)
     return rows.groupBy("tpid", "eapid", "segment_type_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("email_address").alias("recipients"),
@@ -115,7 +115,7 @@ def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_test_key_split(spark: SparkSession, folder: str) -> DataFrame:
     """Per segment, membership rows per A/B test key (NULL its own group)."""
-    rows = _typed_memberships(spark, folder)
+    rows = typed_memberships(spark, folder)
     return rows.groupBy("tpid", "eapid", "segment_type_id", "test_keys").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -203,6 +203,7 @@ __all__ = [
     "run_row_counts",
     "segment_sizes",
     "segment_test_key_split",
+    "typed_memberships",
     "tenant_rule_inventory",
     "unmatched_recipients",
 ]
