@@ -55,16 +55,8 @@ def test_loyalty_golden(spark, launch, expected):
     catalog = {k: t[k] for k in ("rules", "campaigns", "templates", "segment_modules", "modules")}
     rules = loyalty_rules(spark, t["profiles"].schema, catalog, launch, program=golden.PROGRAM)
     assert sorted({r.value for r in rules}) == ([101, 108] if launch == golden.LAUNCH else [])
-    if launch == golden.LAUNCH:
-        import segmint.plans.loyalty as loyalty
-
-        original = loyalty.loyalty_rules
-        loyalty.loyalty_rules = lambda s, schema, c, d: original(s, schema, c, d, program=golden.PROGRAM)
-        try:
-            out = loyalty_membership_frame(spark, t["profiles"], catalog, launch)
-        finally:
-            loyalty.loyalty_rules = original
-        assert _rows(out) == sorted(expected, key=lambda r: (r[0], r[2]))
+    out = loyalty_membership_frame(spark, t["profiles"], catalog, launch, program=golden.PROGRAM)
+    assert _rows(out) == sorted(expected, key=lambda r: (r[0], r[2]))
 
 
 def test_duplicate_emails_keep_their_own_matches(spark):
