@@ -8,6 +8,8 @@ tested on its own.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +28,11 @@ from segmint.operators.campaigns import (
 )
 from segmint.operators.control import latest_jobs, latest_runs
 from segmint.operators.membership import opted_in
-from segmint.operators.rules import classify_rules, compile_rules, normalize_criteria, predicate, usable_rules
+from segmint.operators.rules import classify_rules, normalize_criteria, predicate, usable_rules
 from segmint.plans.loyalty import DEFAULT_LAUNCH, catalog_with_ids
 from segmint.session import rule_semantics
 from segmint.settings import BLOCKED_TERMS
-from segmint.sources.tables import FolderSource
-
-FLAG_TENANT = (1, 0)
-
+from segmint.sources.tables import FolderSource, read_profiles, read_rules
 
 def opted_in_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Marketing snapshot rows that consented (``mer_status = 1``)."""
@@ -65,29 +64,42 @@ def normalize_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_flags(spark: SparkSession, folder: str) -> DataFrame:
-    """One column per valid rule of tenant (1, 0): its segment id when TRUE, otherwise 0.
+    """Per opted-in row, the verdict of each valid rule of its own tenant.
 
-    Every opted-in row of the tenant is evaluated once against all of the
-    tenant's rules in a single projection.
+    ``rule_ids`` lists the tenant's valid rule row ids in ascending order and
+    ``flags`` holds, at the same position, the rule's segment id when it is
+    TRUE on the row and 0 otherwise.  One ``CASE`` on the tenant picks the
+    tenant's rules, so each row is evaluated once, in one projection.
     """
     src = FolderSource(spark, folder)
-    profiles = src.read("profiles")
-    tpid, eapid = FLAG_TENANT
-    tenant_rules = src.read("segment_definitions").where((F.col("tpid") == tpid) & (F.col("eapid") == eapid))
-    valid = usable_rules(classify_rules(spark, tenant_rules, profiles.schema))
-    by_row = {r.value: r for r in compile_rules(valid, value_column="id")}
-    segment_of = {r.id: r.segment_type_id for r in valid.select("id", "segment_type_id").collect()}
-    rows = opted_in(profiles).where((F.col("tpid") == tpid) & (F.col("eapid") == eapid))
+    profiles = read_profiles(src)
+    valid = usable_rules(classify_rules(spark, read_rules(src), profiles.schema))
+    # The valid rules (catalog-sized) become expressions on the driver.
+    rows = sorted(
+        (r.tpid, r.eapid, r.id, r.segment_type_id, r.normalized_criteria)
+        for r in valid.select("tpid", "eapid", "id", "segment_type_id", "normalized_criteria").collect()
+    )
+    by_tenant: dict[tuple[int, int], list[tuple]] = defaultdict(list)
+    for tpid, eapid, rule_id, segment, text in rows:
+        by_tenant[(tpid, eapid)].append((rule_id, segment, text))
+    ids_case = flags_case = None
+    for (tpid, eapid), rules in sorted(by_tenant.items()):
+        tenant = (F.col("tpid") == tpid) & (F.col("eapid") == eapid)
+        ids = F.array(*[F.lit(int(rule_id)) for rule_id, _, _ in rules])
+        flags = F.array(
+            *[F.when(predicate(text), F.lit(int(segment))).otherwise(F.lit(0)) for _, segment, text in rules]
+        )
+        ids_case = F.when(tenant, ids) if ids_case is None else ids_case.when(tenant, ids)
+        flags_case = F.when(tenant, flags) if flags_case is None else flags_case.when(tenant, flags)
+    empty = F.array().cast("array<int>")
     with rule_semantics(spark):
-        return rows.select(
+        return opted_in(profiles).select(
             "tpid",
             "eapid",
             "email_address",
             "test_keys",
-            *[
-                F.when(predicate(rule.text), F.lit(segment_of[rule_id])).otherwise(F.lit(0)).alias(f"rule_{rule_id}")
-                for rule_id, rule in sorted(by_row.items())
-            ],
+            (ids_case.otherwise(empty) if ids_case is not None else empty).alias("rule_ids"),
+            (flags_case.otherwise(empty) if flags_case is not None else empty).alias("flags"),
         )
 
 

@@ -164,11 +164,14 @@ def test_compiled_rules_drop_duplicates(spark):
     )
 
 
-def test_rule_flags_hold_the_segment_id_or_zero(spark, small):
+def test_rule_flags_agree_with_segment_sets(spark, small):
+    from segmint.plans.marketing import recipient_segment_sets
     from segmint.plans.steps import rule_flags
 
-    flags = rule_flags(spark, small)
-    rule_columns = [c for c in flags.columns if c.startswith("rule_")]
-    assert rule_columns
-    row = flags.first()
-    assert all(row[c] == 0 or row[c] > 0 for c in rule_columns)
+    flags = rule_flags(spark, small).collect()
+    sets = recipient_segment_sets(spark, small).collect()
+    assert len(flags) == len(sets)
+    got = sorted((r.email_address or "", r.test_keys or -1, tuple(sorted({f for f in r.flags if f}))) for r in flags)
+    want = sorted((r.email_address or "", r.test_keys or -1, tuple(r.segment_ids)) for r in sets)
+    assert got == want
+    assert all(len(r.rule_ids) == len(r.flags) for r in flags)
