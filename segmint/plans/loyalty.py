@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from segmint.functions.segment_strings import encode_set
 from segmint.operators.campaigns import (
     MODULE_KEYS,
-    campaign_links,
     campaign_rule_reach_frame,
     campaign_segments,
     live_rule_segments,
@@ -272,12 +271,6 @@ def merge_segment_sets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def campaign_links_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Campaign-to-link chain rows, for inspection."""
-    catalog = catalog_with_ids(spark, folder)
-    return campaign_links(catalog["campaigns"], catalog["templates"], catalog["segment_modules"], catalog["modules"])
-
-
 # Expected-result SQL for the campaign-chain reports (the chain joins spelled out).
 CAMPAIGN_CHAIN_SQL = """
 SELECT c.id AS campaign_id, c.tpid, c.eapid, c.LaunchDate, c.status, c.program_type,

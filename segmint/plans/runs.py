@@ -34,6 +34,7 @@ from segmint.settings import (
 from segmint.sources.sinks import (
     AuditEvent,
     AuditLog,
+    membership_leaf,
     write_membership,
     write_membership_by_locale,
     write_quarantine,
@@ -202,7 +203,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
     rules_step = step_start
 
     observed = Observation("opted_in_rows")
-    leaf = "/".join([settings.output_root.rstrip("/"), market, settings.locale, settings.environment, date_text])
+    leaf = membership_leaf(settings.output_root, market, settings.locale, settings.environment, date_text)
     step_start = _now()
     try:
         frame, tenant = locale_marketing_frame(
@@ -221,9 +222,8 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
                                 rows, leaf))
     result.marketing_path, result.marketing_rows = leaf, rows
 
-    loyalty_leaf = "/".join(
-        [(settings.loyalty_output_root or settings.output_root).rstrip("/"), market, settings.locale,
-         settings.environment, date_text]
+    loyalty_leaf = membership_leaf(
+        settings.loyalty_output_root or settings.output_root, market, settings.locale, settings.environment, date_text
     )
     tpid, eapid = tenant
     gate_open = not due_campaigns(catalog["campaigns"], launch_date, settings.program_type).where(

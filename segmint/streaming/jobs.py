@@ -16,7 +16,7 @@ from segmint.operators.rules import CompiledRule
 from segmint.plans.loyalty import catalog_with_ids, loyalty_rules
 from segmint.plans.marketing import marketing_rules
 from segmint.session import fresh_dir
-from segmint.sources.tables import FolderSource, read_loyalty_profiles, read_profiles, read_rules
+from segmint.sources.tables import FolderSource, read_rules
 
 BATCH_COLUMN = "batch_id"
 

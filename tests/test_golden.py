@@ -26,6 +26,9 @@ def test_marketing_golden(spark):
     ]
     assert _rows(out) == sorted(golden.EXPECTED_MARKETING, key=lambda r: (r[0], r[1] or "", r[2]))
     assert {(r.tpid, r.eapid, r.locale) for r in out.collect()} == {("1", "0", "en_us")}
+    from segmint.sources.sinks import MEMBERSHIP_SCHEMA
+
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in MEMBERSHIP_SCHEMA]
 
 
 def test_locale_run_stamps_run_values(spark):
