@@ -22,43 +22,44 @@ from segmint.session import materialize, work_dir
 PAIR_SCHEMA = "tpid int, eapid int, segment_a int, segment_b int, shared bigint"
 
 
-def _cooccurrence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if batch.empty:
-            continue
-        out = []
-        for (tpid, eapid), group in batch.groupby(["tpid", "eapid"], sort=False):
-            sets = group["ids"].tolist()
-            lengths = np.fromiter((len(ids) for ids in sets), dtype=np.int64, count=len(sets))
-            if lengths.sum() == 0:
-                continue
-            flat = np.concatenate([np.asarray(ids, dtype=np.int64) for ids in sets])
-            segments = np.unique(flat)
-            matrix = np.zeros((len(sets), segments.size), dtype=np.float32)
-            matrix[np.repeat(np.arange(len(sets)), lengths), np.searchsorted(segments, flat)] = 1.0
-            gram = matrix.T @ matrix
-            a, b = np.nonzero(np.triu(gram))
-            out.append(
-                pd.DataFrame(
-                    {
-                        "tpid": np.int32(tpid),
-                        "eapid": np.int32(eapid),
-                        "segment_a": segments[a].astype(np.int32),
-                        "segment_b": segments[b].astype(np.int32),
-                        "shared": gram[a, b].astype(np.int64),
-                    }
-                )
-            )
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-
 def pair_counts(recipient_sets: DataFrame) -> DataFrame:
     """Exact shared-recipient counts for every co-occurring pair ``segment_a <= segment_b``.
 
     ``recipient_sets`` has one row per (tpid, eapid, recipient) with ``ids``,
     the recipient's distinct segment ids.  Pairs with ``a == b`` carry sizes.
     """
+    # Defined here so that it is shipped to the Python workers by value: they
+    # need numpy and pandas, not this package.
+    def _cooccurrence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            out = []
+            for (tpid, eapid), group in batch.groupby(["tpid", "eapid"], sort=False):
+                sets = group["ids"].tolist()
+                lengths = np.fromiter((len(ids) for ids in sets), dtype=np.int64, count=len(sets))
+                if lengths.sum() == 0:
+                    continue
+                flat = np.concatenate([np.asarray(ids, dtype=np.int64) for ids in sets])
+                segments = np.unique(flat)
+                matrix = np.zeros((len(sets), segments.size), dtype=np.float32)
+                matrix[np.repeat(np.arange(len(sets)), lengths), np.searchsorted(segments, flat)] = 1.0
+                gram = matrix.T @ matrix
+                a, b = np.nonzero(np.triu(gram))
+                out.append(
+                    pd.DataFrame(
+                        {
+                            "tpid": np.int32(tpid),
+                            "eapid": np.int32(eapid),
+                            "segment_a": segments[a].astype(np.int32),
+                            "segment_b": segments[b].astype(np.int32),
+                            "shared": gram[a, b].astype(np.int64),
+                        }
+                    )
+                )
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
     partial = recipient_sets.select("tpid", "eapid", "ids").mapInPandas(_cooccurrence, PAIR_SCHEMA)
     return partial.groupBy("tpid", "eapid", "segment_a", "segment_b").agg(F.sum("shared").alias("shared"))
 
