@@ -14,6 +14,7 @@ expressions.  Only the rule catalog is collected, never profile rows.
 from __future__ import annotations
 
 import logging
+import math
 import threading
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -206,14 +207,9 @@ def matched_values(rules: list[CompiledRule], tpid: str = "tpid", eapid: str = "
     by_tenant: dict[tuple[int, int], list[CompiledRule]] = defaultdict(list)
     for rule in rules:
         by_tenant[(rule.tpid, rule.eapid)].append(rule)
-    cases = None
-    for (t, e), group in sorted(by_tenant.items()):
-        flags = F.array(*[F.when(predicate(r.text), F.lit(int(r.value))) for r in group])
-        tenant = (F.col(tpid) == F.lit(t)) & (F.col(eapid) == F.lit(e))
-        cases = F.when(tenant, flags) if cases is None else cases.when(tenant, flags)
-    if cases is None:
+    if not by_tenant:
         return empty
-    hits = F.filter(cases.otherwise(empty), lambda x: x.isNotNull())
+    hits = F.filter(_tenant_dispatch(by_tenant, tpid, eapid, empty), lambda x: x.isNotNull())
     column = F.array_sort(F.array_distinct(hits))
     if len(_COLUMN_CACHE) >= _COLUMN_CACHE_LIMIT:
         _COLUMN_CACHE.pop(next(iter(_COLUMN_CACHE)))
@@ -221,6 +217,48 @@ def matched_values(rules: list[CompiledRule], tpid: str = "tpid", eapid: str = "
     return column
 
 
+# Above this many tenants, rows reach their tenant's rules through hash buckets
+# (about sqrt(T) comparisons twice) instead of one comparison per tenant.
+BUCKET_DISPATCH_FROM = 64
+
+
+def _tenant_flags(group: list[CompiledRule]) -> Column:
+    return F.array(*[F.when(predicate(r.text), F.lit(int(r.value))) for r in group])
+
+
+def _flat_case(by_tenant: dict, tpid: str, eapid: str, empty: Column) -> Column:
+    cases = None
+    for (t, e), group in sorted(by_tenant.items()):
+        tenant = (F.col(tpid) == F.lit(t)) & (F.col(eapid) == F.lit(e))
+        cases = F.when(tenant, _tenant_flags(group)) if cases is None else cases.when(tenant, _tenant_flags(group))
+    return cases.otherwise(empty)
+
+
+def tenant_bucket(t: int, e: int, buckets: int) -> int:
+    """Bucket of a tenant, equal to :func:`tenant_bucket_column` on its row."""
+    return (t * 1_000_003 + e) % buckets
+
+
+def tenant_bucket_column(tpid: str, eapid: str, buckets: int) -> Column:
+    return F.pmod(F.col(tpid).cast("bigint") * F.lit(1_000_003) + F.col(eapid).cast("bigint"), F.lit(buckets))
+
+
+def _tenant_dispatch(by_tenant: dict, tpid: str, eapid: str, empty: Column) -> Column:
+    """The row's own tenant's rule array: a flat ``CASE`` for few tenants, bucketed for many."""
+    if len(by_tenant) <= BUCKET_DISPATCH_FROM:
+        return _flat_case(by_tenant, tpid, eapid, empty)
+    buckets = int(math.ceil(math.sqrt(len(by_tenant))))
+    grouped: dict[int, dict] = defaultdict(dict)
+    for (t, e), group in by_tenant.items():
+        grouped[tenant_bucket(t, e, buckets)][(t, e)] = group
+    bucket = tenant_bucket_column(tpid, eapid, buckets)
+    outer = None
+    for b, members in sorted(grouped.items()):
+        inner = _flat_case(members, tpid, eapid, empty)
+        outer = F.when(bucket == F.lit(b), inner) if outer is None else outer.when(bucket == F.lit(b), inner)
+    return outer.otherwise(empty)
+
+
 def rule_tenants(rules: list[CompiledRule]) -> list[int]:
     """Distinct tpid values that have usable rules (for pushing a filter into the scan)."""
     return sorted({r.tpid for r in rules})
