@@ -18,6 +18,7 @@ from segmint.operators.membership import (
     with_segment_ids,
 )
 from segmint.operators.rules import CompiledRule, classify_rules, compile_rules, rule_tenants, usable_rules
+from segmint.session import materialize
 from segmint.sources.tables import FolderSource, read_profiles, read_rules
 
 
@@ -126,19 +127,25 @@ def rule_row_rules(spark: SparkSession, profiles: DataFrame, rules_table: DataFr
 
 
 def rule_match_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many opted-in rows of its tenant each valid rule matches on its own, zeros included."""
+    """How many opted-in rows of its tenant each valid rule matches on its own, zeros included.
+
+    One pass over the snapshot: every opted-in row contributes one entry with
+    a NULL rule id (its tenant's eligible count) plus one entry per rule that
+    is TRUE on it, and a single partial aggregation counts both.
+    """
     src = FolderSource(spark, folder)
     profiles = read_profiles(src)
     valid, by_row = rule_row_rules(spark, profiles, read_rules(src))
-    eligible_rows = opted_in(profiles)
-    hits = (
-        with_segment_ids(spark, _restrict_to_rule_tenants(eligible_rows, by_row), by_row, name="rule_ids")
-        .select(F.explode_outer("rule_ids").alias("id"))
-        .where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("matches"))
+    with_rules = with_segment_ids(spark, opted_in(profiles), by_row, name="rule_ids")
+    entries = with_rules.select(
+        "tpid",
+        "eapid",
+        F.explode(F.concat(F.array(F.lit(None).cast("int")), F.col("rule_ids"))).alias("id"),
     )
-    eligible = eligible_rows.groupBy("tpid", "eapid").agg(F.count(F.lit(1)).alias("eligible"))
+    # One row per rule and tenant; written once because two branches read it.
+    counts = materialize(entries.groupBy("tpid", "eapid", "id").agg(F.count(F.lit(1)).alias("n")))
+    eligible = counts.where(F.col("id").isNull()).select("tpid", "eapid", F.col("n").alias("eligible"))
+    hits = counts.where(F.col("id").isNotNull()).select("id", F.col("n").alias("matches"))
     return (
         valid.select("id", "tpid", "eapid", "segment_type_id")
         .join(hits, "id", "left")
