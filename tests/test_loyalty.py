@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+import pytest
 from brute import as_counter, expected_memberships
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from segmint.sources.tables import FolderSource
 LAUNCH = dt.date(2024, 1, 15)
 
 
-def test_loyalty_membership_equals_brute_force(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_loyalty_membership_equals_brute_force(spark, request, which):
+    small = request.getfixturevalue(which)
     catalog = loyalty.catalog_with_ids(spark, small)
     reached = reached_for_date(catalog, LAUNCH)
     gates = open_gates(catalog["campaigns"], LAUNCH)
