@@ -9,7 +9,7 @@ from segmint.plans import marketing
 from segmint.sources.tables import FolderSource
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("which", ["small", "medium", "odd"])
 def test_marketing_membership_equals_brute_force(spark, request, which):
     folder = request.getfixturevalue(which)
     src = FolderSource(spark, folder)
