@@ -107,3 +107,27 @@ def test_tier_mix_counts_membership_rows(spark, small):
         per_segment[(t, e, s)] += n
     members = loyalty.loyalty_membership(spark, small).groupBy("tpid", "eapid", "segment_type_id").count().collect()
     assert dict(per_segment) == {(int(r.tpid), int(r.eapid), int(r.segment_type_id)): r["count"] for r in members}
+
+
+def test_catalog_load_logs_the_missing_table(spark, small, scratch):
+    import os
+    import shutil
+
+    import pytest
+
+    from segmint.sources.sinks import AuditLog
+
+    folder = os.path.join(scratch, "catalog")
+    os.makedirs(folder)
+    for name in ("segment_definitions", "campaign_definitions", "template_definitions", "module_definitions"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    audit = AuditLog(spark, os.path.join(scratch, "audit/detail"), os.path.join(scratch, "audit/runs"))
+    with pytest.raises(Exception):
+        control.catalog_load_report(spark, FolderSource(spark, folder), audit)
+    rows = spark.read.parquet(audit.detail_path).collect()
+    assert [(r.IsComplete, r.Status) for r in rows] == [(0, "failed")]
+    assert "segment_module_links" in rows[0].ErrorMessage
+
+    complete = AuditLog(spark, os.path.join(scratch, "audit2/detail"), os.path.join(scratch, "audit2/runs"))
+    control.catalog_load_report(spark, FolderSource(spark, small), complete)
+    assert [r.IsComplete for r in spark.read.parquet(complete.detail_path).collect()] == [1]
