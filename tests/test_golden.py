@@ -178,3 +178,16 @@ def test_rule_flags_agree_with_segment_sets(spark, small):
     want = sorted((r.email_address or "", r.test_keys or -1, tuple(r.segment_ids)) for r in sets)
     assert got == want
     assert all(len(r.rule_ids) == len(r.flags) for r in flags)
+
+
+def test_trailing_comment_and_multiline_rules(spark):
+    t = golden.frames(spark)
+    rules = spark.createDataFrame(
+        [
+            (1, 1, 0, 102, "[balance] > 7500 -- big spenders", 0),
+            (2, 1, 0, 103, "  [member_tier_id] IN (2, 3)\n  and [balance] >= 0\n", 0),
+        ],
+        golden.RULE_SCHEMA,
+    )
+    out = sorted((r.email_address, r.segment_type_id) for r in marketing_membership_frame(spark, t["profiles"], rules).collect())
+    assert out == [("a@example.com", "102"), ("a@example.com", "103")]
