@@ -69,3 +69,16 @@ def test_halves_merged_equal_whole(spark):
     full_left = full_left.withColumn("ids", F.coalesce("ids", F.array().cast("array<int>")))
     merged = {(r.email_address, tuple(r.merged_ids)) for r in merge_sets(full_left, right, keys).collect()}
     assert merged == {(r.email_address, tuple(r.ids)) for r in whole.collect()}
+
+
+def test_rule_semantics_restore_the_session_after_errors(spark):
+    import pytest
+
+    from segmint.session import RULE_CONF, rule_semantics
+
+    before = {k: spark.conf.get(k, None) for k in RULE_CONF}
+    with pytest.raises(RuntimeError):
+        with rule_semantics(spark):
+            assert spark.conf.get("spark.sql.ansi.enabled") == "false"
+            raise RuntimeError("made up for the test")
+    assert {k: spark.conf.get(k, None) for k in RULE_CONF} == before
