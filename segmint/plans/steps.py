@@ -231,3 +231,7 @@ SELECT SourceID, LogID, StartDate, FilePath FROM (
   FROM run_log WHERE SourceName = 'ETL' AND IsComplete = 1)
 WHERE rn = 1
 """
+
+LIVE_SEGMENTS_SQL = """
+SELECT DISTINCT tpid, eapid, segment_type_id FROM segment_definitions WHERE segment_deleted_flag = 0
+"""

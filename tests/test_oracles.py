@@ -30,6 +30,7 @@ CASES = {
     "latest_completed_run": (steps.latest_completed_run, steps.LATEST_COMPLETED_RUN_SQL),
     "distinct_segments": (steps.distinct_segments, loyalty.DISTINCT_SEGMENTS_SQL),
     "campaign_rules": (steps.campaign_rules, loyalty.CAMPAIGN_RULES_SQL),
+    "live_segments": (steps.live_segments, steps.LIVE_SEGMENTS_SQL),
 }
 
 
