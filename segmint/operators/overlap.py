@@ -90,15 +90,15 @@ def segment_overlap_frame(recipient_sets: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], node: str = "node",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], node: str = "node") -> DataFrame:
     """Label every node with the smallest node id of its component (within ``keys``).
 
-    Min-label propagation over an undirected edge list ``(keys, src, dst)``:
-    each round a node takes the smallest label among itself and its
-    neighbours, until no label changes.  Nodes and edges are written to the
-    checkpoint folder once, and labels after every round, so each round plans
-    only a join and an aggregation over small tables.
+    Over an undirected edge list ``(keys, src, dst)``, a node takes the
+    smallest label among itself and its neighbours each round, and then the
+    label of that label, so chains shorten by more than half a round.  Labels
+    only fall, so the loop ends when none changes.  Nodes and edges are written
+    to the checkpoint folder once, and labels after every round, so each round
+    plans only joins and an aggregation over small tables.
     """
     spark = nodes.sparkSession
     work_dir(spark)
@@ -109,11 +109,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], no
         .checkpoint()
     )
     labels = nodes.select(*keys, F.col(node).alias("node"), F.col(node).alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         spread = labels.join(both.withColumnRenamed("src", "node"), [*keys, "node"]).select(
             *keys, F.col("dst").alias("node"), "label"
         )
-        updated = labels.unionByName(spread).groupBy(*keys, "node").agg(F.min("label").alias("label")).checkpoint()
+        near = labels.unionByName(spread).groupBy(*keys, "node").agg(F.min("label").alias("near")).checkpoint()
+        jump = near.select(*keys, F.col("node").alias("near"), F.col("near").alias("far"))
+        updated = (
+            near.join(jump, [*keys, "near"], "left")
+            .select(*keys, "node", F.least("near", F.coalesce("far", "near")).alias("label"))
+            .checkpoint()
+        )
         changed = (
             updated.join(labels.withColumnRenamed("label", "old"), [*keys, "node"])
             .where(F.col("label") != F.col("old"))
