@@ -12,9 +12,14 @@ BROADCAST_IDS = 2_000_000
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and go on from there."""
+    """Write an intermediate table to the shared folder and go on from there.
+
+    The shuffle files behind it are of no more use.  Spark drops them once the
+    JVM has collected their handles, so that is asked for here.
+    """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.parquet(path)
 
 
