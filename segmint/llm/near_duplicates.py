@@ -6,9 +6,11 @@ are taken in text order: texts with a small edit distance agree in many bands.
 Documents that share a band key are candidates; a banded alignment of their
 shingles confirms a link at a similarity of 0.8.
 
-A group of n documents isn't compared in n * n pairs.  All are compared with
-the group's most linked member first; only documents that this leaves apart
-are compared further.  A link inside a connected class would change nothing.
+A group of n documents isn't compared in n * n pairs.  Each is compared with
+the group's member that has most company, which connects the copies of one
+original, and with its neighbours when the group is sorted by the keys of
+other bands, which brings similar documents together wherever they are.  Two
+similar documents share about ten groups, and so have about twenty such chances.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SIMILAR = 0.8
 # At a similarity of 0.8 two texts agree in a band with probability 0.5, so all BANDS miss them once in a million times.
 BANDS = 20
 MINIMA = 3
+# Groups are sorted by the keys of the bands that follow at these distances.
+NEIGHBOURS = (1, 7)
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,6 +159,31 @@ def classes_of(links: DataFrame) -> DataFrame:
     return connected_components(nodes, edges, []).toDF("id", "class_id")
 
 
+def neighbours(members: DataFrame, shift: int) -> DataFrame:
+    """Pairs ``(a, b)`` that stand side by side when each group is sorted by another band's key.
+
+    The sort is by range, so a large group spreads over many tasks.
+    """
+
+    def adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            band, key, ids = (batch.column(c).to_numpy() for c in ("band", "key", "id"))
+            if last is not None:
+                band, key, ids = (np.insert(x, 0, y) for x, y in zip((band, key, ids), last, strict=True))
+            same = (band[1:] == band[:-1]) & (key[1:] == key[:-1])
+            if len(ids):
+                last = band[-1], key[-1], ids[-1]
+            left, right = ids[:-1][same], ids[1:][same]
+            yield pa.record_batch([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+
+    order = ["band", "key", f"next_{shift}", "id"]
+    return (
+        members.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(adjacent, "a long, b long")
+    )
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` for every document that has one: the least id of its class of near-duplicates.
 
@@ -166,34 +195,21 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null")
     sketches = staged(rows.mapInArrow(sketch_rows, "id long, version long, bands array<long>"), "sketches")
     versions = staged(sketches.groupBy("version").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "versions")
-    members = versions.select("id", F.posexplode("bands").alias("band", "key"))
+    others = [F.element_at("bands", (F.col("band") + shift) % BANDS + 1).alias(f"next_{shift}") for shift in NEIGHBOURS]
+    members = versions.select("id", "bands", F.posexplode("bands").alias("band", "key")).select("id", "band", "key", *others)
     groups = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = staged(members.join(groups, ["band", "key"]), "members")
 
-    # The member with the most company leads its group.
+    # The member with most company leads its group.
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
     leaders = members.join(company, "id").groupBy("band", "key").agg(
         F.max(F.struct("company", (-F.col("id")).alias("minus"))).alias("best")
     ).select("band", "key", (-F.col("best.minus")).alias("leader"))
-    led = staged(members.join(leaders, ["band", "key"]).select("band", "key", "id", "leader"), "led")
-    pair = [F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")]
-    first = led.where("id != leader").select(*pair).distinct()
-    links = confirmed(first, rows)
-
-    # What is still apart from its leader is compared with the rest of the group.
-    classes = classes_of(links)
-    label = classes.toDF("id", "of_id")
-    placed = led.join(label, "id", "left").join(label.toDF("leader", "of_leader"), "leader", "left").select(
-        "band", "key", "id", "leader", F.coalesce("of_id", "id").alias("own"), F.coalesce("of_leader", "leader").alias("main")
-    )
-    apart = placed.where("own != main").select("band", "key", F.col("id").alias("x"), F.col("own").alias("own_x"))
-    second = (
-        apart.join(placed.where("id != leader"), ["band", "key"]).where("own != own_x")
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(confirmed(staged(second, "rest"), rows))
-    classes = classes_of(links)
+    led = members.join(leaders, ["band", "key"]).where("id != leader")
+    pairs = led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    for shift in NEIGHBOURS:
+        pairs = pairs.unionByName(neighbours(members, shift))
+    classes = classes_of(confirmed(staged(pairs.distinct(), "pairs"), rows))
     heads = versions.join(classes, "id", "left").select("version", F.coalesce("class_id", "id").alias("class_id"))
     return (
         sketches.join(heads, "version").groupBy(F.col("id").alias("doc_id")).agg(F.min("class_id").alias("class_id"))
