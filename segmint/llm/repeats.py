@@ -4,8 +4,9 @@ A unit is a word or a byte, a window is WINDOW consecutive units of one text.
 Equal windows hold equal short grams, so each window is known by the least
 hash among its grams, its mark; neighbouring windows mostly share one.  Marks
 that a single document holds are dropped first, which leaves the text around
-repeats.  Only there every window is hashed, the smallest document id of each
-hash is found, and the windows of later documents are taken out.
+repeats.  There a stretch of windows with one mark is compared as a whole, and
+window by window only where it differs between documents.  The windows that a
+document with a smaller id also has are taken out.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm.tables import staged
+from segmint.llm.tables import if_small, staged
 from segmint.llm.tokens import Hashes, mix, pieces, sliding_min, words
 
 WINDOW = 50
 # Units of a gram: long enough to be rare by chance, short enough for few marks.
-GRAM = {"word": 8, "byte": 20}
+GRAM = {"word": 8, "byte": 16}
 
 
 def units(data: np.ndarray, offsets: np.ndarray, unit: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -67,8 +68,12 @@ def mark_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def window_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``(id, version, text, marks)`` to ``(id, version, mark, hash, start)`` for windows with one of the marks."""
+def stretch_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``(id, version, text, marks)`` to ``(id, version, mark, stretch, start, windows)``.
+
+    A row is a stretch of neighbouring windows with one of the marks: its hash,
+    its first unit and the hashes of its windows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,18 +86,25 @@ def window_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 # A mark counts only in the text that it was listed for.
                 keep = np.isin(marks ^ mix(text.astype(np.uint64)), wanted ^ mix(of_text.astype(np.uint64)))
                 start, text, marks = start[keep], text[keep], marks[keep]
-                at = pa.array(row + text)
+                new = np.ones(len(start), dtype=bool)
+                new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
+                heads = np.flatnonzero(new)
+                bounds = np.append(heads, len(start))
+                at = pa.array(row + text[heads])
+                begin = start[heads]
                 yield pa.record_batch(
-                    [batch.column("id").take(at), batch.column("version").take(at), signed(marks),
-                     signed(hashes.of(start, start + WINDOW)), pa.array((start - first[text]).astype(np.int32))],
-                    ["id", "version", "mark", "hash", "start"],
+                    [batch.column("id").take(at), batch.column("version").take(at), signed(marks[heads]),
+                     signed(hashes.of(begin, begin + np.diff(bounds) - 1 + WINDOW)),
+                     pa.array((begin - first[text[heads]]).astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), signed(hashes.of(start, start + WINDOW)))],
+                    ["id", "version", "mark", "stretch", "start", "windows"],
                 )
 
     return run
 
 
 def kept_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``(doc_id, text, repeated, starts)`` to what is left of each text, and counts."""
+    """``(doc_id, text, copy, repeats)`` to what is left of each text, and counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,16 +112,16 @@ def kept_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             total, removed, spans, digests, left = [], [], [], [], []
             for row, data, offsets in pieces(batch.column("text")):
                 _, first, begin, end = units(data, offsets, unit)
-                starts = batch.column("starts").slice(row, len(offsets) - 1)
+                repeats = batch.column("repeats").slice(row, len(offsets) - 1)
                 for i in range(len(offsets) - 1):
                     n = int(first[i + 1] - first[i])
                     cover = np.zeros(n + 1, dtype=np.int32)
                     if copies[row + i] and n >= WINDOW:
                         cover[0] = 1
-                    elif starts[i].is_valid:
-                        at = np.unique(starts[i].values.to_numpy())
-                        cover[at] += 1
-                        np.add.at(cover, at + WINDOW, -1)
+                    elif repeats[i].is_valid:
+                        start, count = (repeats[i].values.field(k).to_numpy() for k in range(2))
+                        np.add.at(cover, start, 1)
+                        np.add.at(cover, start + count - 1 + WINDOW, -1)
                     gone = np.cumsum(cover)[:n] > 0
                     raw = data[offsets[i]:offsets[i + 1]]
                     if unit == "byte":
@@ -142,34 +154,57 @@ def remove_repeats(docs: DataFrame, unit: str) -> DataFrame:
     ids are one document.  Other columns are not read.
     """
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text", F.length("text")).alias("version"))
+    text_of = ["id", "version"]
     # Whole copies need no windows: all but the first lose everything that a window covers.
     firsts = rows.groupBy("version").agg(F.min("id").alias("first"))
-    copies = rows.select("id", "version").join(firsts, "version").where("id > first").select("id", "version").distinct()
-    copies = staged(copies, "copies")
+    copies = staged(rows.select(*text_of).join(firsts, "version").where("id > first").select(*text_of).distinct(), "copies")
 
     marks = rows.mapInArrow(mark_rows(unit), "id long, version long, mark long")
     shared = staged(
         marks.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("mark"),
         "marks",
     )
-    per_text = (
-        marks.join(shared, "mark").distinct().join(copies, ["id", "version"], "left_anti")
-        .groupBy("id", "version").agg(F.collect_list("mark").alias("marks"))
+    per_text = staged(
+        marks.join(shared, "mark").join(copies, text_of, "left_anti")
+        .groupBy(*text_of).agg(F.collect_set("mark").alias("marks")),
+        "marks-of-texts",
     )
     found = staged(
-        rows.join(per_text, ["id", "version"]).select("id", "version", "text", "marks")
-        .mapInArrow(window_rows(unit), "id long, version long, mark long, hash long, start int"),
+        rows.join(if_small(per_text.select(*text_of)), text_of, "left_semi").join(per_text, text_of)
+        .select(*text_of, "text", "marks")
+        .mapInArrow(
+            stretch_rows(unit), "id long, version long, mark long, stretch long, start int, windows array<long>"
+        ),
+        "stretches",
+    )
+    lows = found.groupBy("mark", "stretch").agg(F.min("id").alias("low"))
+    several = lows.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+    placed = found.join(lows, ["mark", "stretch"])
+    whole = placed.where("id > low").select(*text_of, "start", F.size("windows").alias("n"))
+    # The first holders of all stretches are the first holders of all windows.
+    single = staged(
+        placed.where("id = low").join(several, "mark")
+        .select(*text_of, "mark", "start", F.posexplode("windows").alias("nth", "hash")),
         "windows",
     )
-    earliest = found.groupBy("mark", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    later = (
-        found.join(earliest.select("mark", "hash", "low"), ["mark", "hash"]).where("id > low")
-        .groupBy("id", "version").agg(F.collect_list("start").alias("starts"), F.lit(False).alias("copy"))
-        .unionByName(copies.select("id", "version", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
+    earliest = single.groupBy("mark", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    parts = single.join(earliest.drop("high"), ["mark", "hash"]).where("id > low").select(
+        *text_of, (F.col("start") + F.col("nth")).alias("start"), F.lit(1).alias("n")
+    )
+    repeats = "array<struct<start:int,n:int>>"
+    later = staged(
+        whole.unionByName(parts).groupBy(*text_of)
+        .agg(F.collect_list(F.struct("start", "n")).cast(repeats).alias("repeats"), F.lit(False).alias("copy"))
+        .unionByName(copies.select(*text_of, F.lit(None).cast(repeats).alias("repeats"), F.lit(True).alias("copy"))),
+        "repeats",
+    )
+    changed = if_small(later.select(*text_of))
+    untouched = rows.join(changed, text_of, "left_anti").select(
+        "*", F.lit(None).cast(repeats).alias("repeats"), F.lit(False).alias("copy")
     )
     return (
-        rows.join(later, ["id", "version"], "left")
-        .select(F.col("id").alias("doc_id"), "text", "starts", F.coalesce("copy", F.lit(False)).alias("copy"))
+        rows.join(changed, text_of, "left_semi").join(later, text_of).unionByName(untouched)
+        .select(F.col("id").alias("doc_id"), "text", "repeats", "copy")
         .mapInArrow(
             kept_rows(unit),
             "doc_id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary",
