@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,11 +44,18 @@ def train(examples: DataFrame) -> dict:
     The model is bounded by the constants above, whatever the input's size.
     """
 
-    @F.udf("array<string>")
-    def entries(text: str) -> list[str]:
-        words = WORD.findall(text.lower())
-        # A digit tells the length class: 0 for whole words.
-        return [f"0{w}" for w in words] + [f"{n}{g}" for n in range(1, LONGEST + 1) for w in words for g in grams_of(w, n)]
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Entries of each language; a digit tells their length, 0 for whole words."""
+        for batch in batches:
+            found: dict[str, Counter] = defaultdict(Counter)
+            for lang, text in zip(batch["lang"], batch["text"], strict=True):
+                for word, times in Counter(WORD.findall(text.lower())).items():
+                    found[lang][f"0{word}"] += times
+                    for n in range(1, LONGEST + 1):
+                        for gram in grams_of(word, n):
+                            found[lang][f"{n}{gram}"] += times
+            rows = [(lang, entry, n) for lang, counts in found.items() for entry, n in counts.items()]
+            yield pd.DataFrame(rows, columns=["lang", "entry", "count"])
 
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     chosen = (
@@ -55,7 +63,10 @@ def train(examples: DataFrame) -> dict:
         .withColumn("nth", F.row_number().over(order))
         .where(F.col("nth") <= TEXTS_PER_LANGUAGE)
     )
-    counts = chosen.select("lang", F.explode(entries("text")).alias("entry")).groupBy("lang", "entry").count()
+    counts = (
+        chosen.select("lang", "text").mapInPandas(count, "lang string, entry string, count long")
+        .groupBy("lang", "entry").agg(F.sum("count").alias("count"))
+    )
     frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "entry")
     kept = (
         counts.withColumn("class", F.substring("entry", 1, 1))
@@ -76,16 +87,19 @@ def train(examples: DataFrame) -> dict:
 
 
 class TokenScores(dict):
-    """Scores per language of what stands between spaces, worked out on first use."""
+    """Numbers of what stands between spaces; ``table`` has the scores per language of each number."""
 
     def __init__(self, model: dict):
         super().__init__()
         self.rows, self.logs = model["rows"], model["logs"]
+        self.table = np.zeros((1024, self.logs.shape[1]), dtype="float32")
 
-    def __missing__(self, token: str) -> np.ndarray:
-        scores = sum((self.of_word(w) for w in WORD.findall(token)), np.zeros(self.logs.shape[1], dtype="float32"))
-        self[token] = scores
-        return scores
+    def __missing__(self, token: str) -> int:
+        number = self[token] = len(self)
+        if number == len(self.table):
+            self.table = np.vstack([self.table, np.zeros_like(self.table)])
+        self.table[number] = sum(self.of_word(w) for w in WORD.findall(token))
+        return number
 
     def of_word(self, word: str) -> np.ndarray:
         row = self.rows.get(f"0{word}")
@@ -104,7 +118,8 @@ def predict(text: str | None, languages: list[str], scores: TokenScores) -> tupl
         return UNKNOWN, 0.0
     if len(scores) > REMEMBERED:
         scores.clear()
-    total = np.array([scores[t] for t in text.lower().split()]).sum(axis=0, dtype="float64")
+    numbers = [scores[t] for t in text.lower().split()]
+    total = scores.table[numbers].sum(axis=0, dtype="float64")
     best = int(total.argmax())
     return languages[best], float(1 / np.exp(total - total[best]).sum())
 
