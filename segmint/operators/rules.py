@@ -71,8 +71,8 @@ def _error_reason(exc: Exception) -> str:
     if isinstance(exc, PySparkException):
         getter = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
         condition = getter() if getter else None
-    first_line = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-    return f"{condition}: {first_line}"[:500] if condition else first_line[:500]
+    message = str(exc).strip() or type(exc).__name__
+    return f"{condition}: {message}" if condition else message
 
 
 def check_predicates(spark: SparkSession, schema: T.StructType, texts: list[str],
@@ -91,7 +91,8 @@ def check_predicates(spark: SparkSession, schema: T.StructType, texts: list[str]
 
         def verdict(text: str) -> str | None:
             try:
-                probe = empty.where(predicate(text)).select(predicate(text).alias("predicate"))
+                # The bare text must hold too: "a) OR (b" is only valid inside parentheses.
+                probe = empty.where(F.expr(text)).where(predicate(text)).select(predicate(text).alias("predicate"))
                 data_type = probe.schema["predicate"].dataType
             except Exception as exc:
                 return _error_reason(exc)

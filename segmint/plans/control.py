@@ -94,7 +94,7 @@ def catalog_load_report(spark: SparkSession, source, audit: AuditLog | None = No
         except Exception as err:
             if audit is not None:
                 audit.step(AuditEvent(source_name, source_id, 0, "failed", start, dt.datetime.now(dt.timezone.utc),
-                                      f"catalog table {table} could not be read: {err}"[:500], 0, " "))
+                                      f"catalog table {table} could not be read: {err}", 0, " "))
             raise
         parts.append(
             df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -80,15 +80,13 @@ def run_dates_of(settings: RunSettings) -> tuple[dt.date, dt.date, dt.date]:
 
 def snapshot_tenant(snapshot: DataFrame) -> tuple[int, int]:
     """The only tenant among a snapshot's opted-in rows; fails naming what was found otherwise."""
-    # At most 21 distinct tenants reach the driver: enough to name them in the error.
     found = sorted(
-        (r.tpid, r.eapid) for r in opted_in(snapshot).select("tpid", "eapid").distinct().limit(21).collect()
+        (r.tpid, r.eapid) for r in opted_in(snapshot).select("tpid", "eapid").distinct().collect()
     )
     if not found:
         raise RunError("no tenant: the snapshot has no opted-in rows")
     if len(found) > 1:
-        more = " and more" if len(found) > 20 else ""
-        raise RunError(f"ambiguous tenant: the snapshot holds tenants {found[:20]}{more}")
+        raise RunError(f"ambiguous tenant: the snapshot holds tenants {found}")
     return found[0]
 
 
@@ -175,7 +173,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
     try:
         process_id = _resolve_process_id(source, settings)
     except Exception as err:
-        audit.step(AuditEvent(MARKETING_SOURCE, None, 0, "failed", step_start, _now(), str(err)[:500]))
+        audit.step(AuditEvent(MARKETING_SOURCE, None, 0, "failed", step_start, _now(), str(err)))
         raise
     audit.step(AuditEvent(MARKETING_SOURCE, process_id, 1, "parameters accepted", step_start, _now()))
 
@@ -186,7 +184,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
         profiles = read_snapshot(spark, path, PROFILE_COLUMNS)
     except Exception as err:
         audit.step(AuditEvent(MARKETING_SOURCE, process_id, 0, "failed", step_start, _now(),
-                              f"profile snapshot not read: {err}"[:500], 0, path))
+                              f"profile snapshot not read: {err}", 0, path))
         raise
     profiles_step = (step_start, path)
 
@@ -198,7 +196,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
             write_quarantine(classified, settings.quarantine_root)
     except Exception as err:
         audit.step(AuditEvent(MARKETING_SOURCE, process_id, 0, "failed", step_start, _now(),
-                              f"rule catalog not read: {err}"[:500]))
+                              f"rule catalog not read: {err}"))
         raise
     rules_step = step_start
 
@@ -212,7 +210,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
         rows = write_membership(frame, leaf)
     except Exception as err:
         audit.step(AuditEvent(MARKETING_SOURCE, process_id, 0, "failed", step_start, _now(),
-                              f"segment mapping failed: {err}"[:500], 0, leaf))
+                              f"segment mapping failed: {err}", 0, leaf))
         raise
     end = _now()
     audit.step(AuditEvent(MARKETING_SOURCE, process_id, 1, "profile snapshot read", profiles_step[0], end, " ",
@@ -240,7 +238,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
         loyalty = read_snapshot(spark, loyalty_path, LOYALTY_PROFILE_COLUMNS)
     except Exception as err:
         audit.step(AuditEvent(LOYALTY_SOURCE, process_id, 0, "failed", step_start, _now(),
-                              f"loyalty snapshot not read: {err}"[:500], 0, loyalty_path))
+                              f"loyalty snapshot not read: {err}", 0, loyalty_path))
         raise
     loyalty_read = step_start
     step_start = _now()
@@ -260,7 +258,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
         rows = write_membership(loyalty_frame, loyalty_leaf)
     except Exception as err:
         audit.step(AuditEvent(LOYALTY_SOURCE, process_id, 0, "failed", step_start, _now(),
-                              f"loyalty segment mapping failed: {err}"[:500], 0, loyalty_leaf))
+                              f"loyalty segment mapping failed: {err}", 0, loyalty_leaf))
         raise
     end = _now()
     audit.step(AuditEvent(LOYALTY_SOURCE, process_id, 1, "loyalty snapshot read", loyalty_read, end, " ",

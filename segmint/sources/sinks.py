@@ -38,7 +38,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("StartDate", T.TimestampNTZType(), True),
         T.StructField("EndDate", T.TimestampNTZType(), True),
         T.StructField("ErrorMessage", T.StringType(), True),
-        T.StructField("RowCounts", T.IntegerType(), True),
+        T.StructField("RowCounts", T.LongType(), True),
         T.StructField("FilePath", T.StringType(), True),
     ]
 )

@@ -29,13 +29,21 @@ class StreamPaths:
     checkpoint: str
 
 
+def table_glob(folder: str, pattern: str) -> str:
+    """A path that matches tables stored as one file and as a folder of files alike.
+
+    Spark only expands a path with a wildcard, hence the one-letter class.
+    """
+    return f"{folder}/{pattern[:-1]}[{pattern[-1]}]"
+
+
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``pattern``, read as a stream with a fixed schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet tables of ``folder`` whose names match ``pattern``, read as a stream with a fixed schema."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_glob(folder, pattern))
 
 
 def _batch_writer(output: str, transform: Callable[[DataFrame], DataFrame]):
@@ -80,7 +88,7 @@ def membership_transform(rules: list[CompiledRule], marketing: bool) -> Callable
 def stream_marketing_membership(spark: SparkSession, folder: str, pattern: str, rules_table: DataFrame,
                                 paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append marketing memberships of profile rows as they arrive; returns everything written so far."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    schema = spark.read.parquet(table_glob(folder, pattern)).schema
     stream = file_stream(spark, folder, pattern, schema, max_files_per_trigger)
     rules = marketing_rules(spark, spark.createDataFrame([], schema), rules_table)
     run_to_end(stream, paths, membership_transform(rules, marketing=True))
@@ -91,7 +99,7 @@ def stream_loyalty_membership(spark: SparkSession, folder: str, pattern: str, ca
                               launch_date: dt.date, paths: StreamPaths,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Append loyalty memberships for one launch date as loyalty rows arrive."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    schema = spark.read.parquet(table_glob(folder, pattern)).schema
     stream = file_stream(spark, folder, pattern, schema, max_files_per_trigger)
     rules = loyalty_rules(spark, schema, catalog, launch_date)
     run_to_end(stream, paths, membership_transform(rules, marketing=False))
@@ -107,7 +115,7 @@ def stream_segment_sizes(spark: SparkSession, folder: str, pattern: str, rules_t
     changed.  Sizes are the latest count per key, summed per segment; distinct
     recipients are the keys with a non-NULL address.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    schema = spark.read.parquet(table_glob(folder, pattern)).schema
     stream = file_stream(spark, folder, pattern, schema, max_files_per_trigger)
     rules = marketing_rules(spark, spark.createDataFrame([], schema), rules_table)
     sets = with_segment_ids(spark, opted_in(stream), rules)
@@ -128,7 +136,7 @@ def stream_segment_sizes(spark: SparkSession, folder: str, pattern: str, rules_t
 def stream_latest_completed_runs(spark: SparkSession, folder: str, pattern: str, paths: StreamPaths,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest completed snapshot load per job, updated as run-log rows arrive in any order."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    schema = spark.read.parquet(table_glob(folder, pattern)).schema
     stream = file_stream(spark, folder, pattern, schema, max_files_per_trigger)
     best = completed_loads(stream).groupBy("SourceID").agg(F.max(F.struct("StartDate", "LogID", "FilePath")).alias("best"))
     run_to_end(best, paths, lambda batch: batch, output_mode="update")
@@ -145,7 +153,7 @@ def stream_run_failures_by_hour(spark: SparkSession, folder: str, pattern: str,
 
     No watermark is set: an hour's count stays open for rows however late.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    schema = spark.read.parquet(table_glob(folder, pattern)).schema
     stream = file_stream(spark, folder, pattern, schema, max_files_per_trigger)
     failures = (
         stream.where(F.col("IsComplete") == 0)
