@@ -61,7 +61,7 @@ class Columns(dict):
         return found
 
     def count(self, texts: pd.Series) -> np.ndarray:
-        """Feature counts, one row per text."""
+        """Feature counts up to MOST in single bytes, one row per text."""
         x = np.zeros((len(texts), len(self.column)), dtype="float32")
         for i, text in enumerate(texts):
             for token, n in tokens_of(text).items():
@@ -69,7 +69,11 @@ class Columns(dict):
                     x[i, k] += n
         if len(self) > REMEMBERED:
             self.clear()
-        return np.log1p(np.minimum(x, MOST))
+        return np.minimum(x, MOST).astype(np.uint8)
+
+
+def scaled(counts: np.ndarray) -> np.ndarray:
+    return np.log1p(counts, dtype="float32")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 10, ridge: float = 1.0) -> np.ndarray:
@@ -135,14 +139,14 @@ def train_chain(examples: DataFrame, categories: tuple[str, ...] = CHAIN) -> dic
     column = {name: i for i, name in enumerate(names)}
     shared = examples.sparkSession.sparkContext.broadcast(column)
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         columns = Columns(shared.value)
         for texts in batches:
-            yield pd.Series(list(columns.count(texts)), dtype=object)
+            yield pd.Series([row.tobytes() for row in columns.count(texts)], dtype=object)
 
     sample = rows.select(counts("text").alias("x"), *categories).toPandas()
-    x = np.array(sample["x"].tolist(), dtype="float32").reshape(len(sample), len(names))
+    x = scaled(np.frombuffer(b"".join(sample["x"]), np.uint8).reshape(len(sample), len(names)))
     fold = np.arange(len(x)) % FOLDS
     models = []
     for category in categories:
@@ -178,7 +182,7 @@ def classify(docs: DataFrame, model: dict) -> DataFrame:
         for texts in batches:
             found: list[np.ndarray] = []
             for i in range(0, len(texts), STEP):
-                found += list(chain_probabilities(columns.count(texts[i:i + STEP]), shared.value["models"]))
+                found += list(chain_probabilities(scaled(columns.count(texts[i:i + STEP])), shared.value["models"]))
             yield pd.Series(found, dtype=object)
 
     plain = docs.drop(*names, "__scores").withColumn("__scores", scores("text"))
