@@ -24,7 +24,7 @@ from segmint.llm.tokens import Hashes, mix, pieces, sliding_min, words
 
 WINDOW = 50
 # Units of a gram: long enough to be rare by chance, short enough for few marks.
-GRAM = {"word": 8, "byte": 16}
+GRAM = {"word": 8, "byte": 28}
 
 
 def units(data: np.ndarray, offsets: np.ndarray, unit: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,36 +68,55 @@ def mark_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def stretch_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``(id, version, text, marks)`` to ``(id, version, mark, stretch, start, windows)``.
+def marked_windows(batch: pa.RecordBatch, unit: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of ``(id, version, text, marks)``, the windows with one of the marks listed for their text.
 
-    A row is a stretch of neighbouring windows with one of the marks: its hash,
-    its first unit and the hashes of its windows.
+    Gives row, start in the text, mark, hash, and whether the window begins a
+    stretch of neighbours with one mark; then the hash of each whole stretch.
     """
+    for row, data, offsets in pieces(batch.column("text")):
+        values, first, _, _ = units(data, offsets, unit)
+        start, text, marks, hashes = windows(values, first, GRAM[unit])
+        known = batch.column("marks").slice(row, len(offsets) - 1)
+        of_text = np.repeat(np.arange(len(known)), known.value_lengths().fill_null(0).to_numpy())
+        wanted = known.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        # A mark counts only in the text that it was listed for.
+        keep = np.isin(marks ^ mix(text.astype(np.uint64)), wanted ^ mix(of_text.astype(np.uint64)))
+        start, text, marks = start[keep], text[keep], marks[keep]
+        new = np.ones(len(start), dtype=bool)
+        new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
+        begin, size = start[new], np.diff(np.append(np.flatnonzero(new), len(start)))
+        yield (row + text, (start - first[text]).astype(np.int32), marks, hashes.of(start, start + WINDOW), new,
+               hashes.of(begin, begin + size - 1 + WINDOW), size.astype(np.int32))
+
+
+def stretch_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``(id, version, text, marks)`` to ``(id, version, mark, stretch, start, n)``, one row per stretch of n windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in pieces(batch.column("text")):
-                values, first, _, _ = units(data, offsets, unit)
-                start, text, marks, hashes = windows(values, first, GRAM[unit])
-                known = batch.column("marks").slice(row, len(offsets) - 1)
-                of_text = np.repeat(np.arange(len(known)), known.value_lengths().fill_null(0).to_numpy())
-                wanted = known.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                # A mark counts only in the text that it was listed for.
-                keep = np.isin(marks ^ mix(text.astype(np.uint64)), wanted ^ mix(of_text.astype(np.uint64)))
-                start, text, marks = start[keep], text[keep], marks[keep]
-                new = np.ones(len(start), dtype=bool)
-                new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
-                heads = np.flatnonzero(new)
-                bounds = np.append(heads, len(start))
-                at = pa.array(row + text[heads])
-                begin = start[heads]
+            for row, start, marks, _, new, stretch, size in marked_windows(batch, unit):
+                at = pa.array(row[new])
+                yield pa.record_batch(
+                    [batch.column("id").take(at), batch.column("version").take(at), signed(marks[new]),
+                     signed(stretch), pa.array(start[new]), pa.array(size)],
+                    ["id", "version", "mark", "stretch", "start", "n"],
+                )
+
+    return run
+
+
+def window_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``(id, version, text, marks)`` to ``(id, version, mark, hash, start)``, one row per window."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, start, marks, hashes, *_ in marked_windows(batch, unit):
+                at = pa.array(row)
                 yield pa.record_batch(
-                    [batch.column("id").take(at), batch.column("version").take(at), signed(marks[heads]),
-                     signed(hashes.of(begin, begin + np.diff(bounds) - 1 + WINDOW)),
-                     pa.array((begin - first[text[heads]]).astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), signed(hashes.of(start, start + WINDOW)))],
-                    ["id", "version", "mark", "stretch", "start", "windows"],
+                    [batch.column("id").take(at), batch.column("version").take(at), signed(marks), signed(hashes),
+                     pa.array(start)],
+                    ["id", "version", "mark", "hash", "start"],
                 )
 
     return run
@@ -164,32 +183,33 @@ def remove_repeats(docs: DataFrame, unit: str) -> DataFrame:
         marks.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("mark"),
         "marks",
     )
-    per_text = staged(
-        marks.join(shared, "mark").join(copies, text_of, "left_anti")
-        .groupBy(*text_of).agg(F.collect_set("mark").alias("marks")),
-        "marks-of-texts",
-    )
+
+    def texts_with(listed: DataFrame, name: str) -> DataFrame:
+        """The texts that ``(id, version, mark)`` rows name, each with its marks."""
+        per_text = staged(listed.groupBy(*text_of).agg(F.collect_set("mark").alias("marks")), name)
+        return (
+            rows.join(if_small(per_text.select(*text_of)), text_of, "left_semi").join(per_text, text_of)
+            .select(*text_of, "text", "marks")
+        )
+
     found = staged(
-        rows.join(if_small(per_text.select(*text_of)), text_of, "left_semi").join(per_text, text_of)
-        .select(*text_of, "text", "marks")
-        .mapInArrow(
-            stretch_rows(unit), "id long, version long, mark long, stretch long, start int, windows array<long>"
-        ),
+        texts_with(marks.join(shared, "mark").join(copies, text_of, "left_anti"), "marks-of-texts")
+        .mapInArrow(stretch_rows(unit), "id long, version long, mark long, stretch long, start int, n int"),
         "stretches",
     )
     lows = found.groupBy("mark", "stretch").agg(F.min("id").alias("low"))
     several = lows.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
     placed = found.join(lows, ["mark", "stretch"])
-    whole = placed.where("id > low").select(*text_of, "start", F.size("windows").alias("n"))
+    whole = placed.where("id > low").select(*text_of, "start", "n")
     # The first holders of all stretches are the first holders of all windows.
     single = staged(
-        placed.where("id = low").join(several, "mark")
-        .select(*text_of, "mark", "start", F.posexplode("windows").alias("nth", "hash")),
+        texts_with(placed.where("id = low").join(several, "mark"), "marks-of-first-holders")
+        .mapInArrow(window_rows(unit), "id long, version long, mark long, hash long, start int"),
         "windows",
     )
     earliest = single.groupBy("mark", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     parts = single.join(earliest.drop("high"), ["mark", "hash"]).where("id > low").select(
-        *text_of, (F.col("start") + F.col("nth")).alias("start"), F.lit(1).alias("n")
+        *text_of, "start", F.lit(1).alias("n")
     )
     repeats = "array<struct<start:int,n:int>>"
     later = staged(
