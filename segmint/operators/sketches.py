@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from segmint.session import materialize
 
 # Relative standard error of the distinct-count estimate (HyperLogLog++).
-REACH_RSD = 0.01
+REACH_RSD = 0.02
 
 # log2 of the number of HyperLogLog buckets for union-based overlap estimates;
 # relative error about 1.04 / sqrt(2 ** 16) = 0.4 % once a sketch leaves its

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmint.operators.membership import SEGMENT_IDS, opted_in, recipient_sets, with_segment_ids
 from segmint.operators.overlap import connected_components, segment_overlap_frame
 from segmint.operators.sketches import distinct_estimate, jaccard_estimates, quantiles, row_hash
 from segmint.plans.marketing import typed_memberships, marketing_membership, marketing_sets, rule_row_rules
-from segmint.session import materialize, work_dir
+from segmint.session import broadcast_if_small, fresh_dir, materialize, work_dir
 from segmint.sources.tables import FolderSource, read_profiles, read_rules
 
 SIMILARITY_THRESHOLD = 0.8
@@ -29,9 +29,8 @@ LOOKALIKE_FEATURES = [
     "e_member_tier_id",
     "is_app_user",
 ]
-LOOKALIKE_TOP = 100
-# Centroid tables are broadcast only below this many rows (one row per segment).
-BROADCAST_MAX_ROWS = 200_000
+# Tenants with their centroids (some ten kilobytes each) are broadcast only below this many.
+BROADCAST_MAX_TENANTS = 10_000
 
 
 def _member_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +65,7 @@ def segment_similarity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_segment_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct recipients per tenant and segment (HyperLogLog, about 1 % error)."""
+    """Estimated distinct recipients per tenant and segment (HyperLogLog, about 2 % error)."""
     est = distinct_estimate(_member_pairs(spark, folder), ["tpid", "eapid", "segment_type_id"], "email_address")
     return est.select("tpid", "eapid", "segment_type_id", F.col("estimate").cast("bigint").alias("recipients_estimate"))
 
@@ -111,20 +110,20 @@ def rule_selectivity_estimate(spark: SparkSession, folder: str) -> DataFrame:
     valid, by_row = rule_row_rules(spark, profiles, read_rules(src))
     eligible = opted_in(profiles)
     sizes = eligible.groupBy("tpid", "eapid").agg(F.count(F.lit(1)).alias("n"))
-    fractions = sizes.select(
+    # One row per tenant, written once: the size check and the join both read it.
+    fractions = materialize(sizes.select(
         "tpid",
         "eapid",
         F.when(F.col("n") < EXACT_BELOW, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.lit(SAMPLE_ROWS) / F.col("n"))).alias("f"),
+    ))
+    sampled = eligible.join(broadcast_if_small(fractions), ["tpid", "eapid"]).where(F.rand(SAMPLE_SEED) < F.col("f"))
+    # A NULL id stands for the row itself, so matches and sample size come from the same draw.
+    entries = with_segment_ids(spark, sampled, by_row, name="rule_ids").select(
+        "tpid", "eapid", F.explode(F.concat(F.array(F.lit(None).cast("int")), F.col("rule_ids"))).alias("id")
     )
-    sampled = eligible.join(fractions, ["tpid", "eapid"]).where(F.rand(SAMPLE_SEED) < F.col("f"))
-    sample_sizes = sampled.groupBy("tpid", "eapid").agg(F.count(F.lit(1)).alias("sample_n"))
-    hits = (
-        with_segment_ids(spark, sampled, by_row, name="rule_ids")
-        .select(F.explode_outer("rule_ids").alias("id"))
-        .where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("matches"))
-    )
+    counts = materialize(entries.groupBy("tpid", "eapid", "id").agg(F.count(F.lit(1)).alias("n")))
+    sample_sizes = counts.where(F.col("id").isNull()).select("tpid", "eapid", F.col("n").alias("sample_n"))
+    hits = counts.where(F.col("id").isNotNull()).select("id", F.col("n").alias("matches"))
     return (
         valid.select("id", "tpid", "eapid")
         .join(sample_sizes, ["tpid", "eapid"])
@@ -133,53 +132,53 @@ def rule_selectivity_estimate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table is below ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def lookalike_segment_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The 100 opted-in non-members most similar to each segment's members.
+    """For every opted-in row, the segment it isn't in whose members it resembles most, with the score.
 
-    Attributes are standardised per tenant (missing values sit at the mean);
-    a segment's profile is the centroid of its members, and a non-member's
-    score is ``1 / (1 + distance)`` to that centroid.  The per-segment top
-    list uses a ``row_number`` limit that Spark applies inside each task
-    before the shuffle.
+    Attributes are standardised per tenant (missing values sit at the mean).
+    The score is ``1 / (1 + distance)`` to the centroid of the segment's
+    members; the smaller segment id wins a tie.  Rows that are in every
+    segment of their tenant are left out.
     """
-    sets = marketing_sets(spark, folder).select(
-        "tpid", "eapid", "email_address", "test_keys", SEGMENT_IDS,
-        *[F.col(c).cast("double").alias(c) for c in LOOKALIKE_FEATURES],
-    )
-    stats = sets.groupBy("tpid", "eapid").agg(
+    keys = ["tpid", "eapid"]
+    path = fresh_dir(spark, "lookalike-rows")
+    # Narrow rows with their sets, written once, so rules are evaluated in a single pass.
+    marketing_sets(spark, folder).select(
+        *keys, "email_address", "test_keys", SEGMENT_IDS, *[F.col(c).cast("double").alias(c) for c in LOOKALIKE_FEATURES]
+    ).write.parquet(path)
+    rows = spark.read.parquet(path)
+    stats = materialize(rows.groupBy(*keys).agg(
         *[F.avg(c).alias(f"{c}_mean") for c in LOOKALIKE_FEATURES],
         *[F.stddev_pop(c).alias(f"{c}_std") for c in LOOKALIKE_FEATURES],
+    ))
+
+    def standardised(c: str) -> Column:
+        spread = F.when(F.col(f"{c}_std") > 0, F.col(f"{c}_std"))
+        return F.coalesce((F.col(c) - F.col(f"{c}_mean")) / spread, F.lit(0.0)).alias(c)
+
+    scaled = rows.join(broadcast_if_small(stats), keys).select(
+        *keys, "email_address", "test_keys", SEGMENT_IDS, *[standardised(c) for c in LOOKALIKE_FEATURES]
     )
-    # Standardised features feed the centroids and the scoring; write them once
-    # so the rules are evaluated in a single pass.
-    scaled = sets.join(stats, ["tpid", "eapid"]).select(
-        "tpid", "eapid", "email_address", "test_keys", SEGMENT_IDS,
-        *[
-            F.coalesce(
-                (F.col(c) - F.col(f"{c}_mean")) / F.when(F.col(f"{c}_std") > 0, F.col(f"{c}_std")), F.lit(0.0)
-            ).alias(c)
-            for c in LOOKALIKE_FEATURES
-        ],
-    )
-    scaled = materialize(scaled)
     centroids = (
-        scaled.select("tpid", "eapid", F.explode(SEGMENT_IDS).alias("segment_type_id"), *LOOKALIKE_FEATURES)
-        .groupBy("tpid", "eapid", "segment_type_id")
-        .agg(*[F.avg(c).alias(f"c_{c}") for c in LOOKALIKE_FEATURES])
-    )
-    candidates = scaled.join(broadcast_if_small(centroids), ["tpid", "eapid"]).where(
-        ~F.array_contains(SEGMENT_IDS, F.col("segment_type_id"))
+        scaled.select(*keys, F.explode(SEGMENT_IDS).alias("segment_type_id"), *LOOKALIKE_FEATURES)
+        .groupBy(*keys, "segment_type_id").agg(*[F.avg(c).alias(c) for c in LOOKALIKE_FEATURES])
     )
-    distance = F.sqrt(sum((F.col(c) - F.col(f"c_{c}")) ** 2 for c in LOOKALIKE_FEATURES))
-    scored = candidates.select(
-        "tpid", "eapid", "segment_type_id", "email_address", "test_keys", (1.0 / (1.0 + distance)).alias("score")
-    )
-    order = Window.partitionBy("tpid", "eapid", "segment_type_id").orderBy(
-        F.desc("score"), row_hash(["email_address", "test_keys"])
+    # One row per tenant, holding as many centroids as the tenant has segments.
+    tenants = materialize(centroids.groupBy(*keys).agg(
+        F.collect_list(F.struct("segment_type_id", *LOOKALIKE_FEATURES)).alias("centroids")
+    ))
+
+    def distance(centroid: Column) -> Column:
+        return F.sqrt(sum((F.col(c) - centroid[c]) ** 2 for c in LOOKALIKE_FEATURES))
+
+    others = F.filter("centroids", lambda x: ~F.array_contains(SEGMENT_IDS, x["segment_type_id"]))
+    nearest = F.array_min(F.transform(
+        others, lambda x: F.struct(distance(x).alias("distance"), x["segment_type_id"].alias("segment_type_id"))
+    ))
+    return (
+        scaled.join(broadcast_if_small(tenants, BROADCAST_MAX_TENANTS), keys)
+        .select(*keys, "email_address", "test_keys", nearest.alias("nearest"))
+        .where(F.col("nearest").isNotNull())
+        .select(*keys, "nearest.segment_type_id", "email_address", "test_keys",
+                (1.0 / (1.0 + F.col("nearest.distance"))).alias("score"))
     )
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LOOKALIKE_TOP)

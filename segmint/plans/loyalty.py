@@ -24,6 +24,7 @@ from segmint.operators.campaigns import (
     reached_for_date,
 )
 from segmint.operators.membership import (
+    SEGMENT_IDS,
     explode_memberships,
     membership_projection,
     merge_sets,
@@ -32,6 +33,7 @@ from segmint.operators.membership import (
 )
 from segmint.operators.rules import CompiledRule, classify_rules, compile_rules, rule_tenants, usable_rules
 from segmint.plans.marketing import marketing_membership_frame
+from segmint.session import broadcast_if_small
 from segmint.settings import LOYALTY_PROGRAM, PUBLISHED_STATUSES
 from segmint.sources.tables import FolderSource, load_catalog, read_loyalty_profiles, read_profiles, read_rules
 
@@ -132,7 +134,7 @@ def campaign_audience_size(spark: SparkSession, folder: str) -> DataFrame:
     ).select("campaign_id", "tpid", "eapid", "segment_type_id")
     members = _typed_loyalty(spark, folder, launch, ["tpid", "eapid", "email_address"])
     per_campaign = (
-        members.join(segments, ["tpid", "eapid", "segment_type_id"])
+        members.join(broadcast_if_small(segments), ["tpid", "eapid", "segment_type_id"])
         .groupBy("campaign_id")
         .agg(F.count_distinct("email_address").alias("recipients"), F.count(F.lit(1)).alias("memberships"))
     )
@@ -257,6 +259,25 @@ def segment_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("tpid", "eapid", "segment_type_id", "e_member_tier_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def loyalty_statement_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant with a statement due on 2024-01-15 and loyalty tier: members, and how many the statement reaches.
+
+    Tiers that the statement misses altogether are listed with 0, also those
+    of a tenant whose campaigns reach no usable rule.
+    """
+    loyalty = read_loyalty_profiles(FolderSource(spark, folder))
+    catalog = catalog_with_ids(spark, folder)
+    gates = open_gates(catalog["campaigns"], DEFAULT_LAUNCH)
+    rules = loyalty_rules(spark, loyalty.schema, catalog, DEFAULT_LAUNCH)
+    members = loyalty.join(broadcast_if_small(gates), ["tpid", "eapid"], "left_semi")
+    return (
+        with_segment_ids(spark, members, rules)
+        .groupBy("tpid", "eapid", "e_member_tier_id")
+        .agg(F.count(F.lit(1)).alias("members"), F.count_if(F.size(SEGMENT_IDS) > 0).alias("reached"))
+        .withColumn("reached_share", F.col("reached") / F.col("members"))
+    )
+
+
 def merge_segment_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Each marketing recipient's segment set united with their 2024-01-15 loyalty set."""
     src = FolderSource(spark, folder)

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segmint.functions.clock import run_dates
 from segmint.functions.locale import parse_locale
@@ -86,34 +87,40 @@ HAVING count(*) FILTER (WHERE mer_status = 1) > 0 AND count(*) FILTER (WHERE mer
 """
 
 
+def row_digest(df: DataFrame) -> Column:
+    """128-bit digest of a whole row.  NULLs are marked, since the hash functions skip them."""
+    cells = []
+    for field in df.schema:
+        cell = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            cell = F.to_json(cell)
+        cells += [cell.isNull(), cell]
+    return F.struct(F.xxhash64(F.lit(1), *cells).alias("a"), F.xxhash64(F.lit(2), *cells).alias("b"))
+
+
 def duplicate_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """Recipient keys held by two or more snapshot rows of a tenant, with spellings and exact repeats.
 
-    Keys with two or more rows are found first with a partial aggregate of
-    counts only; just the rows of those keys (a small share of the snapshot)
-    are then grouped as whole rows to count exact repeats, so the whole
-    snapshot is never shuffled as full rows.
+    Rows are shuffled as key, address and digest only.  Equal rows are counted
+    first, so a placeholder address that many records share is spread by its
+    digests and reaches its key's task as one partial count per task.
     """
     p = FolderSource(spark, folder).read("profiles")
     keys = ["tpid", "eapid", "email_key"]
-    keyed = p.withColumn("email_key", recipient_key(F.col("email_address"))).where(F.col("email_key").isNotNull())
-    repeated = (
-        keyed.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("email_address").alias("spellings"))
+    rows = p.select(
+        "tpid", "eapid", recipient_key(F.col("email_address")).alias("email_key"), "email_address",
+        row_digest(p).alias("digest"),
+    ).where(F.col("email_key").isNotNull())
+    distinct_rows = rows.groupBy(*keys, "email_address", "digest").agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        distinct_rows.groupBy(*keys)
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.count_distinct("email_address").alias("spellings"),
+            (F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats"),
+        )
         .where(F.col("rows") >= 2)
     )
-    candidates = keyed.join(repeated.select(*keys), keys, "left_semi")
-    distinct_rows = (
-        candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
-    return repeated.join(distinct_rows, keys).select(
-        *keys,
-        F.col("rows").cast("bigint").alias("rows"),
-        "spellings",
-        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
-    )
 
 
 DUPLICATE_RECIPIENTS_SQL = r"""

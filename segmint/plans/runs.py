@@ -301,9 +301,9 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
     """Every configured locale in one job: one pass over each snapshot for all tenants and locales.
 
     Locales without a usable snapshot load or process id get a failure row and
-    are left out; the others are evaluated together, written in one
-    partitioned write per pass, and get their own completion rows with
-    per-locale counts taken from the written output.
+    are left out.  The others are evaluated together and written one by one,
+    each with its own audit row: a completion with its row count, or a failure
+    with the reason, which stops neither the other locales nor the other pass.
     """
     input_date, output_date, launch_date = run_dates_of(settings)
     run_start = _now()
@@ -329,42 +329,48 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
     ok_locales = [r.locale for r in ok]
     ids = {r.locale: r.process_id for r in ok}
 
-    profiles = read_snapshot(spark, settings.marketing_snapshot, PROFILE_COLUMNS)
-    catalog = load_catalog(source, drop_id=False)
-    if settings.quarantine_root:
-        write_quarantine(classify_rules(spark, catalog["rules"], profiles.schema), settings.quarantine_root)
-    in_scope = profiles.where(normalized_locale(F.col("locale")).isin(ok_locales))
-    marketing = marketing_membership_frame(spark, in_scope, catalog["rules"])
-    marketing_written = write_membership_by_locale(marketing, settings.output_root, settings.environment, date_text)
-
-    loyalty_root = settings.loyalty_output_root or settings.output_root
-    loyalty = read_snapshot(spark, settings.loyalty_snapshot, LOYALTY_PROFILE_COLUMNS)
-    loyalty_in_scope = loyalty.where(normalized_locale(F.col("locale")).isin(ok_locales))
-    loyalty_frame = loyalty_membership_frame(
-        spark, loyalty_in_scope, catalog, launch_date, settings.program_type, settings.published_statuses
-    )
-    loyalty_written = write_membership_by_locale(loyalty_frame, loyalty_root, settings.environment, date_text)
-
-    def counts(root: str, total: int) -> dict[str, int]:
-        if total == 0:
-            # Nothing was written, so there is no partition folder to read back.
-            return {}
-        written = spark.read.parquet(root).where(
-            (F.col("env") == settings.environment) & (F.col("date") == date_text)
+    def in_scope(snapshot: DataFrame) -> DataFrame:
+        return snapshot.where(normalized_locale(F.col("locale")).isin(ok_locales))
+
+    def marketing_pass() -> DataFrame:
+        profiles = read_snapshot(spark, settings.marketing_snapshot, PROFILE_COLUMNS)
+        rules = load_catalog(source, drop_id=False)["rules"]
+        if settings.quarantine_root:
+            write_quarantine(classify_rules(spark, rules, profiles.schema), settings.quarantine_root)
+        return marketing_membership_frame(spark, in_scope(profiles), rules)
+
+    def loyalty_pass() -> DataFrame | None:
+        catalog = load_catalog(source, drop_id=False)
+        if due_campaigns(catalog["campaigns"], launch_date, settings.program_type).isEmpty():
+            return None
+        loyalty = read_snapshot(spark, settings.loyalty_snapshot, LOYALTY_PROFILE_COLUMNS)
+        return loyalty_membership_frame(
+            spark, in_scope(loyalty), catalog, launch_date, settings.program_type, settings.published_statuses
         )
-        # One row per locale written in this run.
-        return {r.locale: r.rows for r in written.groupBy("locale").agg(F.count(F.lit(1)).alias("rows")).collect()}
 
-    marketing_counts = counts(settings.output_root, marketing_written)
-    loyalty_counts = counts(loyalty_root, loyalty_written)
-    end = _now()
-    done = []
-    for locale in ok_locales:
-        done.append(AuditEvent(MARKETING_SOURCE, ids[locale], 1, "segment mapping completed", run_start, end,
-                               " ", marketing_counts.get(locale, 0), settings.output_root))
-        done.append(AuditEvent(LOYALTY_SOURCE, ids[locale], 1, "loyalty segment mapping completed", run_start,
-                               end, " ", loyalty_counts.get(locale, 0), loyalty_root))
-    audit.completions(done)
+    for source_name, build, root, status in (
+        (MARKETING_SOURCE, marketing_pass, settings.output_root, "segment mapping completed"),
+        (LOYALTY_SOURCE, loyalty_pass, settings.loyalty_output_root or settings.output_root,
+         "loyalty segment mapping completed"),
+    ):
+        try:
+            frame = build()
+            if frame is None:
+                status, written = "no loyalty campaign launches today", dict.fromkeys(ok_locales, 0)
+            else:
+                written = write_membership_by_locale(frame, root, settings.environment, date_text, ok_locales)
+        except Exception as err:
+            # The pass failed as a whole; the other pass still runs.
+            written = dict.fromkeys(ok_locales, err)
+        done, broken = [], []
+        for locale, rows in written.items():
+            leaf = membership_leaf(root, market_of_text(locale), locale, settings.environment, date_text)
+            if isinstance(rows, Exception):
+                broken.append(AuditEvent(source_name, ids[locale], 0, "failed", run_start, _now(), str(rows), 0, leaf))
+            else:
+                done.append(AuditEvent(source_name, ids[locale], 1, status, run_start, _now(), " ", rows, leaf))
+        audit.steps(broken)
+        audit.completions(done)
     return audit.frame()
 
 

@@ -7,7 +7,8 @@ import threading
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Rules are written for lenient SQL: a failed cast or a division by zero gives
 # NULL (no match) instead of failing the run, time functions read UTC and
@@ -19,6 +20,9 @@ RULE_CONF: dict[str, str] = {
     "spark.sql.caseSensitive": "false",
 }
 
+# Tables of a few short columns are broadcast only below this many rows.
+BROADCAST_MAX_ROWS = 200_000
+
 _CONF_LOCK = threading.RLock()
 
 
@@ -74,6 +78,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking the table is below ``max_rows`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 

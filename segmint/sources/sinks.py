@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.functions.clock import utc_to_zone_wall_clock
+from segmint.functions.locale import market_of_text
+from segmint.session import fresh_dir
 from segmint.settings import PACIFIC_ZONE
 
 # Output schema of the membership tables: seven nullable strings.
@@ -62,26 +64,29 @@ def write_membership(df: DataFrame, leaf: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_membership_by_locale(df: DataFrame, root: str, environment: str, date_text: str) -> int:
-    """Write memberships of many tenants and locales in one job.
+def write_membership_by_locale(df: DataFrame, root: str, environment: str, date_text: str,
+                               locales: list[str]) -> dict[str, int | Exception]:
+    """Replace the run folder ``root/MARKET/locale/env/date`` of every listed locale.
 
-    Rows land in ``root/market=M/locale=L/env=E/date=D``; dynamic partition
-    overwrite replaces exactly the folders this run writes and leaves the
-    folders of other runs alone.
+    ``df`` is evaluated once, into a staged table with a folder per locale.
+    Each run folder is then written by itself, so a locale without rows gets an
+    empty table instead of keeping an earlier run's, and one that can't be
+    written leaves the others alone.  Gives the rows written, or the error, of
+    every locale.
     """
-    market = F.upper(F.get(F.split(F.col("locale"), "_"), 1))
-    out = df.withColumn("market", F.coalesce(market, F.lit("__NONE__"))).withColumn(
-        "env", F.lit(environment)
-    ).withColumn("date", F.lit(date_text))
-    obs = Observation("membership_by_locale_write")
-    (
-        out.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("market", "locale", "env", "date")
-        .parquet(root)
-    )
-    return int(obs.get["rows"])
+    spark = df.sparkSession
+    staged = fresh_dir(spark, "memberships")
+    # Spark splits the large locales and joins the small ones, so few files are written.
+    df.withColumn("of", F.col("locale")).hint("rebalance", F.col("of")).write.partitionBy("of").parquet(staged)
+    rows = spark.read.schema(T.StructType([*MEMBERSHIP_SCHEMA, T.StructField("of", T.StringType())])).parquet(staged)
+    written: dict[str, int | Exception] = {}
+    for locale in locales:
+        leaf = membership_leaf(root, market_of_text(locale), locale, environment, date_text)
+        try:
+            written[locale] = write_membership(rows.where(F.col("of") == locale).drop("of"), leaf)
+        except Exception as err:
+            written[locale] = err
+    return written
 
 
 @dataclass

@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 
-import pandas as pd
+import numpy as np
+from pyspark.sql import functions as F
 
 from segmint.operators.membership import opted_in
 from segmint.plans import audience, marketing
@@ -114,15 +115,21 @@ def test_selectivity_close_to_exact(spark, medium):
     assert all(abs(est[i] - exact[i]) <= 0.03 for i in est)
 
 
-def test_lookalikes_are_non_members(spark, small):
-    scores = audience.lookalike_segment_scores(spark, small).toPandas()
-    members = marketing.marketing_membership(spark, small).toPandas()
-    assert len(scores) > 0
-    assert scores.groupby(["tpid", "eapid", "segment_type_id"]).size().max() <= 100
-    assert ((scores.score > 0) & (scores.score <= 1)).all()
-    member_keys = set(zip(members.tpid.astype(int), members.segment_type_id.astype(int), members.email_address,
-                          members.test_keys))
-    sample = scores.head(200)
-    for r in sample.itertuples():
-        key = (r.tpid, r.segment_type_id, r.email_address, None if pd.isna(r.test_keys) else str(int(r.test_keys)))
-        assert key not in member_keys
+def test_lookalikes_are_the_nearest_other_segments(spark, small):
+    names = audience.LOOKALIKE_FEATURES
+    rows = marketing.marketing_sets(spark, small).select(
+        "tpid", "eapid", "segment_ids", *[F.col(c).cast("double").alias(c) for c in names]
+    ).toPandas()
+    want = []
+    for tenant, group in rows.groupby(["tpid", "eapid"]):
+        x = group[names].astype(float)
+        z = ((x - x.mean()) / x.std(ddof=0).replace(0, np.nan)).fillna(0).to_numpy()
+        sets = [set(ids) for ids in group["segment_ids"]]
+        centroids = {s: z[[s in ids for ids in sets]].mean(axis=0) for s in set().union(*sets)}
+        for row, ids in zip(z, sets):
+            far = [np.sqrt(((row - c) ** 2).sum()) for s, c in centroids.items() if s not in ids]
+            if far:
+                want.append((*tenant, 1 / (1 + min(far))))
+    got = audience.lookalike_segment_scores(spark, small).select("tpid", "eapid", "score").collect()
+    assert len(got) == len(want) > 0
+    assert np.allclose(sorted(map(tuple, got)), sorted(want))

@@ -57,3 +57,17 @@ def test_merged_sets_are_unions(spark, small):
         return "#".join(str(i) for i in sorted(ids))
 
     assert got == {k: (enc(v), enc(v | right.get(k, set()))) for k, v in left.items()}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_statement_coverage_counts_every_member_once(spark, request, which):
+    folder = request.getfixturevalue(which)
+    catalog = loyalty.catalog_with_ids(spark, folder)
+    gates = {tuple(r) for r in open_gates(catalog["campaigns"], LAUNCH).collect()}
+    profiles = FolderSource(spark, folder).read("loyalty_profiles")
+    members = Counter((r.tpid, r.eapid, r.e_member_tier_id) for r in profiles.collect() if (r.tpid, r.eapid) in gates)
+    sets = loyalty.loyalty_sets(spark, profiles, catalog, LAUNCH)
+    reached = Counter((r.tpid, r.eapid, r.e_member_tier_id) for r in sets.collect() if r.segment_ids)
+    got = {(r.tpid, r.eapid, r.e_member_tier_id): (r.members, r.reached, r.reached_share)
+           for r in loyalty.loyalty_statement_coverage(spark, folder).collect()}
+    assert got == {k: (n, reached[k], reached[k] / n) for k, n in members.items()}

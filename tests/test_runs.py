@@ -153,6 +153,6 @@ def test_nightly_run_isolates_locales_without_a_snapshot(spark, scratch):
         spark, FolderSource(spark, folder), settings, audit).collect()}
     assert rows[("audience_membership", 6, 0)].ErrorMessage.endswith("en_nz")
     assert rows[("audience_membership", 5, 1)].RowCounts == len(golden.EXPECTED_MARKETING)
-    written = spark.read.parquet(settings.output_root).where("env = 'prod' and date = '2024-01-15'")
-    assert {(r.market, r.locale) for r in written.select("market", "locale").distinct().collect()} == {("US", "en_us")}
+    assert os.listdir(settings.output_root) == ["US"]
+    written = spark.read.parquet(os.path.join(settings.output_root, "US/en_us/prod/2024-01-15"))
     assert written.count() == len(golden.EXPECTED_MARKETING)
