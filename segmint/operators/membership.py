@@ -46,8 +46,8 @@ def explode_memberships(with_ids: DataFrame, keep: list[str], name: str = SEGMEN
     return exploded.where(F.col("segment_type_id").isNotNull())
 
 
-def membership_projection(exploded: DataFrame, tpid=None, eapid=None, locale=None) -> DataFrame:
-    """The seven string columns of a membership table.
+def membership_projection(exploded: DataFrame, tpid=None, eapid=None, locale=None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The seven string columns of a membership table, then the ``extra`` columns as they are.
 
     Tenant and locale default to the row's own values (locale trimmed and
     lower-cased); a run can stamp its own constants instead.
@@ -63,15 +63,16 @@ def membership_projection(exploded: DataFrame, tpid=None, eapid=None, locale=Non
         F.col("test_keys").cast("string").alias("test_keys"),
         F.col("segment_type_id").cast("string").alias("segment_type_id"),
         F.col("segment_type_id_concat"),
+        *extra,
     )
 
 
 def memberships(spark: SparkSession, profiles: DataFrame, rules: list[CompiledRule],
-                tpid=None, eapid=None, locale=None) -> DataFrame:
-    """Membership rows of ``profiles`` against ``rules``."""
+                tpid=None, eapid=None, locale=None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Membership rows of ``profiles`` against ``rules``, with ``extra`` columns of the profiles."""
     with_ids = with_segment_ids(spark, profiles, rules)
-    exploded = explode_memberships(with_ids, ["tpid", "eapid", "locale", "email_address", "test_keys"])
-    return membership_projection(exploded, tpid, eapid, locale)
+    exploded = explode_memberships(with_ids, ["tpid", "eapid", "locale", "email_address", "test_keys", *extra])
+    return membership_projection(exploded, tpid, eapid, locale, extra)
 
 
 def recipient_sets(membership_rows: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from segmint.functions.segment_strings import clean_tokens, dedupe_tokens
 from segmint.operators.control import process_ids, resolve_snapshots, run_history
+from segmint.session import materialize
 from segmint.settings import CATALOG_TABLES
-from segmint.sources.sinks import AuditEvent, AuditLog
+from segmint.sources.sinks import AuditEvent, AuditLog, new_audit_log
 from segmint.sources.tables import FolderSource
 
 DEFAULT_INPUT_DATE = dt.date(2024, 1, 15)
@@ -103,18 +104,25 @@ def catalog_load_report(spark: SparkSession, source, audit: AuditLog | None = No
                 F.array(*[F.lit(c) for c in df.columns]).cast("array<string>").alias("columns"),
             )
         )
-    if audit is not None:
-        audit.step(AuditEvent(source_name, source_id, 1, "segment definition imported", start,
-                              dt.datetime.now(dt.timezone.utc), " ", 0, " "))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
+    if audit is not None:
+        # Read the tables before their success is logged.
+        try:
+            out = materialize(out)
+        except Exception as err:
+            audit.step(AuditEvent(source_name, source_id, 0, "failed", start, dt.datetime.now(dt.timezone.utc),
+                                  f"catalog tables could not be read: {err}", 0, " "))
+            raise
+        audit.step(AuditEvent(source_name, source_id, 1, "segment definition imported", start,
+                              dt.datetime.now(dt.timezone.utc), " ", 0, " "))
     return out
 
 
 def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and columns (without ``id``) of the five catalog tables."""
-    return catalog_load_report(spark, FolderSource(spark, folder))
+    """Rows and columns (without ``id``) of the five catalog tables; an audit row records the load."""
+    return catalog_load_report(spark, FolderSource(spark, folder), new_audit_log(spark))
 
 
 def _tenant_tokens(rules: DataFrame, token) -> DataFrame:

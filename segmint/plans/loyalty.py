@@ -47,12 +47,12 @@ def catalog_with_ids(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def loyalty_rules(spark: SparkSession, loyalty_schema, catalog: dict[str, DataFrame], launch_date: dt.date,
                   program: str = LOYALTY_PROGRAM,
-                  statuses: tuple[str, ...] = PUBLISHED_STATUSES) -> list[CompiledRule]:
+                  statuses: tuple[str, ...] = PUBLISHED_STATUSES, **texts) -> list[CompiledRule]:
     """Valid rules (over the loyalty snapshot) of open-gate tenants whose segment is reached on the date."""
     reached = reached_for_date(catalog, launch_date, program, statuses)
     gates = open_gates(catalog["campaigns"], launch_date, program)
     valid = (
-        usable_rules(classify_rules(spark, catalog["rules"], loyalty_schema))
+        usable_rules(classify_rules(spark, catalog["rules"], loyalty_schema, **texts))
         .join(reached, ["tpid", "eapid", "segment_type_id"], "left_semi")
         .join(gates, ["tpid", "eapid"], "left_semi")
     )
@@ -66,17 +66,17 @@ def _rule_tenant_rows(df: DataFrame, rules: list[CompiledRule]) -> DataFrame:
 
 def loyalty_sets(spark: SparkSession, loyalty_profiles: DataFrame, catalog: dict[str, DataFrame],
                  launch_date: dt.date, program: str = LOYALTY_PROGRAM,
-                 statuses: tuple[str, ...] = PUBLISHED_STATUSES) -> DataFrame:
+                 statuses: tuple[str, ...] = PUBLISHED_STATUSES, **texts) -> DataFrame:
     """Loyalty rows of tenants with reachable rules, with their segment set."""
-    rules = loyalty_rules(spark, loyalty_profiles.schema, catalog, launch_date, program, statuses)
+    rules = loyalty_rules(spark, loyalty_profiles.schema, catalog, launch_date, program, statuses, **texts)
     return with_segment_ids(spark, _rule_tenant_rows(loyalty_profiles, rules), rules)
 
 
 def loyalty_membership_frame(spark: SparkSession, loyalty_profiles: DataFrame, catalog: dict[str, DataFrame],
                              launch_date: dt.date, program: str = LOYALTY_PROGRAM,
-                             statuses: tuple[str, ...] = PUBLISHED_STATUSES) -> DataFrame:
+                             statuses: tuple[str, ...] = PUBLISHED_STATUSES, **texts) -> DataFrame:
     """Loyalty membership rows for one launch date, all tenants."""
-    sets = loyalty_sets(spark, loyalty_profiles, catalog, launch_date, program, statuses)
+    sets = loyalty_sets(spark, loyalty_profiles, catalog, launch_date, program, statuses, **texts)
     exploded = explode_memberships(sets, ["tpid", "eapid", "locale", "email_address", "test_keys"])
     return membership_projection(exploded)
 

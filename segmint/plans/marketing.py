@@ -6,7 +6,7 @@ returns a DataFrame; nothing is collected except the rule catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.operators.membership import (
@@ -18,13 +18,14 @@ from segmint.operators.membership import (
     with_segment_ids,
 )
 from segmint.operators.rules import CompiledRule, classify_rules, compile_rules, rule_tenants, usable_rules
-from segmint.session import materialize
+from segmint.session import fresh_dir, materialize
+from segmint.sources.sinks import write_quarantine
 from segmint.sources.tables import FolderSource, read_profiles, read_rules
 
 
-def marketing_rules(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame) -> list[CompiledRule]:
-    """Usable rules for the marketing snapshot, keyed by segment id."""
-    return compile_rules(usable_rules(classify_rules(spark, rules_table, profiles.schema)))
+def marketing_rules(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame, **texts) -> list[CompiledRule]:
+    """Usable rules for the marketing snapshot, keyed by segment id; ``texts`` are options of ``classify_rules``."""
+    return compile_rules(usable_rules(classify_rules(spark, rules_table, profiles.schema, **texts)))
 
 
 def _restrict_to_rule_tenants(df: DataFrame, rules: list[CompiledRule]) -> DataFrame:
@@ -35,10 +36,14 @@ def _restrict_to_rule_tenants(df: DataFrame, rules: list[CompiledRule]) -> DataF
     return df.where(F.col("tpid").isin(tenants))
 
 
-def marketing_membership_frame(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame) -> DataFrame:
-    """Membership rows of every opted-in row, for all tenants at once."""
-    rules = marketing_rules(spark, profiles, rules_table)
-    eligible = _restrict_to_rule_tenants(opted_in(profiles), rules)
+def marketing_membership_frame(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame,
+                               observation: Observation | None = None, **texts) -> DataFrame:
+    """Membership rows of every opted-in row, for all tenants at once; an observation counts those rows."""
+    rules = marketing_rules(spark, profiles, rules_table, **texts)
+    eligible = opted_in(profiles)
+    if observation is not None:
+        eligible = eligible.observe(observation, F.count(F.lit(1)).alias("rows"))
+    eligible = _restrict_to_rule_tenants(eligible, rules)
     return memberships(spark, eligible, rules)
 
 
@@ -162,9 +167,13 @@ def rule_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every catalog rule row with its status and normalized text, checked against the marketing snapshot."""
+    """Every catalog rule row with its status and normalized text, checked against the marketing snapshot.
+
+    Rules that are set aside are written to a quarantine table with their reason.
+    """
     src = FolderSource(spark, folder)
     classified = classify_rules(spark, read_rules(src), read_profiles(src).schema)
+    write_quarantine(classified, fresh_dir(spark, "quarantine"))
     return classified.select("id", "tpid", "eapid", "segment_type_id", "status", "normalized_criteria")
 
 

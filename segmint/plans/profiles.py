@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from segmint.functions.clock import run_dates
 from segmint.functions.locale import parse_locale
-from segmint.sources.sinks import AuditEvent, AuditLog
+from segmint.session import materialize
+from segmint.sources.sinks import AuditEvent, AuditLog, new_audit_log
 from segmint.sources.tables import PROFILE_COLUMNS, FolderSource, SnapshotSchemaError, check_profile_schema
 
 # Rows whose last change is at or after this instant arrived after the snapshot cut.
@@ -234,6 +235,9 @@ def load_profile_snapshot(spark: SparkSession, path: str, audit: AuditLog | None
                                   str(err), 0, path))
         raise
     counts = snapshot_load_counts(df)
+    if audit is not None:
+        # One row per tenant, read for the audit row and by the caller.
+        counts = materialize(counts)
     if audit is not None:
         total = counts.agg(F.sum("rows_read")).first()[0] or 0
         audit.step(AuditEvent(source_name, source_id, 1, "profile snapshot read", start,
@@ -242,8 +246,8 @@ def load_profile_snapshot(spark: SparkSession, path: str, audit: AuditLog | None
 
 
 def profile_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Schema-checked load of the marketing snapshot with per-tenant counts."""
-    return load_profile_snapshot(spark, FolderSource(spark, folder).path("profiles"))
+    """Schema-checked load of the marketing snapshot with per-tenant counts; an audit row records it."""
+    return load_profile_snapshot(spark, FolderSource(spark, folder).path("profiles"), new_audit_log(spark))
 
 
 PROFILE_SNAPSHOT_LOAD_SQL = """

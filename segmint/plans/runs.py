@@ -32,18 +32,26 @@ from segmint.settings import (
     RunSettings,
 )
 from segmint.sources.sinks import (
+    MEMBERSHIP_SCHEMA,
+    NO_LOCALE,
     AuditEvent,
     AuditLog,
     membership_leaf,
+    new_audit_log,
+    read_run_folders,
+    run_folder,
     write_membership,
     write_membership_by_locale,
     write_quarantine,
+    write_run_folders,
 )
 from segmint.sources.tables import (
     LOYALTY_PROFILE_COLUMNS,
     PROFILE_COLUMNS,
     FolderSource,
+    check_profile_schema,
     load_catalog,
+    read_loyalty_profiles,
     read_profiles,
     read_rules,
     read_snapshot,
@@ -54,6 +62,11 @@ class RunError(RuntimeError):
     """A run step failed; the message names the step and what was missing."""
 
 
+def quarantine_leaf(settings: RunSettings, scope: str, date_text: str) -> str:
+    """Where a run keeps the rules it sets aside; a rerun replaces that table only."""
+    return "/".join([settings.quarantine_root.rstrip("/"), scope, settings.environment, date_text])
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -97,7 +110,7 @@ def locale_snapshot(profiles: DataFrame, locale: str) -> DataFrame:
 
 def locale_marketing_frame(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame, locale: str,
                            tenant: tuple[int, int] | None = None,
-                           observation: Observation | None = None) -> tuple[DataFrame, tuple[int, int]]:
+                           observation: Observation | None = None, **texts) -> tuple[DataFrame, tuple[int, int]]:
     """Memberships of one locale and tenant, stamped with the tenant and the locale as typed."""
     snapshot = locale_snapshot(profiles, locale)
     if tenant is None:
@@ -106,7 +119,7 @@ def locale_marketing_frame(spark: SparkSession, profiles: DataFrame, rules_table
     snapshot = snapshot.where((F.col("tpid") == tpid) & (F.col("eapid") == eapid))
     rules = compile_rules(
         usable_rules(classify_rules(spark, rules_table.where((F.col("tpid") == tpid) & (F.col("eapid") == eapid)),
-                                    profiles.schema))
+                                    profiles.schema, **texts))
     )
     eligible = opted_in(snapshot)
     if observation is not None:
@@ -115,10 +128,26 @@ def locale_marketing_frame(spark: SparkSession, profiles: DataFrame, rules_table
 
 
 def locale_marketing_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The marketing pass as one locale run computes it: locale 'en_us', tenant (1, 0)."""
-    src = FolderSource(spark, folder)
-    frame, _ = locale_marketing_frame(spark, read_profiles(src), read_rules(src), "en_us", (1, 0))
-    return frame
+    """The marketing pass as one locale run computes it: locale 'en_us', tenant (1, 0).
+
+    The rows are written to the run's folder, with audit rows, and read back.
+    """
+    src, settings = FolderSource(spark, folder), default_run_settings(spark, folder)
+    audit, start, observed = new_audit_log(spark, settings.audit_root), _now(), Observation("opted_in_rows")
+    date_text = run_dates_of(settings)[1].isoformat()
+    leaf = run_folder(settings.output_root, settings.locale, settings.environment, date_text)
+    try:
+        frame, _ = locale_marketing_frame(
+            spark, read_profiles(src), read_rules(src), settings.locale, settings.tenant, observed
+        )
+        rows = write_membership(frame, leaf)
+    except Exception as err:
+        audit.step(AuditEvent(MARKETING_SOURCE, None, 0, "failed", start, _now(), str(err), 0, leaf))
+        raise
+    audit.step(AuditEvent(MARKETING_SOURCE, None, 1, "profile snapshot read", start, _now(), " ",
+                          int(observed.get["rows"]), src.path("profiles")))
+    audit.completion(AuditEvent(MARKETING_SOURCE, None, 1, "segment mapping completed", start, _now(), " ", rows, leaf))
+    return spark.read.schema(MEMBERSHIP_SCHEMA).parquet(leaf)
 
 
 @dataclass
@@ -142,6 +171,11 @@ def _resolve_process_id(source, settings: RunSettings) -> int:
     return int(rows[0][0])
 
 
+def snapshot_path(settings: RunSettings, path: str) -> str:
+    """A path from the run log, below the snapshot root if there is one."""
+    return f"{settings.snapshot_root.rstrip('/')}/{path}" if settings.snapshot_root else path
+
+
 def _resolve_snapshot_path(source, settings: RunSettings, input_date: dt.date) -> str:
     if settings.marketing_snapshot:
         return settings.marketing_snapshot
@@ -153,8 +187,7 @@ def _resolve_snapshot_path(source, settings: RunSettings, input_date: dt.date) -
     )
     if not rows or rows[0][0] is None:
         raise RunError(f"no completed snapshot load for locale {settings.locale!r}")
-    path = rows[0][0]
-    return f"{settings.snapshot_root.rstrip('/')}/{path}" if settings.snapshot_root else path
+    return snapshot_path(settings, rows[0][0])
 
 
 def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditLog) -> RunResult:
@@ -165,12 +198,12 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
     """
     input_date, output_date, launch_date = run_dates_of(settings)
     run_start = _now()
-    market = market_of_text(settings.locale)
     date_text = output_date.isoformat()
     result = RunResult(audit)
 
     step_start = _now()
     try:
+        market = market_of_text(settings.locale)
         process_id = _resolve_process_id(source, settings)
     except Exception as err:
         audit.step(AuditEvent(MARKETING_SOURCE, None, 0, "failed", step_start, _now(), str(err)))
@@ -191,9 +224,9 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
     step_start = _now()
     try:
         catalog = load_catalog(source, drop_id=False)
-        classified = classify_rules(spark, catalog["rules"], profiles.schema)
+        classified = classify_rules(spark, catalog["rules"], profiles.schema, **settings.rule_texts())
         if settings.quarantine_root:
-            write_quarantine(classified, settings.quarantine_root)
+            write_quarantine(classified, quarantine_leaf(settings, settings.locale, date_text))
     except Exception as err:
         audit.step(AuditEvent(MARKETING_SOURCE, process_id, 0, "failed", step_start, _now(),
                               f"rule catalog not read: {err}"))
@@ -205,7 +238,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
     step_start = _now()
     try:
         frame, tenant = locale_marketing_frame(
-            spark, profiles, catalog["rules"], settings.locale, settings.tenant, observation=observed
+            spark, profiles, catalog["rules"], settings.locale, settings.tenant, observed, **settings.rule_texts()
         )
         rows = write_membership(frame, leaf)
     except Exception as err:
@@ -224,9 +257,14 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
         settings.loyalty_output_root or settings.output_root, market, settings.locale, settings.environment, date_text
     )
     tpid, eapid = tenant
-    gate_open = not due_campaigns(catalog["campaigns"], launch_date, settings.program_type).where(
-        (F.col("tpid") == tpid) & (F.col("eapid") == eapid)
-    ).isEmpty()
+    try:
+        gate_open = not due_campaigns(catalog["campaigns"], launch_date, settings.program_type).where(
+            (F.col("tpid") == tpid) & (F.col("eapid") == eapid)
+        ).isEmpty()
+    except Exception as err:
+        audit.step(AuditEvent(LOYALTY_SOURCE, process_id, 0, "failed", run_start, _now(),
+                              f"campaigns not read: {err}", 0, loyalty_leaf))
+        raise
     if not gate_open:
         audit.completion(AuditEvent(LOYALTY_SOURCE, process_id, 1, "no loyalty campaign launches today", run_start,
                                     _now(), " ", 0, loyalty_leaf))
@@ -246,7 +284,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
     try:
         reached = reached_for_date(catalog, launch_date, settings.program_type, settings.published_statuses)
         valid = (
-            usable_rules(classify_rules(spark, catalog["rules"], loyalty.schema))
+            usable_rules(classify_rules(spark, catalog["rules"], loyalty.schema, **settings.rule_texts()))
             .where((F.col("tpid") == tpid) & (F.col("eapid") == eapid))
             .join(reached, ["tpid", "eapid", "segment_type_id"], "left_semi")
         )
@@ -289,14 +327,77 @@ def default_run_settings(spark: SparkSession, folder: str, locale: str = "en_us"
     )
 
 
-def audited_locale_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run locale 'en_us' end to end and return its audit trail (detail log)."""
-    settings = default_run_settings(spark, folder)
-    audit = AuditLog(spark, f"{settings.audit_root}/detail", f"{settings.audit_root}/runs")
-    run_locale(spark, FolderSource(spark, folder), settings, audit)
+def audited_run(spark: SparkSession, source, settings: RunSettings) -> DataFrame:
+    """Run one locale end to end and return its audit trail (detail log)."""
+    audit = new_audit_log(spark, settings.audit_root)
+    run_locale(spark, source, settings, audit)
     return spark.read.parquet(audit.detail_path)
 
 
+def write_pass(frame: DataFrame, root: str, settings: RunSettings, audit: AuditLog, source_name: str,
+               start: dt.datetime, locales: list[str] | None = None) -> DataFrame:
+    """Write one pass of all tenants into a folder per locale, log every folder, and read the rows back.
+
+    The first folder that can't be written fails the pass, after all were tried and logged.
+    """
+    date_text = run_dates_of(settings)[1].isoformat()
+    runs = None if locales is None else [(locale, date_text) for locale in locales]
+    written = write_run_folders(frame.withColumn("run_date", F.lit(date_text)), root, settings.environment, runs)
+    leaves = {run: run_folder(root, run[0], settings.environment, run[1]) for run in written}
+    errors = {run: rows for run, rows in written.items() if isinstance(rows, Exception)}
+    audit.steps([AuditEvent(source_name, None, 0, "failed", start, _now(), str(err), 0, leaves[run])
+                 for run, err in errors.items()])
+    audit.completions([AuditEvent(source_name, None, 1, "segment mapping completed", start, _now(), " ", rows, leaves[run])
+                       for run, rows in written.items() if run not in errors])
+    for err in errors.values():
+        raise err
+    return read_run_folders(frame.sparkSession, list(leaves.values())).drop("run_date")
+
+
+def marketing_membership_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Assign every opted-in profile row to the segments whose live rule it satisfies, and write the result.
+
+    All tenants are evaluated at once and written to ``root/MARKET/locale/env/date``.
+    Rules that are set aside go to a quarantine table, and audit rows tell what
+    was read and written.  Returns the written rows.
+    """
+    src, settings, start = FolderSource(spark, folder), default_run_settings(spark, folder), _now()
+    audit, observed = new_audit_log(spark, settings.audit_root), Observation("opted_in_rows")
+    profiles, rules = read_profiles(src), read_rules(src)
+    date_text = run_dates_of(settings)[1].isoformat()
+    write_quarantine(classify_rules(spark, rules, profiles.schema), quarantine_leaf(settings, "all", date_text))
+    audit.step(AuditEvent(MARKETING_SOURCE, None, 1, "segment definition imported", start, _now()))
+    frame = marketing_membership_frame(spark, profiles, rules, observed)
+    rows = write_pass(frame, settings.output_root, settings, audit, MARKETING_SOURCE, start)
+    audit.step(AuditEvent(MARKETING_SOURCE, None, 1, "profile snapshot read", start, _now(), " ",
+                          int(observed.get["rows"]), src.path("profiles")))
+    return rows
+
+
+def loyalty_membership_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Loyalty memberships of the 2024-01-15 statement, written per locale and logged.
+
+    Tenants without a due statement write nothing and log a success of zero
+    rows.  A locale of a tenant with one gets a table even without members.
+    """
+    src, settings, start = FolderSource(spark, folder), default_run_settings(spark, folder), _now()
+    audit, launch_date = new_audit_log(spark, settings.audit_root), run_dates_of(settings)[2]
+    profiles, catalog = read_loyalty_profiles(src), load_catalog(src, drop_id=False)
+    due = due_campaigns(catalog["campaigns"], launch_date, settings.program_type).select("tpid", "eapid").distinct()
+    # One row per tenant and spelling of a locale.
+    present = profiles.groupBy("tpid", "eapid", normalized_locale(F.col("locale")).alias("locale")).count()
+    present = present.join(due.withColumn("due", F.lit(True)), ["tpid", "eapid"], "left").collect()
+    closed = sorted({(r.tpid, r.eapid) for r in present if not r.due})
+    audit.step(AuditEvent(LOYALTY_SOURCE, None, 1, "loyalty snapshot read", start, _now(), " ",
+                          sum(r["count"] for r in present), src.path("loyalty_profiles")))
+    audit.completions([AuditEvent(LOYALTY_SOURCE, None, 1, f"no loyalty campaign launches today for tenant {tenant}",
+                                  start, _now()) for tenant in closed])
+    frame = loyalty_membership_frame(spark, profiles, catalog, launch_date)
+    audit.step(AuditEvent(LOYALTY_SOURCE, None, 1, "loyalty segment definition imported", start, _now()))
+    locales = sorted({r.locale or NO_LOCALE for r in present if r.due})
+    return write_pass(frame, settings.loyalty_output_root, settings, audit, LOYALTY_SOURCE, start, locales)
+
+
 def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: AuditLog) -> DataFrame:
     """Every configured locale in one job: one pass over each snapshot for all tenants and locales.
 
@@ -324,6 +425,20 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
                    f"no completed snapshot load for locale {row.locale}")
         for row in failed
     ])
+    snapshots = [settings.marketing_snapshot]
+    if not settings.marketing_snapshot:
+        snapshots, readable = [], []
+        for row in ok:
+            path = snapshot_path(settings, row.path)
+            try:
+                read_snapshot(spark, path, PROFILE_COLUMNS)
+            except Exception as err:
+                audit.step(AuditEvent(MARKETING_SOURCE, row.process_id, 0, "failed", run_start, _now(),
+                                      f"profile snapshot not read: {err}", 0, path))
+                continue
+            snapshots.append(path)
+            readable.append(row)
+        ok = readable
     if not ok:
         return audit.frame()
     ok_locales = [r.locale for r in ok]
@@ -333,11 +448,13 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
         return snapshot.where(normalized_locale(F.col("locale")).isin(ok_locales))
 
     def marketing_pass() -> DataFrame:
-        profiles = read_snapshot(spark, settings.marketing_snapshot, PROFILE_COLUMNS)
+        profiles = spark.read.parquet(*sorted(set(snapshots)))
+        check_profile_schema(profiles.schema)
         rules = load_catalog(source, drop_id=False)["rules"]
         if settings.quarantine_root:
-            write_quarantine(classify_rules(spark, rules, profiles.schema), settings.quarantine_root)
-        return marketing_membership_frame(spark, in_scope(profiles), rules)
+            classified = classify_rules(spark, rules, profiles.schema, **settings.rule_texts())
+            write_quarantine(classified, quarantine_leaf(settings, "all", date_text))
+        return marketing_membership_frame(spark, in_scope(profiles), rules, **settings.rule_texts())
 
     def loyalty_pass() -> DataFrame | None:
         catalog = load_catalog(source, drop_id=False)
@@ -345,7 +462,8 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
             return None
         loyalty = read_snapshot(spark, settings.loyalty_snapshot, LOYALTY_PROFILE_COLUMNS)
         return loyalty_membership_frame(
-            spark, in_scope(loyalty), catalog, launch_date, settings.program_type, settings.published_statuses
+            spark, in_scope(loyalty), catalog, launch_date, settings.program_type, settings.published_statuses,
+            **settings.rule_texts(),
         )
 
     for source_name, build, root, status in (
@@ -372,10 +490,3 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
         audit.steps(broken)
         audit.completions(done)
     return audit.frame()
-
-
-def all_locales_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every configured locale of brand 'Brand North' for 2024-01-15 and return the audit rows."""
-    settings = replace(default_run_settings(spark, folder), tenant=None, launch_date=dt.date(2024, 1, 15))
-    audit = AuditLog(spark, f"{settings.audit_root}/detail", f"{settings.audit_root}/runs")
-    return nightly_run(spark, FolderSource(spark, folder), settings, audit)

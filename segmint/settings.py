@@ -72,6 +72,10 @@ class RunSettings:
     blocked_terms: tuple[str, ...] = BLOCKED_TERMS
     aliases: tuple[tuple[str, str], ...] = field(default=RULE_ALIASES)
 
+    def rule_texts(self) -> dict[str, tuple]:
+        """How rule texts are read, as options of rule classification."""
+        return {"blocked_terms": self.blocked_terms, "aliases": self.aliases}
+
     def instant(self) -> dt.datetime:
         if self.run_instant is not None:
             return self.run_instant.astimezone(dt.timezone.utc)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.functions.clock import utc_to_zone_wall_clock
-from segmint.functions.locale import market_of_text
 from segmint.session import fresh_dir
 from segmint.settings import PACIFIC_ZONE
 
@@ -51,6 +51,23 @@ def membership_leaf(root: str, market: str, locale: str, environment: str, date_
     return "/".join([root.rstrip("/"), market, locale, environment, date_text])
 
 
+# Folder name of rows whose locale is missing, and market of a locale without a country.
+NO_LOCALE = "unknown"
+# Run folders written at the same time.
+WRITERS = 8
+
+
+def folder_locale() -> Column:
+    """The locale that names a membership row's run folder."""
+    return F.when(F.col("locale") != "", F.col("locale")).otherwise(NO_LOCALE)
+
+
+def run_folder(root: str, locale: str, environment: str, date_text: str) -> str:
+    """The run folder of a locale; its market is the upper-cased country part."""
+    _, _, country = locale.partition("_")
+    return membership_leaf(root, country.upper() or NO_LOCALE, locale, environment, date_text)
+
+
 def write_membership(df: DataFrame, leaf: str) -> int:
     """Replace one run folder with ``df`` and return the number of rows written.
 
@@ -64,29 +81,52 @@ def write_membership(df: DataFrame, leaf: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_membership_by_locale(df: DataFrame, root: str, environment: str, date_text: str,
-                               locales: list[str]) -> dict[str, int | Exception]:
-    """Replace the run folder ``root/MARKET/locale/env/date`` of every listed locale.
+def write_run_folders(df: DataFrame, root: str, environment: str,
+                      runs: list[tuple[str, str]] | None = None) -> dict[tuple[str, str], int | Exception]:
+    """Replace the folder ``root/MARKET/locale/environment/date`` of every run ``(locale, date)``.
 
-    ``df`` is evaluated once, into a staged table with a folder per locale.
-    Each run folder is then written by itself, so a locale without rows gets an
-    empty table instead of keeping an earlier run's, and one that can't be
-    written leaves the others alone.  Gives the rows written, or the error, of
-    every locale.
+    ``df`` has the membership columns and ``run_date``.  It is evaluated once,
+    into a staged table with a folder per run.  Each run folder is then written
+    by itself, so a listed run without rows gets an empty table instead of
+    keeping an earlier one's, and a run that can't be written leaves the others
+    alone.  Without a list, the runs found in the rows are written.  Gives the
+    rows written, or the error, of every run.
     """
     spark = df.sparkSession
     staged = fresh_dir(spark, "memberships")
-    # Spark splits the large locales and joins the small ones, so few files are written.
-    df.withColumn("of", F.col("locale")).hint("rebalance", F.col("of")).write.partitionBy("of").parquet(staged)
-    rows = spark.read.schema(T.StructType([*MEMBERSHIP_SCHEMA, T.StructField("of", T.StringType())])).parquet(staged)
-    written: dict[str, int | Exception] = {}
-    for locale in locales:
-        leaf = membership_leaf(root, market_of_text(locale), locale, environment, date_text)
+    rows = df.select(*MEMBERSHIP_SCHEMA.names, folder_locale().alias("of"), F.col("run_date").cast("string").alias("on"))
+    # Spark splits the large runs and joins the small ones, so few files are written.
+    rows.hint("rebalance", F.col("of"), F.col("on")).write.partitionBy("of", "on").parquet(staged)
+    keys = [T.StructField("of", T.StringType()), T.StructField("on", T.StringType())]
+    rows = spark.read.schema(T.StructType([*MEMBERSHIP_SCHEMA, *keys])).parquet(staged)
+    if runs is None:
+        runs = [(r["of"], r["on"]) for r in rows.select("of", "on").distinct().collect()]
+
+    def write(run: tuple[str, str]) -> int | Exception:
+        one = rows.where((F.col("of") == run[0]) & (F.col("on") == run[1])).drop("of", "on")
         try:
-            written[locale] = write_membership(rows.where(F.col("of") == locale).drop("of"), leaf)
+            return write_membership(one, run_folder(root, run[0], environment, run[1]))
         except Exception as err:
-            written[locale] = err
-    return written
+            return err
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        return dict(zip(runs, pool.map(write, runs)))
+
+
+def write_membership_by_locale(df: DataFrame, root: str, environment: str, date_text: str,
+                               locales: list[str]) -> dict[str, int | Exception]:
+    """Replace the run folders of one date, one for every listed locale; rows or error of each."""
+    dated = df.withColumn("run_date", F.lit(date_text))
+    written = write_run_folders(dated, root, environment, [(locale, date_text) for locale in locales])
+    return {locale: rows for (locale, _), rows in written.items()}
+
+
+def read_run_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The membership rows of run folders, with the ``run_date`` that the folder's name tells."""
+    if not folders:
+        return spark.createDataFrame([], T.StructType([T.StructField("run_date", T.DateType()), *MEMBERSHIP_SCHEMA]))
+    date = F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/[^/]+$", 1).cast("date")
+    return spark.read.schema(MEMBERSHIP_SCHEMA).parquet(*folders).select(date.alias("run_date"), "*")
 
 
 @dataclass
@@ -194,8 +234,14 @@ class AuditLog:
 
 
 def write_quarantine(classified_rules: DataFrame, path: str) -> int:
-    """Append the rules that are set aside (neither valid nor deleted) with their reason."""
+    """Replace one run's table of the rules that are set aside (neither valid nor deleted) with their reason."""
     bad = classified_rules.where(~F.col("status").isin("valid", "deleted"))
     obs = Observation("quarantine")
-    bad.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    bad.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
+
+
+def new_audit_log(spark: SparkSession, root: str | None = None) -> AuditLog:
+    """An audit log below ``root``, or in a fresh folder of the work area."""
+    root = root or fresh_dir(spark, "audit")
+    return AuditLog(spark, f"{root}/detail", f"{root}/runs")

@@ -156,3 +156,34 @@ def test_nightly_run_isolates_locales_without_a_snapshot(spark, scratch):
     assert os.listdir(settings.output_root) == ["US"]
     written = spark.read.parquet(os.path.join(settings.output_root, "US/en_us/prod/2024-01-15"))
     assert written.count() == len(golden.EXPECTED_MARKETING)
+
+
+def test_all_tenant_passes_return_what_they_write(spark, small):
+    from segmint.plans import loyalty, marketing, runs
+
+    for run, plain in ((runs.marketing_membership_run, marketing.marketing_membership),
+                       (runs.loyalty_membership_run, loyalty.loyalty_membership)):
+        written, expected = run(spark, small), plain(spark, small)
+        assert written.columns == expected.columns
+        assert written.exceptAll(expected).isEmpty() and expected.exceptAll(written).isEmpty()
+        folders = {os.path.dirname(path).split("/")[-4:][2] for path in written.inputFiles()}
+        assert folders == {"prod"}
+
+
+def test_unusable_locale_is_logged(spark, scratch):
+    folder = golden_folder(spark, scratch)
+    audit = AuditLog(spark, os.path.join(scratch, "audit/detail"), os.path.join(scratch, "audit/runs"))
+    with pytest.raises(ValueError, match="no country"):
+        run_locale(spark, FolderSource(spark, folder), settings_for(spark, folder, scratch, locale="en"), audit)
+    assert [r.Status for r in spark.read.parquet(audit.detail_path).collect()] == ["failed"]
+
+
+def test_quarantine_of_a_run_is_replaced(spark, scratch):
+    folder = golden_folder(spark, scratch)
+    settings = settings_for(spark, folder, scratch, quarantine_root=os.path.join(scratch, "quarantine"))
+    audit = AuditLog(spark, os.path.join(scratch, "audit/detail"), os.path.join(scratch, "audit/runs"))
+    found = []
+    for _ in range(2):
+        run_locale(spark, FolderSource(spark, folder), settings, audit)
+        found.append(spark.read.parquet(os.path.join(scratch, "quarantine/en_us/prod/2024-01-15")).count())
+    assert found[0] == found[1] > 0
