@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Training reads at most this many labelled texts of each language ...
+# Training reads about this many labelled texts of each language, chosen by hash ...
 TEXTS_PER_LANGUAGE = 400
 # ... keeps as many words and n-grams of each language ...
 ENTRIES_PER_LANGUAGE = 50_000
@@ -39,8 +39,9 @@ def grams_of(word: str, n: int) -> list[str]:
 
 
 def train(examples: DataFrame) -> dict:
-    """Word and n-gram log frequencies per language from rows ``(text, lang)``.
+    """Word and n-gram log frequencies per language from rows with ``text`` and ``lang``.
 
+    Further columns, such as an id, only make the choice of texts more even.
     The model is bounded by the constants above, whatever the input's size.
     """
 
@@ -57,12 +58,12 @@ def train(examples: DataFrame) -> dict:
             rows = [(lang, entry, n) for lang, counts in found.items() for entry, n in counts.items()]
             yield pd.DataFrame(rows, columns=["lang", "entry", "count"])
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = (
-        examples.where("text is not null and lang is not null")
-        .withColumn("nth", F.row_number().over(order))
-        .where(F.col("nth") <= TEXTS_PER_LANGUAGE)
-    )
+    labelled = examples.where("text is not null and lang is not null")
+    # One row per language, as the model has one column for each.
+    rates = labelled.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count(F.lit(1))).alias("rate"))
+    place = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)) / (1 << 30)
+    # Texts are picked where they are read, so a common language needs no task of its own.
+    chosen = labelled.join(F.broadcast(rates), "lang").where(place < F.col("rate"))
     counts = (
         chosen.select("lang", "text").mapInPandas(count, "lang string, entry string, count long")
         .groupBy("lang", "entry").agg(F.sum("count").alias("count"))
