@@ -2,9 +2,9 @@
 
 Terms are the words of the benchmark, weighted by how rare they are in the
 corpus.  A randomised singular value decomposition of the items' TF-IDF matrix,
-with its products summed by Spark, gives a latent space; passages of the
-documents are folded into it and compared with the items by cosine.  A
-candidate counts when the item's words also occur there in order (longest
+with its products summed by Spark, gives a latent space for every RANK items;
+passages of the documents are folded into each and compared with its items by
+cosine.  A candidate counts when the item's words also occur there in order (longest
 common subsequence), those of its answer, the item's end, included.
 """
 
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from segmint.llm.tables import if_small, staged
 from segmint.llm.tokens import NO_LETTER, Hashes, pieces, words
 
-# Items are searched for in groups of this many, which bounds the model.
+# Items are searched for in groups of this many, which bounds the model ...
 ITEMS = 5_000
+# ... and share a latent space in groups of this many.  A space has a dimension for each of its
+# items, so it holds them whole; with fewer, even verbatim passages would fall below COSINE.
 RANK = 256
 PASSAGE = 32
 STEP = 8
@@ -89,14 +91,14 @@ def document_counts(docs: DataFrame, terms: Terms) -> tuple[np.ndarray, int]:
     return counts[:n], int(counts[n])
 
 
-def latent_space(items: DataFrame, terms: Terms, rarity: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Columns that span the items' TF-IDF rows best, by a randomised decomposition.
+def latent_space(items: DataFrame, terms: Terms, rarity: np.ndarray, rank: int) -> np.ndarray:
+    """``rank`` columns that span the items' TF-IDF rows best, by a randomised decomposition.
 
     Each task multiplies its items with the current columns and back; Spark
     adds the products up.  Two rounds sharpen the leading directions.
     """
     shared = items.sparkSession.sparkContext.broadcast((terms.hashes, rarity))
-    columns = np.random.default_rng(SEED).normal(size=(len(terms.hashes), min(rank, max(items.count(), 1))))
+    columns = np.random.default_rng(SEED).normal(size=(len(terms.hashes), rank))
     for _ in range(2):
         columns = np.linalg.qr(columns)[0]
         now = items.sparkSession.sparkContext.broadcast(columns)
@@ -121,6 +123,20 @@ def latent_space(items: DataFrame, terms: Terms, rarity: np.ndarray, rank: int =
     return np.linalg.qr(columns)[0].astype("float32")
 
 
+def folded_items(
+    spark: SparkSession, texts: list[str], hashed: list[np.ndarray], terms: Terms, rarity: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of some items, what each adds to a passage in their latent space, and the items there, in columns."""
+    used = np.unique(terms.of(np.concatenate(hashed)))
+    own, weight = Terms(terms.hashes[used]), rarity[used]
+    space = latent_space(spark.createDataFrame([(t,) for t in texts], "text string"), own, weight, len(texts))
+    latent = np.zeros((space.shape[1], len(hashed)), dtype="float32")
+    for j, item in enumerate(hashed):
+        term = np.unique(own.of(item))
+        latent[:, j] = weight[term] @ space[term] / max(np.linalg.norm(weight[term]), 1e-9)
+    return used, (space * weight[:, None]).astype("float32"), latent
+
+
 def common_in_order(item: list[int], text: list[int]) -> list[bool]:
     """Which words of ``item`` a longest common subsequence with ``text`` uses."""
     places: dict[int, int] = defaultdict(int)
@@ -149,12 +165,17 @@ def search_passages(model: dict):
     """``(id, text)`` to ``(doc_id, item_id, cosine, common)`` for the documents that hold an item."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, rarity, space = Terms(model["terms"].value), model["rarity"].value, model["space"].value
-        item_ids, items, latent = model["items"].value
+        terms, rarity = Terms(model["terms"].value), model["rarity"].value
+        item_ids, items = model["items"].value
         unknown = float(np.mean(rarity * rarity)) if len(rarity) else 1.0
         squares = np.append(rarity * rarity, unknown)
-        inside = np.append(rarity * rarity, 0.0)
-        folded = np.vstack([space * rarity[:, None], np.zeros((1, space.shape[1]))]).astype("float32")
+        spaces = []
+        for used, folded, latent in model["spaces"].value:
+            # Words without a part in the space have the last row.
+            row_of = np.full(len(squares), len(used))
+            row_of[used] = np.arange(len(used))
+            inside = np.append(squares[used], 0.0)
+            spaces.append((row_of, inside, np.vstack([folded, np.zeros_like(folded[:1])]), latent))
         for batch in batches:
             ids, found = batch.column("id"), []
             for row, data, offsets in pieces(lower(batch.column("text"))):
@@ -168,18 +189,22 @@ def search_passages(model: dict):
                 end = np.minimum(first[text] + nth * STEP + PASSAGE, first[text + 1])
                 start = np.maximum(first[text], end - PASSAGE)
                 mass = np.concatenate([[0], np.cumsum(squares[term])])
-                known = np.concatenate([[0], np.cumsum(inside[term])])
                 norm = np.maximum(mass[end] - mass[start], 1e-9)
-                # The cosine can't exceed the root of the benchmark words' part of the passage.
-                at = np.flatnonzero(known[end] - known[start] >= COSINE**2 * norm)
                 # Most promising passage first, so that most items are settled by one comparison.
                 candidates = []
-                for some in np.array_split(at, len(at) // 1000 + 1):
-                    places = np.minimum(start[some][:, None] + np.arange(PASSAGE), max(len(term) - 1, 0))
-                    word = np.where(places < end[some][:, None], term[places], -1) if len(some) else places
-                    cosine = folded[word].sum(axis=1) @ latent / np.sqrt(norm[some])[:, None]
-                    i, j = np.nonzero(cosine >= COSINE)
-                    candidates += zip(cosine[i, j].tolist(), text[some[i]].tolist(), j.tolist(), start[some[i]].tolist())
+                for group, (row_of, inside, folded, latent) in enumerate(spaces):
+                    place = row_of[term]
+                    known = np.concatenate([[0], np.cumsum(inside[place])])
+                    # The cosine can't exceed the root of the items' words' part of the passage.
+                    at = np.flatnonzero(known[end] - known[start] >= COSINE**2 * norm)
+                    for some in np.array_split(at, len(at) // 1000 + 1):
+                        places = np.minimum(start[some][:, None] + np.arange(PASSAGE), max(len(term) - 1, 0))
+                        word = np.where(places < end[some][:, None], place[places], len(inside) - 1) if len(some) else places
+                        cosine = folded[word].sum(axis=1) @ latent / np.sqrt(norm[some])[:, None]
+                        i, j = np.nonzero(cosine >= COSINE)
+                        candidates += zip(
+                            cosine[i, j].tolist(), text[some[i]].tolist(), (group * RANK + j).tolist(), start[some[i]].tolist()
+                        )
                 settled = set()
                 for cosine, i, j, begin in sorted(candidates, reverse=True):
                     if (i, j) in settled:
@@ -222,15 +247,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         terms = Terms(np.concatenate([*hashed, np.zeros(0, dtype=np.uint64)]))
         counts, documents = document_counts(docs, terms)
         rarity = np.log((documents + 1) / (counts + 1)) + 0.01
-        space = latent_space(some, terms, rarity)
-        latent = np.zeros((space.shape[1], len(hashed)), dtype="float32")
-        for j, item in enumerate(hashed):
-            term = np.unique(terms.of(item))
-            vector = rarity[term] @ space[term]
-            latent[:, j] = vector / max(np.linalg.norm(rarity[term]), 1e-9)
+        texts = rows["text"].tolist()
+        spaces = [
+            folded_items(docs.sparkSession, texts[i:i + RANK], hashed[i:i + RANK], terms, rarity)
+            for i in range(0, len(texts), RANK)
+        ]
         model = {
-            "terms": sc.broadcast(terms.hashes), "rarity": sc.broadcast(rarity), "space": sc.broadcast(space),
-            "items": sc.broadcast((rows["item_id"].tolist(), [item.tolist() for item in hashed], latent)),
+            "terms": sc.broadcast(terms.hashes), "rarity": sc.broadcast(rarity), "spaces": sc.broadcast(spaces),
+            "items": sc.broadcast((rows["item_id"].tolist(), [item.tolist() for item in hashed])),
         }
         leaks = leaks.unionByName(
             docs.mapInArrow(search_passages(model), "doc_id long, item_id long, cosine double, common double")

@@ -147,6 +147,15 @@ def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     assert decontamination.drop_leaks(docs, benchmark).count() == 62
 
 
+def test_every_verbatim_item_of_a_large_benchmark_is_found(spark):
+    items = [(i, prose(40)) for i in range(1000)]
+    rows = [(i, f"{prose(37)} {text} {prose(50)}") for i, text in items] + [(i, prose(120)) for i in range(1000, 1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {(d, i) for d, text in rows for i, item in items if item in text}
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == expected
+
+
 def test_languages_of_unseen_texts(spark, small):
     rows = langid.predicted_languages(spark, small).join(
         spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang"), "doc_id"
