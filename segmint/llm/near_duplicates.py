@@ -6,11 +6,12 @@ are taken in text order: texts with a small edit distance agree in many bands.
 Documents that share a band key are candidates; a banded alignment of their
 shingles confirms a link at a similarity of 0.8.
 
-A group of n documents isn't compared in n * n pairs.  Each is compared with
-the group's member that has most company, which connects the copies of one
-original, and with its neighbours when the group is sorted by the keys of
-other bands, which brings similar documents together wherever they are.  Two
-similar documents share about ten groups, and so have about twenty such chances.
+Each document of a group is first compared with the member that has most
+company, which connects the copies of one original, and with its neighbours
+when the group is sorted by the keys of other bands.  Groups that are one class
+by then need no more.  In all others every pair of different classes is
+compared, in blocks: the shingles two texts have in common bound their
+similarity, and only pairs that can reach 0.8 are aligned.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ BANDS = 20
 MINIMA = 3
 # Groups are sorted by the keys of the bands that follow at these distances.
 NEIGHBOURS = (1, 7)
+# Groups are compared in blocks of about this many shingles, which bounds the memory of a task.
+BLOCK = 100_000
+# Shingles counted at once.
+STEP = 4_096
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +88,7 @@ def band_keys(found: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, text)`` to ``(id, version, bands)``; texts with few shingles have no bands."""
+    """``(id, text)`` to ``(id, version, size, bands)``; texts with few shingles have no bands."""
     for batch in batches:
         for row, data, offsets in pieces(pc.utf8_lower(pc.fill_null(batch.column("text"), ""))):
             found, first, versions = shingles(data, offsets)
@@ -96,8 +101,8 @@ def sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     bands[i] = keys
             yield pa.record_batch(
                 [batch.column("id").slice(row, len(enough)), pa.array(versions.view(np.int64)),
-                 pa.array(bands, pa.list_(pa.int64()))],
-                ["id", "version", "bands"],
+                 pa.array(np.diff(first)), pa.array(bands, pa.list_(pa.int64()))],
+                ["id", "version", "size", "bands"],
             )
 
 
@@ -122,17 +127,28 @@ def aligned(a: list[int], b: list[int]) -> int:
     return len(b) - free.bit_count()
 
 
-def similarity(a: str, b: str) -> float:
+def matched(a: list[int], b: list[int]) -> float:
     """Matched shingles over all, from 0 to 1."""
+    short, long = sorted((len(a), len(b)))
+    if short < SIMILAR * long or not short:
+        return 0.0
+    both = aligned(a, b)
+    return both / (short + long - both)
+
+
+def similarity(a: str, b: str) -> float:
+    """Matched shingles of two texts over all, from 0 to 1."""
     found = []
     for text in (a, b):
         raw = text.lower().encode()
         found.append(shingles(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))[0].tolist())
-    short, long = sorted(map(len, found))
-    if short < SIMILAR * long or not short:
-        return 0.0
-    both = aligned(*found)
-    return both / (short + long - both)
+    return matched(*found)
+
+
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(id, text)`` of the wanted ids, one row each."""
+    texts = staged(docs.where("text is not null").join(if_small(ids), "id", "left_semi"), "candidate-texts")
+    return texts.groupBy("id").agg(F.min("text").alias("text"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -143,8 +159,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return pd.Series([similarity(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = staged(docs.where("text is not null").join(if_small(wanted), "id", "left_semi"), "candidate-texts")
-    texts = texts.groupBy("id").agg(F.min("text").alias("text"))
+    texts = texts_of(wanted, docs)
     return staged(
         pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         .where(similar("text_a", "text_b") >= SIMILAR).select("a", "b"),
@@ -184,6 +199,70 @@ def neighbours(members: DataFrame, shift: int) -> DataFrame:
     )
 
 
+def joined_classes(texts: pa.Array, classes: np.ndarray, block: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of classes with similar texts, enough of them to connect all such classes.
+
+    With two blocks only texts of different blocks are compared.
+    """
+    (_, data, offsets), = pieces(pc.utf8_lower(texts), 1 << 40)
+    found, first, _ = shingles(data, offsets)
+    size = np.diff(first)
+    text = np.repeat(np.arange(len(size)), size)
+    _, value, times = np.unique(labelled(found, text), return_inverse=True, return_counts=True)
+    shared = times[value] > 1
+    text, value = text[shared], np.unique(value[shared], return_inverse=True)[1]
+    order = np.argsort(value, kind="stable")
+    text, value = text[order], value[order]
+    common = np.zeros((len(size), len(size)), dtype="float32")
+    for begin in range(0, int(value.max(initial=-1)) + 1, STEP):
+        some = slice(*np.searchsorted(value, [begin, begin + STEP]))
+        holds = np.zeros((len(size), STEP), dtype="float32")
+        holds[text[some], value[some] - begin] = 1
+        common += holds @ holds.T
+    # An alignment matches no more than the common shingles.
+    possible = common / np.maximum(size[:, None] + size - common.astype("float64"), 1) >= SIMILAR
+    if block.min() != block.max():
+        possible &= block[:, None] != block
+    pairs, now = [], classes.copy()
+    for i in range(len(size)):
+        others = i + 1 + np.flatnonzero(possible[i, i + 1:])
+        while len(others := others[now[others] != now[i]]):
+            j, others = others[0], others[1:]
+            if matched(found[first[i]:first[i + 1]].tolist(), found[first[j]:first[j + 1]].tolist()) >= SIMILAR:
+                pairs.append((int(classes[i]), int(classes[j])))
+                now[now == now[j]] = now[i]
+    return pairs
+
+
+def join_rest(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(id, class_id)`` for the classes that become part of another when all pairs of each group are compared."""
+    placed = members.join(classes, "id", "left").select("band", "key", "id", "size", F.coalesce("class_id", "id").alias("own"))
+    # Groups of two have been compared; groups with the same members, told by a digest, are compared once.
+    mixed = placed.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("digest"), F.min("id").alias("least"),
+        F.sum("size").alias("sizes"), F.min("own").alias("low"), F.max("own").alias("high"),
+    ).where("n > 2 and low != high").groupBy("n", "digest", "least", "sizes").agg(
+        F.min(F.struct("band", "key")).alias("group")
+    ).select("group.*", F.ceil(F.col("sizes") / BLOCK).cast("int").alias("blocks"))
+    rest = staged(placed.join(mixed, ["band", "key"]), "rest")
+    # Every block of a group meets every other, each pair of blocks in a place of its own.
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    blocks = rest.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", "key", "id", "own", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        pairs = joined_classes(
+            table.column("text").combine_chunks(), table.column("own").to_numpy(), table.column("block").to_numpy()
+        )
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+    found = blocks.join(texts_of(rest.select("id").distinct(), docs), "id").groupBy("band", "key", "one", "two").applyInArrow(
+        compare, "a long, b long"
+    )
+    return classes_of(staged(found, "joined"))
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` for every document that has one: the least id of its class of near-duplicates.
 
@@ -193,10 +272,15 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     document; rows without an id get no row here.
     """
     rows = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null")
-    sketches = staged(rows.mapInArrow(sketch_rows, "id long, version long, bands array<long>"), "sketches")
-    versions = staged(sketches.groupBy("version").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "versions")
+    sketches = staged(rows.mapInArrow(sketch_rows, "id long, version long, size long, bands array<long>"), "sketches")
+    versions = staged(
+        sketches.groupBy("version").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands")),
+        "versions",
+    )
     others = [F.element_at("bands", (F.col("band") + shift) % BANDS + 1).alias(f"next_{shift}") for shift in NEIGHBOURS]
-    members = versions.select("id", "bands", F.posexplode("bands").alias("band", "key")).select("id", "band", "key", *others)
+    members = versions.select("id", "size", "bands", F.posexplode("bands").alias("band", "key")).select(
+        "id", "size", "band", "key", *others
+    )
     groups = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = staged(members.join(groups, ["band", "key"]), "members")
 
@@ -210,7 +294,10 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     for shift in NEIGHBOURS:
         pairs = pairs.unionByName(neighbours(members, shift))
     classes = classes_of(confirmed(staged(pairs.distinct(), "pairs"), rows))
-    heads = versions.join(classes, "id", "left").select("version", F.coalesce("class_id", "id").alias("class_id"))
+    joined = join_rest(members, classes, rows).toDF("own", "joined_id")
+    heads = versions.join(classes, "id", "left").withColumn("own", F.coalesce("class_id", "id")).join(joined, "own", "left").select(
+        "version", F.coalesce("joined_id", "own").alias("class_id")
+    )
     return (
         sketches.join(heads, "version").groupBy(F.col("id").alias("doc_id")).agg(F.min("class_id").alias("class_id"))
     )

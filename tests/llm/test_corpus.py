@@ -70,6 +70,28 @@ def test_near_duplicates_share_a_class(docs):
     assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()}.isdisjoint({4, 5, 8, 9, 15})
 
 
+def test_edited_copies_are_classed_as_by_comparing_all_pairs(spark, monkeypatch):
+    # Each copy has three other words, so that most pairs lie just below the limit and some above.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20_000)
+    base, copies = prose(200).split(), []
+    for i in range(400):
+        words = list(base)
+        for k in RNG.sample(range(200), 3):
+            words[k] = f"edit{i}x{k}"
+        copies.append(" ".join(words))
+    shingled = [[tuple(w[k:k + 5]) for k in range(196)] for w in map(str.split, copies)]
+    sets, label = [set(s) for s in shingled], list(range(400))
+    for i in range(400):
+        for j in range(i):
+            # Changed words keep their places, so common shingles are in order.
+            both = len(sets[i] & sets[j])
+            if both / (392 - both) >= near_duplicates.SIMILAR and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    got = near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(label))
+
+
 def test_shards_are_gapless_even_and_keep_equal_texts_together(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 900).cast("int")).alias("text"))
     got = sharding.assign_shards(rows, shards=8).toPandas()
