@@ -126,7 +126,8 @@ def train_chain(examples: DataFrame, categories: tuple[str, ...] = CHAIN) -> dic
     """Fit the chain on rows ``(doc_id, text, *categories)`` with 0/1 categories.
 
     At most EXAMPLES rows are used, chosen by a hash of the id.  Rows with a
-    NULL category are left out; without rows every probability is 0.5.
+    NULL category are left out; without rows no text is in any category, and
+    every probability is close to 0.
     """
 
     rows = (
@@ -152,6 +153,8 @@ def train_chain(examples: DataFrame, categories: tuple[str, ...] = CHAIN) -> dic
     for category in categories:
         y = sample[category].to_numpy(dtype="float32")
         models.append(fit_logistic(x, y))
+        if not len(y):
+            models[-1][-1] = -30
         unseen = np.full(len(x), 0.5, dtype="float32")
         if category != categories[-1]:
             for k in range(FOLDS):

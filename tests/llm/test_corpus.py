@@ -194,3 +194,9 @@ def test_toxic_texts_are_told_from_clean_ones(spark, medium):
     scored = toxicity.classify(docs, toxicity.train_on_labels(docs, seen)).join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
     toxic = scored["p_toxic"] >= toxicity.THRESHOLD
     assert toxic[scored["toxic"] == 0].mean() < 0.05 and toxic[scored["toxic"] == 1].mean() > 0.4
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(9, 1, 1)], "doc_id long, quality int, toxic int")
+    assert toxicity.drop_toxic(docs, labels).count() == 2
