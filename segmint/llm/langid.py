@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Training reads at most this many labelled texts of each language ...
+# Training reads at most this many different labelled texts of each language ...
 TEXTS_PER_LANGUAGE = 400
 # ... keeps as many words and n-grams of each language ...
 ENTRIES_PER_LANGUAGE = 50_000
@@ -57,12 +57,15 @@ def train(examples: DataFrame) -> dict:
             rows = [(lang, entry, n) for lang, counts in found.items() for entry, n in counts.items()]
             yield pd.DataFrame(rows, columns=["lang", "entry", "count"])
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = (
-        examples.where("text is not null and lang is not null")
+    # Copies of a text count once.  Digests choose the texts, so that only the chosen ones are moved.
+    order = Window.partitionBy("lang").orderBy("digest")
+    known = examples.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("digest"))
+    first = (
+        known.select("lang", "digest").distinct()
         .withColumn("nth", F.row_number().over(order))
         .where(F.col("nth") <= TEXTS_PER_LANGUAGE)
     )
+    chosen = known.join(F.broadcast(first), ["lang", "digest"]).select("lang", "text").distinct().repartition("lang")
     counts = (
         chosen.select("lang", "text").mapInPandas(count, "lang string, entry string, count long")
         .groupBy("lang", "entry").agg(F.sum("count").alias("count"))

@@ -178,6 +178,13 @@ def test_every_verbatim_item_of_a_large_benchmark_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == expected
 
 
+def test_copies_of_a_text_train_a_language_once(spark, monkeypatch):
+    monkeypatch.setattr(langid, "TEXTS_PER_LANGUAGE", 5)
+    rows = [("a", word) for word in ("one", "two", "three", "four", "five", "six", "seven") for _ in range(10)]
+    model = langid.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert sum(entry.startswith("0") for entry in model["rows"]) == 5
+
+
 def test_languages_of_unseen_texts(spark, small):
     rows = langid.predicted_languages(spark, small).join(
         spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang"), "doc_id"
