@@ -26,6 +26,8 @@ QUERIES = 2_048
 STEP = 128
 # Stop when at most this many vectors per query are left to score exactly.
 FEW = 64
+# Parts of the index that meet the queries in tasks of their own.
+PARTS = 32
 
 
 def packed(size: int):
@@ -114,6 +116,15 @@ def search_blocks(top: int):
     return run
 
 
+def paired(index: DataFrame, asked: DataFrame) -> DataFrame:
+    """Every index block with every query block of its width; query blocks are repeated for each part of the index."""
+    index = index.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(PARTS)).cast("int"))
+    asked = asked.withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return index.join(asked, (F.col("width") == F.col("query_width")) & (F.col("part") == F.col("query_part"))).drop(
+        "query_width", "part", "query_part"
+    )
+
+
 def search(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` vectors with the highest inner product for each query: ``query_id, rank, vec_id, score``.
 
@@ -134,8 +145,7 @@ def search(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     index = whole(vectors).mapInArrow(packed(BLOCK), block)
     asked = whole(queries).mapInArrow(packed(QUERIES), block).toDF("query_ids", "query_width", "queries")
     # Every query must see every vector: thousands of each meet in one pair of blocks.
-    pairs = index.join(asked, F.col("width") == F.col("query_width")).drop("query_width")
-    found = pairs.mapInArrow(search_blocks(top), "query_id long, vec_id long, score long")
+    found = paired(index, asked).mapInArrow(search_blocks(top), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
         "query_id", "rank", "vec_id", "score"

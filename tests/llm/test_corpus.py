@@ -156,6 +156,21 @@ def test_search_is_exact(spark):
         ]
 
 
+def test_search_spreads_over_tasks_without_a_broadcast(spark):
+    index = spark.range(64).select(F.array("id").alias("ids"), F.lit(4).alias("width"))
+    asked = spark.range(1).select(F.array("id").alias("query_ids"), F.lit(4).alias("query_width"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        tasks = [r.task for r in topk.paired(index, asked).select(F.spark_partition_id().alias("task")).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) == 64 and len(set(tasks)) > 4
+
+
 def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     items = [(i, prose(40)) for i in range(30)]
     changed = items[4][1].split()
