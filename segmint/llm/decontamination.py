@@ -4,7 +4,9 @@ Terms are the words of the benchmark, weighted by how rare they are in the
 corpus.  A randomised singular value decomposition of the items' TF-IDF matrix,
 with its products summed by Spark, gives a latent space for every RANK items;
 passages of the documents are folded into each and compared with its items by
-cosine.  A candidate counts when the item's words also occur there in order (longest
+cosine.  Where one is longer than the other, what it has besides doesn't count:
+a verbatim item then always has a passage that lies inside it or holds at least
+half of its weight.  A candidate counts when the item's words also occur there in order (longest
 common subsequence), those of its answer, the item's end, included.
 """
 
@@ -27,8 +29,10 @@ ITEMS = 5_000
 # ... and share a latent space in groups of this many.  A space has a dimension for each of its
 # items, so it holds them whole; with fewer, even verbatim passages would fall below COSINE.
 RANK = 256
+# Items are compared with passages of PASSAGE words, those of up to SHORT words with passages of that length.
+# Passages start every quarter of their length.
 PASSAGE = 32
-STEP = 8
+SHORT = 8
 COSINE = 0.45
 # Least part of the item's words, and of its answer's words, that must occur in order.
 COMMON = 0.7
@@ -125,16 +129,27 @@ def latent_space(items: DataFrame, terms: Terms, rarity: np.ndarray, rank: int)
 
 def folded_items(
     spark: SparkSession, texts: list[str], hashed: list[np.ndarray], terms: Terms, rarity: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms of some items, what each adds to a passage in their latent space, and the items there, in columns."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of some items, what each adds to a passage in their latent space, the items there, in columns, and their norms."""
     used = np.unique(terms.of(np.concatenate(hashed)))
     own, weight = Terms(terms.hashes[used]), rarity[used]
     space = latent_space(spark.createDataFrame([(t,) for t in texts], "text string"), own, weight, len(texts))
-    latent = np.zeros((space.shape[1], len(hashed)), dtype="float32")
+    latent, norms = np.zeros((space.shape[1], len(hashed)), dtype="float32"), np.zeros(len(hashed))
     for j, item in enumerate(hashed):
         term = np.unique(own.of(item))
-        latent[:, j] = weight[term] @ space[term] / max(np.linalg.norm(weight[term]), 1e-9)
-    return used, (space * weight[:, None]).astype("float32"), latent
+        norms[j] = max(np.linalg.norm(weight[term]), 1e-9)
+        latent[:, j] = weight[term] @ space[term] / norms[j]
+    return used, (space * weight[:, None]).astype("float32"), latent, norms
+
+
+def passages(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and end of each passage of ``size`` words; the last one of a text ends with it."""
+    counts, step = np.diff(first), size // 4
+    number = np.where(counts > 0, np.maximum(0, -(-(counts - size) // step)) + 1, 0)
+    text = np.repeat(np.arange(len(counts)), number)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
+    end = np.minimum(first[text] + nth * step + size, first[text + 1])
+    return text, np.maximum(first[text], end - size), end
 
 
 def common_in_order(item: list[int], text: list[int]) -> list[bool]:
@@ -170,47 +185,46 @@ def search_passages(model: dict):
         unknown = float(np.mean(rarity * rarity)) if len(rarity) else 1.0
         squares = np.append(rarity * rarity, unknown)
         spaces = []
-        for used, folded, latent in model["spaces"].value:
+        for size, numbers, (used, folded, latent, norms) in model["spaces"].value:
             # Words without a part in the space have the last row.
             row_of = np.full(len(squares), len(used))
             row_of[used] = np.arange(len(used))
             inside = np.append(squares[used], 0.0)
-            spaces.append((row_of, inside, np.vstack([folded, np.zeros_like(folded[:1])]), latent))
+            long = np.array([len(items[j]) > size for j in numbers])
+            spaces.append((size, numbers, row_of, inside, np.vstack([folded, np.zeros_like(folded[:1])]), latent, norms, long))
         for batch in batches:
             ids, found = batch.column("id"), []
             for row, data, offsets in pieces(lower(batch.column("text"))):
                 hashes, first = word_hashes(data, offsets)
                 term = terms.of(hashes)
-                counts = np.diff(first)
-                # Passages start every STEP words; the last one of a text ends with it.
-                number = np.where(counts > 0, np.maximum(0, -(-(counts - PASSAGE) // STEP)) + 1, 0)
-                text = np.repeat(np.arange(len(counts)), number)
-                nth = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
-                end = np.minimum(first[text] + nth * STEP + PASSAGE, first[text + 1])
-                start = np.maximum(first[text], end - PASSAGE)
                 mass = np.concatenate([[0], np.cumsum(squares[term])])
-                norm = np.maximum(mass[end] - mass[start], 1e-9)
+                cut = {size: passages(first, size) for size in {s[0] for s in spaces}}
                 # Most promising passage first, so that most items are settled by one comparison.
                 candidates = []
-                for group, (row_of, inside, folded, latent) in enumerate(spaces):
+                for size, numbers, row_of, inside, folded, latent, norms, long in spaces:
+                    text, start, end = cut[size]
+                    norm = np.maximum(mass[end] - mass[start], 1e-9)
                     place = row_of[term]
                     known = np.concatenate([[0], np.cumsum(inside[place])])
-                    # The cosine can't exceed the root of the items' words' part of the passage.
-                    at = np.flatnonzero(known[end] - known[start] >= COSINE**2 * norm)
+                    # The items' words in a passage bound both its cosine and its part of an item.
+                    at = np.flatnonzero(known[end] - known[start] >= np.minimum(COSINE**2 * norm, COSINE * norms.min()**2))
                     for some in np.array_split(at, len(at) // 1000 + 1):
-                        places = np.minimum(start[some][:, None] + np.arange(PASSAGE), max(len(term) - 1, 0))
+                        places = np.minimum(start[some][:, None] + np.arange(size), max(len(term) - 1, 0))
                         word = np.where(places < end[some][:, None], place[places], len(inside) - 1) if len(some) else places
-                        cosine = folded[word].sum(axis=1) @ latent / np.sqrt(norm[some])[:, None]
-                        i, j = np.nonzero(cosine >= COSINE)
+                        length = np.sqrt(norm[some])[:, None]
+                        shared = folded[word].sum(axis=1) @ latent
+                        less = np.minimum(length, norms)
+                        i, j = np.nonzero(shared >= COSINE * np.where(long, less * less / norms, less))
                         candidates += zip(
-                            cosine[i, j].tolist(), text[some[i]].tolist(), (group * RANK + j).tolist(), start[some[i]].tolist()
+                            (shared / length)[i, j].tolist(), text[some[i]].tolist(), numbers[j].tolist(),
+                            start[some[i]].tolist(), end[some[i]].tolist(),
                         )
                 settled = set()
-                for cosine, i, j, begin in sorted(candidates, reverse=True):
+                for cosine, i, j, begin, stop in sorted(candidates, reverse=True):
                     if (i, j) in settled:
                         continue
                     item = items[j]
-                    around = hashes[max(first[i], begin - len(item)):min(first[i + 1], begin + PASSAGE + len(item))]
+                    around = hashes[max(first[i], begin - len(item)):min(first[i + 1], stop + len(item))]
                     used = common_in_order(item, around.tolist())
                     if sum(used) >= COMMON * len(item) and sum(used[-ANSWER:]) >= ANSWER_COMMON * len(used[-ANSWER:]):
                         settled.add((i, j))
@@ -248,10 +262,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         counts, documents = document_counts(docs, terms)
         rarity = np.log((documents + 1) / (counts + 1)) + 0.01
         texts = rows["text"].tolist()
-        spaces = [
-            folded_items(docs.sparkSession, texts[i:i + RANK], hashed[i:i + RANK], terms, rarity)
-            for i in range(0, len(texts), RANK)
-        ]
+        short, spaces = np.array([len(item) <= SHORT for item in hashed], dtype=bool), []
+        for size, chosen in ((SHORT, np.flatnonzero(short)), (PASSAGE, np.flatnonzero(~short))):
+            for numbers in (chosen[i:i + RANK] for i in range(0, len(chosen), RANK)):
+                own = [texts[j] for j in numbers], [hashed[j] for j in numbers]
+                spaces.append((size, numbers, folded_items(docs.sparkSession, *own, terms, rarity)))
         model = {
             "terms": sc.broadcast(terms.hashes), "rarity": sc.broadcast(rarity), "spaces": sc.broadcast(spaces),
             "items": sc.broadcast((rows["item_id"].tolist(), [item.tolist() for item in hashed])),

@@ -193,6 +193,15 @@ def test_every_verbatim_item_of_a_large_benchmark_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == expected
 
 
+def test_long_and_short_benchmark_items_are_found_verbatim(spark):
+    items = [(i, prose(n)) for i, n in enumerate((400, 170, 36, 20, 8, 5))]
+    rows = [(i, f"{prose(203)} {text} {prose(150)}") for i, text in items] + [(i, prose(300)) for i in range(100, 130)]
+    leaks = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i, _ in items}
+
+
 def test_copies_of_a_text_train_a_language_once(spark, monkeypatch):
     monkeypatch.setattr(langid, "TEXTS_PER_LANGUAGE", 5)
     rows = [("a", word) for word in ("one", "two", "three", "four", "five", "six", "seven") for _ in range(10)]
