@@ -338,11 +338,12 @@ def write_pass(frame: DataFrame, root: str, settings: RunSettings, audit: AuditL
                start: dt.datetime, locales: list[str] | None = None) -> DataFrame:
     """Write one pass of all tenants into a folder per locale, log every folder, and read the rows back.
 
+    Without a list of locales, those with an earlier table of the date but no rows now get an empty one.
     The first folder that can't be written fails the pass, after all were tried and logged.
     """
     date_text = run_dates_of(settings)[1].isoformat()
     runs = None if locales is None else [(locale, date_text) for locale in locales]
-    written = write_run_folders(frame.withColumn("run_date", F.lit(date_text)), root, settings.environment, runs)
+    written = write_run_folders(frame.withColumn("run_date", F.lit(date_text)), root, settings.environment, runs, [date_text])
     leaves = {run: run_folder(root, run[0], settings.environment, run[1]) for run in written}
     errors = {run: rows for run, rows in written.items() if isinstance(rows, Exception)}
     audit.steps([AuditEvent(source_name, None, 0, "failed", start, _now(), str(err), 0, leaves[run])

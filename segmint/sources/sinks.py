@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +68,8 @@ def folder_locale() -> Column:
 
 def run_folder(root: str, locale: str, environment: str, date_text: str) -> str:
     """The run folder of a locale; its market is the upper-cased country part."""
-    _, _, country = locale.partition("_")
-    return membership_leaf(root, country.upper() or NO_LOCALE, locale, environment, date_text)
+    country = locale.split("_")[1:2]
+    return membership_leaf(root, "".join(country).upper() or NO_LOCALE, locale, environment, date_text)
 
 
 def write_membership(df: DataFrame, leaf: str) -> int:
@@ -81,31 +85,50 @@ def write_membership(df: DataFrame, leaf: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_run_folders(df: DataFrame, root: str, environment: str,
-                      runs: list[tuple[str, str]] | None = None) -> dict[tuple[str, str], int | Exception]:
+def earlier_runs(spark: SparkSession, root: str, environment: str, dates: list[str]) -> set[tuple[str, str]]:
+    """Runs ``(locale, date)`` that already have a table below ``root``."""
+    found = set()
+    for date in dates:
+        try:
+            files = spark.read.schema(MEMBERSHIP_SCHEMA).parquet(f"{root.rstrip('/')}/*/*/{environment}/{date}").inputFiles()
+        except AnalysisException:
+            continue  # no folder of that date
+        found |= {(unquote(file).split("/")[-4], date) for file in files}
+    return found
+
+
+def write_run_folders(df: DataFrame, root: str, environment: str, runs: list[tuple[str, str]] | None = None,
+                      dates: list[str] | None = None, finish: Callable[[DataFrame], DataFrame] | None = None,
+                      version: str = "") -> dict[tuple[str, str], int | Exception]:
     """Replace the folder ``root/MARKET/locale/environment/date`` of every run ``(locale, date)``.
 
-    ``df`` has the membership columns and ``run_date``.  It is evaluated once,
-    into a staged table with a folder per run.  Each run folder is then written
-    by itself, so a listed run without rows gets an empty table instead of
-    keeping an earlier one's, and a run that can't be written leaves the others
-    alone.  Without a list, the runs found in the rows are written.  Gives the
-    rows written, or the error, of every run.
+    ``df`` has a locale and ``run_date``.  It is evaluated once, into a staged
+    table with a folder per run; ``finish`` turns its rows into those to write,
+    so that wide results are staged in a short form.  Each run folder is then
+    written by itself, so a listed run without rows gets an empty table instead
+    of keeping an earlier one's, and a run that can't be written leaves the
+    others alone.  Without a list, the runs found in the rows are written, and
+    those that have an earlier table of the same ``dates``, by default the
+    dates found in the rows.  With a ``version``, rows go to a folder of that
+    name inside the run folder.  Gives the rows written, or the error, of every run.
     """
     spark = df.sparkSession
     staged = fresh_dir(spark, "memberships")
-    rows = df.select(*MEMBERSHIP_SCHEMA.names, folder_locale().alias("of"), F.col("run_date").cast("string").alias("on"))
+    rows = df.withColumns({"of": folder_locale(), "on": F.col("run_date").cast("string")}).drop("run_date")
     # Spark splits the large runs and joins the small ones, so few files are written.
     rows.hint("rebalance", F.col("of"), F.col("on")).write.partitionBy("of", "on").parquet(staged)
-    keys = [T.StructField("of", T.StringType()), T.StructField("on", T.StringType())]
-    rows = spark.read.schema(T.StructType([*MEMBERSHIP_SCHEMA, *keys])).parquet(staged)
+    rows = spark.read.schema(rows.schema).parquet(staged)
     if runs is None:
-        runs = [(r["of"], r["on"]) for r in rows.select("of", "on").distinct().collect()]
+        runs = {(r["of"], r["on"]) for r in rows.select("of", "on").distinct().collect()}
+        if not version:
+            runs |= earlier_runs(spark, root, environment, sorted({on for _, on in runs} if dates is None else dates))
+        runs = sorted(runs)
 
     def write(run: tuple[str, str]) -> int | Exception:
         one = rows.where((F.col("of") == run[0]) & (F.col("on") == run[1])).drop("of", "on")
+        leaf = run_folder(root, run[0], environment, run[1])
         try:
-            return write_membership(one, run_folder(root, run[0], environment, run[1]))
+            return write_membership(finish(one) if finish else one, f"{leaf}/{version}" if version else leaf)
         except Exception as err:
             return err
 
@@ -196,11 +219,26 @@ class AuditLog:
         self.jdbc_properties = jdbc_properties or {}
         self.events: list[AuditEvent] = []
 
+    def _recorded(self, target: str) -> DataFrame | None:
+        """The rows of a log, or nothing before its first row; a log that can't be reached fails when written."""
+        try:
+            if self.jdbc_url:
+                return self.spark.read.jdbc(self.jdbc_url, target, properties=dict(self.jdbc_properties))
+            return self.spark.read.schema(AUDIT_SCHEMA).parquet(target)
+        except Exception:
+            return None
+
     def _append(self, df: DataFrame, target: str) -> None:
+        """Add the rows that the log lacks, so an append can be repeated when its outcome is unknown."""
+        recorded = self._recorded(target)
+        if recorded is not None:
+            earlier = recorded.select(*[F.col(c).alias(f"old_{c}") for c in AUDIT_SCHEMA.names])
+            same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in AUDIT_SCHEMA.names]
+            df = df.join(earlier, reduce(lambda a, b: a & b, same), "left_anti")
         if self.jdbc_url:
             df.write.jdbc(self.jdbc_url, target, mode="append", properties=dict(self.jdbc_properties))
         else:
-            df.write.mode("append").parquet(target)
+            df.coalesce(1).write.mode("append").parquet(target)
 
     def step(self, event: AuditEvent) -> None:
         """Record a step in the detail log."""
