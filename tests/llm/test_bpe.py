@@ -43,6 +43,13 @@ def test_ids_places_and_round_trip(spark, definition, other):
             assert piece in text[start:end].encode() and end - start <= len(piece)
 
 
+def test_texts_are_split_alike_at_every_character(definition, other):
+    # All characters of the basic plane, 64 to a text.
+    characters = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a {c}b1{c}{c}  x" for c in characters[i:i + 64]) for i in range(0, len(characters), 64)]
+    assert bpe.ByteEncoder(definition).ids(texts) == other.encode_ordinary_batch(texts)
+
+
 def test_ids_cut_inside_a_character(spark, definition, other):
     ids = other.encode_ordinary("漢")
     assert len(ids) > 1
