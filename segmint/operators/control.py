@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.locale import market_of
@@ -73,6 +73,44 @@ def resolve_snapshots(etl_config: DataFrame, run_log: DataFrame, input_date: dt.
     )
 
 
+def loads_as_of(runs: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each run with the latest load that was ready when it began, and a later one that wasn't.
+
+    ``runs`` has ``log_id, job_id, run_start``, ``loads`` has ``job_id,
+    load_log_id, load_start, ready``.  Of several loads the one that started
+    last counts, ties to the greater id.  Loads become two events each, started
+    and ready, runs become one, and a running maximum over a job's events
+    answers every run without pairing it with loads.
+    """
+    load = F.struct("load_start", "load_log_id")
+    nothing = F.lit(None).cast("struct<load_start:timestamp_ntz,load_log_id:bigint>")
+    events = (
+        loads.select("job_id", F.inline(F.array(
+            F.struct(F.col("load_start").alias("at"), load.alias("started"), nothing.alias("usable")),
+            F.struct(F.col("ready").alias("at"), nothing.alias("started"), load.alias("usable")),
+        ))).withColumn("log_id", F.lit(None).cast("bigint"))
+        .unionByName(runs.where("job_id is not null").select(
+            "job_id", F.col("run_start").alias("at"), nothing.alias("started"), nothing.alias("usable"), "log_id"
+        ))
+    )
+    # Days are worked on by themselves, so a busy job spreads over tasks; each starts from the days before it.
+    events, kinds = events.withColumn("day", F.to_date("at")), ("started", "usable")
+    earlier = Window.partitionBy("job_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("job_id", "day").agg(*[F.max(c).alias(c) for c in kinds]).select(
+        "job_id", "day", *[F.max(c).over(earlier).alias(f"{c}_before") for c in kinds]
+    )
+    # A range frame takes in all events of the same instant, in whatever order they stand.
+    so_far = Window.partitionBy("job_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = events.withColumns({c: F.max(c).over(so_far) for c in kinds}).where("log_id is not null").join(
+        carried, ["job_id", "day"]
+    ).withColumns({c: F.greatest(c, f"{c}_before") for c in kinds})
+    late = F.when(F.col("started.load_log_id").eqNullSafe(F.col("usable.load_log_id")), None).otherwise(F.col("started.load_log_id"))
+    return runs.join(
+        found.select("log_id", "usable.load_log_id", "usable.load_start", late.alias("late_log_id")),
+        "log_id", "left",
+    )
+
+
 def run_history(run_log: DataFrame) -> DataFrame:
     """Per (SourceName, SourceID) as stored: runs, completions, failures and typical duration."""
     completed = F.col("IsComplete") == 1

@@ -1,4 +1,7 @@
-"""Nightly marketing runs that never finished: found in the run log and made up for from the kept snapshots."""
+"""Nightly marketing runs in the run log: which snapshot load they could read, and which never finished.
+
+Missing runs are made up for from the kept snapshots.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.functions.locale import normalized_locale
+from segmint.operators.control import completed_loads, latest_jobs, loads_as_of
 from segmint.operators.membership import opted_in
 from segmint.plans.history import ENVIRONMENT, NIGHTS, nightly_memberships
 from segmint.session import broadcast_if_small, fresh_dir
@@ -105,3 +109,46 @@ def missed_run_backfill(spark: SparkSession, folder: str) -> DataFrame:
     missed = missed_runs(src.read("process_config"), src.read("run_log"), history.select("snapshot_date"))
     folders = backfill(spark, history, read_rules(src), missed, fresh_dir(spark, "backfill"), new_audit_log(spark))
     return read_run_folders(spark, folders)
+
+
+def run_input_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """For every finished marketing run the snapshot load it could read, and a newer one that came too late."""
+    src = FolderSource(spark, folder)
+    log = src.read("run_log")
+    jobs = latest_jobs(src.read("etl_config")).select("locale", F.col("job_id").cast("int").alias("job_id"))
+    processes = src.read("process_config").select(F.col("id").alias("SourceID"), normalized_locale(F.col("Locale")).alias("locale"))
+    runs = (
+        log.where((F.col("SourceName") == MARKETING_SOURCE) & (F.col("IsComplete") == 1) & (F.col("Status") == FINISHED))
+        .join(processes, "SourceID", "left").join(jobs, "locale", "left")
+        .select(F.col("LogID").alias("log_id"), "locale", F.col("StartDate").alias("run_start"), "job_id")
+    )
+    loads = completed_loads(log).where("EndDate is not null").select(
+        F.col("SourceID").alias("job_id"), F.col("LogID").alias("load_log_id"), F.col("StartDate").alias("load_start"),
+        F.greatest("StartDate", "EndDate").alias("ready"),
+    )
+    return loads_as_of(runs, loads).select("log_id", "locale", "run_start", "job_id", "load_log_id", "load_start", "late_log_id")
+
+
+# The same answer by comparing every run with every load of its job.
+RUN_INPUT_LINEAGE_SQL = """
+WITH jobs AS (
+  SELECT lower(trim(Locale)) AS locale, ID AS job_id FROM etl_config
+  WHERE IsFinal = 1 AND Job_Name IS NOT NULL AND Job_Name <> ' '
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(Locale)) ORDER BY ScheduleTimes DESC NULLS LAST, ID DESC) = 1),
+runs AS (
+  SELECT r.LogID AS log_id, lower(trim(p.Locale)) AS locale, r.StartDate AS run_start
+  FROM run_log r LEFT JOIN process_config p ON p.id = r.SourceID
+  WHERE r.SourceName = 'audience_membership' AND r.IsComplete = 1 AND r.Status = 'membership written'),
+loads AS (
+  SELECT SourceID, LogID, StartDate, greatest(StartDate, EndDate) AS ready FROM run_log
+  WHERE SourceName = 'ETL' AND IsComplete = 1 AND EndDate IS NOT NULL),
+found AS (
+  SELECT runs.*, job_id,
+         max((StartDate, LogID)) FILTER (WHERE ready <= run_start) AS usable,
+         max((StartDate, LogID)) FILTER (WHERE StartDate <= run_start) AS started
+  FROM runs LEFT JOIN jobs USING (locale) LEFT JOIN loads ON SourceID = job_id AND StartDate <= run_start
+  GROUP BY ALL)
+SELECT log_id, locale, run_start, job_id, usable[2] AS load_log_id, usable[1] AS load_start,
+       CASE WHEN started[2] IS DISTINCT FROM usable[2] THEN started[2] END AS late_log_id
+FROM found
+"""

@@ -10,10 +10,11 @@ no output is counted in a second pass.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segmint.functions.locale import canonical_text, market_of_text, normalized_locale
 from segmint.operators.campaigns import due_campaigns, reached_for_date
@@ -22,6 +23,7 @@ from segmint.operators.membership import memberships, opted_in
 from segmint.operators.rules import classify_rules, compile_rules, usable_rules
 from segmint.plans.loyalty import loyalty_membership_frame
 from segmint.plans.marketing import marketing_membership_frame
+from segmint.plans.snapshots import SnapshotRun, log_snapshots, run_snapshots
 from segmint.session import fresh_dir
 from segmint.settings import (
     INDIA_ZONE,
@@ -49,7 +51,6 @@ from segmint.sources.tables import (
     LOYALTY_PROFILE_COLUMNS,
     PROFILE_COLUMNS,
     FolderSource,
-    check_profile_schema,
     load_catalog,
     read_loyalty_profiles,
     read_profiles,
@@ -400,12 +401,13 @@ def loyalty_membership_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: AuditLog) -> DataFrame:
-    """Every configured locale in one job: one pass over each snapshot for all tenants and locales.
+    """Every configured locale in one job, the marketing pass first and then the loyalty pass.
 
     Locales without a usable snapshot load or process id get a failure row and
-    are left out.  The others are evaluated together and written one by one,
-    each with its own audit row: a completion with its row count, or a failure
-    with the reason, which stops neither the other locales nor the other pass.
+    are left out.  The others are evaluated together, as far as their snapshots
+    agree, and written one by one, each with its own audit rows: what was read
+    and written, or the reason of a failure, which stops neither the other
+    locales nor the other pass.
     """
     input_date, output_date, launch_date = run_dates_of(settings)
     run_start = _now()
@@ -418,76 +420,49 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
     resolved = resolve_snapshots(source.read("etl_config"), source.read("run_log"), input_date)
     # One row per configured locale: bounded by the size of the process configuration.
     plan = config.join(resolved, "locale", "left").select("locale", "process_id", "path").collect()
-    ok, failed = [], []
-    for row in plan:
-        (ok if row.path is not None else failed).append(row)
+    ids = {row.locale: row.process_id for row in plan}
+    paths = {row.locale: settings.marketing_snapshot or snapshot_path(settings, row.path) for row in plan if row.path is not None}
     audit.steps([
-        AuditEvent(MARKETING_SOURCE, row.process_id, 0, "failed", run_start, _now(),
-                   f"no completed snapshot load for locale {row.locale}")
-        for row in failed
+        AuditEvent(MARKETING_SOURCE, ids[locale], 0, "failed", run_start, _now(),
+                   f"no completed snapshot load for locale {locale}")
+        for locale in ids if locale not in paths
     ])
-    snapshots = [settings.marketing_snapshot]
-    if not settings.marketing_snapshot:
-        snapshots, readable = [], []
-        for row in ok:
-            path = snapshot_path(settings, row.path)
-            try:
-                read_snapshot(spark, path, PROFILE_COLUMNS)
-            except Exception as err:
-                audit.step(AuditEvent(MARKETING_SOURCE, row.process_id, 0, "failed", run_start, _now(),
-                                      f"profile snapshot not read: {err}", 0, path))
-                continue
-            snapshots.append(path)
-            readable.append(row)
-        ok = readable
-    if not ok:
+    if not paths:
         return audit.frame()
-    ok_locales = [r.locale for r in ok]
-    ids = {r.locale: r.process_id for r in ok}
 
-    def in_scope(snapshot: DataFrame) -> DataFrame:
-        return snapshot.where(normalized_locale(F.col("locale")).isin(ok_locales))
-
-    def marketing_pass() -> DataFrame:
-        profiles = spark.read.parquet(*sorted(set(snapshots)))
-        check_profile_schema(profiles.schema)
-        rules = load_catalog(source, drop_id=False)["rules"]
-        if settings.quarantine_root:
-            classified = classify_rules(spark, rules, profiles.schema, **settings.rule_texts())
-            write_quarantine(classified, quarantine_leaf(settings, "all", date_text))
-        return marketing_membership_frame(spark, in_scope(profiles), rules, **settings.rule_texts())
+    try:
+        quarantine = settings.quarantine_root and quarantine_leaf(settings, "all", date_text)
+        results = run_snapshots(
+            spark, paths, T.StructType([T.StructField(c, t) for c, t in PROFILE_COLUMNS.items() if t]), read_rules(source),
+            settings.output_root, settings.environment, date_text, quarantine, **settings.rule_texts(),
+        )
+    except Exception as err:
+        # The pass failed as a whole; the other pass still runs.
+        results = {locale: SnapshotRun(error=err) for locale in paths}
+    log_snapshots(results, audit, run_start, settings.output_root, settings.environment, date_text, ids)
 
-    def loyalty_pass() -> DataFrame | None:
+    locales = [locale for locale, run in results.items() if not run.error]
+    root, status = settings.loyalty_output_root or settings.output_root, "loyalty segment mapping completed"
+    try:
         catalog = load_catalog(source, drop_id=False)
         if due_campaigns(catalog["campaigns"], launch_date, settings.program_type).isEmpty():
-            return None
-        loyalty = read_snapshot(spark, settings.loyalty_snapshot, LOYALTY_PROFILE_COLUMNS)
-        return loyalty_membership_frame(
-            spark, in_scope(loyalty), catalog, launch_date, settings.program_type, settings.published_statuses,
-            **settings.rule_texts(),
-        )
-
-    for source_name, build, root, status in (
-        (MARKETING_SOURCE, marketing_pass, settings.output_root, "segment mapping completed"),
-        (LOYALTY_SOURCE, loyalty_pass, settings.loyalty_output_root or settings.output_root,
-         "loyalty segment mapping completed"),
-    ):
-        try:
-            frame = build()
-            if frame is None:
-                status, written = "no loyalty campaign launches today", dict.fromkeys(ok_locales, 0)
-            else:
-                written = write_membership_by_locale(frame, root, settings.environment, date_text, ok_locales)
-        except Exception as err:
-            # The pass failed as a whole; the other pass still runs.
-            written = dict.fromkeys(ok_locales, err)
-        done, broken = [], []
-        for locale, rows in written.items():
-            leaf = membership_leaf(root, market_of_text(locale), locale, settings.environment, date_text)
-            if isinstance(rows, Exception):
-                broken.append(AuditEvent(source_name, ids[locale], 0, "failed", run_start, _now(), str(rows), 0, leaf))
-            else:
-                done.append(AuditEvent(source_name, ids[locale], 1, status, run_start, _now(), " ", rows, leaf))
-        audit.steps(broken)
-        audit.completions(done)
+            status, written = "no loyalty campaign launches today", dict.fromkeys(locales, 0)
+        else:
+            loyalty = read_snapshot(spark, settings.loyalty_snapshot, LOYALTY_PROFILE_COLUMNS)
+            frame = loyalty_membership_frame(
+                spark, loyalty.where(normalized_locale(F.col("locale")).isin(locales)), catalog, launch_date,
+                settings.program_type, settings.published_statuses, **settings.rule_texts(),
+            )
+            written = write_membership_by_locale(frame, root, settings.environment, date_text, locales)
+    except Exception as err:
+        written = dict.fromkeys(locales, err)
+    done, broken = [], []
+    for locale, rows in written.items():
+        leaf = run_folder(root, locale, settings.environment, date_text)
+        if isinstance(rows, Exception):
+            broken.append(AuditEvent(LOYALTY_SOURCE, ids[locale], 0, "failed", run_start, _now(), str(rows), 0, leaf))
+        else:
+            done.append(AuditEvent(LOYALTY_SOURCE, ids[locale], 1, status, run_start, _now(), " ", rows, leaf))
+    audit.steps(broken)
+    audit.completions(done)
     return audit.frame()

@@ -3,7 +3,7 @@
 import pytest
 from oracle import assert_same
 
-from segmint.plans import control, loyalty, profiles, steps
+from segmint.plans import backfill, control, loyalty, profiles, steps
 
 CASES = {
     "opt_in_rates": (profiles.opt_in_rates, profiles.OPT_IN_RATES_SQL),
@@ -30,6 +30,7 @@ CASES = {
     "latest_completed_run": (steps.latest_completed_run, steps.LATEST_COMPLETED_RUN_SQL),
     "distinct_segments": (steps.distinct_segments, loyalty.DISTINCT_SEGMENTS_SQL),
     "campaign_rules": (steps.campaign_rules, loyalty.CAMPAIGN_RULES_SQL),
+    "run_input_lineage": (backfill.run_input_lineage, backfill.RUN_INPUT_LINEAGE_SQL),
     "live_segments": (steps.live_segments, steps.LIVE_SEGMENTS_SQL),
 }
 
