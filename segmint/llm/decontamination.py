@@ -7,7 +7,8 @@ passages of the documents are folded into each and compared with its items by
 cosine.  Where one is longer than the other, what it has besides doesn't count:
 a verbatim item then always has a passage that lies inside it or holds at least
 half of its weight.  A candidate counts when the item's words also occur there in order (longest
-common subsequence), those of its answer, the item's end, included.
+common subsequence), those of its answer, the item's end, included.  Items of up
+to SHORT words must stand there word for word.
 """
 
 from __future__ import annotations
@@ -176,6 +177,12 @@ def common_in_order(item: list[int], text: list[int]) -> list[bool]:
     return used
 
 
+def holds(text: np.ndarray, item: list[int]) -> bool:
+    """Whether the words of ``item`` stand in ``text`` one after the other."""
+    windows = len(text) - len(item) + 1
+    return windows > 0 and bool(np.all([text[i:i + windows] == word for i, word in enumerate(item)], axis=0).any())
+
+
 def search_passages(model: dict):
     """``(id, text)`` to ``(doc_id, item_id, cosine, common)`` for the documents that hold an item."""
 
@@ -191,7 +198,9 @@ def search_passages(model: dict):
             row_of[used] = np.arange(len(used))
             inside = np.append(squares[used], 0.0)
             long = np.array([len(items[j]) > size for j in numbers])
-            spaces.append((size, numbers, row_of, inside, np.vstack([folded, np.zeros_like(folded[:1])]), latent, norms, long))
+            # What a word adds to a passage's product with each item in the latent space.
+            adds = np.vstack([folded @ latent, np.zeros((1, len(numbers)), dtype="float32")])
+            spaces.append((size, numbers, row_of, inside, adds, norms, long))
         for batch in batches:
             ids, found = batch.column("id"), []
             for row, data, offsets in pieces(lower(batch.column("text"))):
@@ -201,18 +210,24 @@ def search_passages(model: dict):
                 cut = {size: passages(first, size) for size in {s[0] for s in spaces}}
                 # Most promising passage first, so that most items are settled by one comparison.
                 candidates = []
-                for size, numbers, row_of, inside, folded, latent, norms, long in spaces:
+                for size, numbers, row_of, inside, adds, norms, long in spaces:
                     text, start, end = cut[size]
                     norm = np.maximum(mass[end] - mass[start], 1e-9)
                     place = row_of[term]
                     known = np.concatenate([[0], np.cumsum(inside[place])])
                     # The items' words in a passage bound both its cosine and its part of an item.
                     at = np.flatnonzero(known[end] - known[start] >= np.minimum(COSINE**2 * norm, COSINE * norms.min()**2))
-                    for some in np.array_split(at, len(at) // 1000 + 1):
-                        places = np.minimum(start[some][:, None] + np.arange(size), max(len(term) - 1, 0))
-                        word = np.where(places < end[some][:, None], place[places], len(inside) - 1) if len(some) else places
+                    # Only words with a part in the space count; a passage is a stretch of them.
+                    words_in = np.flatnonzero(place < len(inside) - 1)
+                    low, high = np.searchsorted(words_in, start[at]), np.searchsorted(words_in, end[at])
+                    for block in np.array_split(np.arange(len(at)), len(at) // 1000 + 1):
+                        if not len(block):
+                            continue
+                        some, begin = at[block], low[block[0]]
+                        rows = adds[np.append(place[words_in[begin:high[block].max()]], len(inside) - 1)]
+                        borders = np.column_stack([low[block], high[block]]).ravel() - begin
+                        shared = np.add.reduceat(rows, borders)[::2]
                         length = np.sqrt(norm[some])[:, None]
-                        shared = folded[word].sum(axis=1) @ latent
                         less = np.minimum(length, norms)
                         i, j = np.nonzero(shared >= COSINE * np.where(long, less * less / norms, less))
                         candidates += zip(
@@ -225,7 +240,14 @@ def search_passages(model: dict):
                         continue
                     item = items[j]
                     around = hashes[max(first[i], begin - len(item)):min(first[i + 1], stop + len(item))]
-                    used = common_in_order(item, around.tolist())
+                    # A few common words stand in order in many texts, so short items must be there word for word.
+                    if len(item) <= SHORT and not holds(around, item):
+                        continue
+                    near = around.tolist()
+                    # No more words can stand in order than stand there at all.
+                    if sum(map(set(near).__contains__, item)) < COMMON * len(item):
+                        continue
+                    used = common_in_order(item, near)
                     if sum(used) >= COMMON * len(item) and sum(used[-ANSWER:]) >= ANSWER_COMMON * len(used[-ANSWER:]):
                         settled.add((i, j))
                         found.append((ids[row + i].as_py(), item_ids[j], cosine, sum(used) / len(item)))

@@ -202,6 +202,14 @@ def test_long_and_short_benchmark_items_are_found_verbatim(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i, _ in items}
 
 
+def test_common_words_apart_are_no_leak(spark):
+    rows = [(1, f"the {prose(3)} of {prose(2)} and then to {prose(2)} a {prose(60)}"), (2, f"{prose(40)} the of and to a {prose(40)}")]
+    leaks = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, "The of and, to a?")], "item_id long, text string")
+    )
+    assert [r.doc_id for r in leaks.collect()] == [2]
+
+
 def test_copies_of_a_text_train_a_language_once(spark, monkeypatch):
     monkeypatch.setattr(langid, "TEXTS_PER_LANGUAGE", 5)
     rows = [("a", word) for word in ("one", "two", "three", "four", "five", "six", "seven") for _ in range(10)]
