@@ -117,7 +117,7 @@ class TokenScores(dict):
 
 def predict(text: str | None, languages: list[str], scores: TokenScores) -> tuple[str, float]:
     """Best language of a text and its probability; ``und`` without letters or without a trained language."""
-    if not text or not languages or not WORD.search(text):
+    if not text or not languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     if len(scores) > REMEMBERED:
         scores.clear()

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,6 +218,20 @@ def test_copies_of_a_text_train_a_language_once(spark, monkeypatch):
     assert sum(entry.startswith("0") for entry in model["rows"]) == 5
 
 
+def test_numbers_have_no_language():
+    model = {"rows": {}, "logs": np.zeros((0, 2), dtype="float32")}
+    scores = langid.TokenScores(model)
+    assert [langid.predict(t, ["de", "fr"], scores)[0] for t in ("½ ²", "12 !", "", None)] == ["und"] * 4
+    assert langid.predict("½ a", ["de", "fr"], scores)[0] == "de"
+
+
+def test_a_million_digits_hold_no_address():
+    plain = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for text in ("1.2.3.4.5.6.7.8", "12.3.4 5.6.7.8.9", "9" * 50 + ".1.2.3", "1..2.3.4.5"):
+        assert [m.span() for m in pii.IP.finditer(text)] == [m.span() for m in plain.finditer(text)]
+    assert pii.spans_of("7" * 1_000_000) == []
+
+
 def test_languages_of_unseen_texts(spark, small):
     rows = langid.predicted_languages(spark, small).join(
         spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang"), "doc_id"
