@@ -50,7 +50,7 @@ def signed(values: np.ndarray) -> pa.Array:
 
 
 def mark_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``(id, version, text)`` to ``(id, version, mark)``, one row per stretch of windows with one mark."""
+    """``(id, text)`` to ``(id, mark)``, every mark of a text once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,10 +59,10 @@ def mark_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 _, text, marks, _ = windows(values, first, GRAM[unit])
                 new = np.ones(len(marks), dtype=bool)
                 new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])
-                at = pa.array(row + text[new])
+                text, marks = text[new], marks[new]
+                once = np.sort(np.unique(marks ^ mix(text.astype(np.uint64)), return_index=True)[1])
                 yield pa.record_batch(
-                    [batch.column("id").take(at), batch.column("version").take(at), signed(marks[new])],
-                    ["id", "version", "mark"],
+                    [batch.column("id").take(pa.array(row + text[once])), signed(marks[once])], ["id", "mark"]
                 )
 
     return run
@@ -175,42 +175,45 @@ def remove_repeats(docs: DataFrame, unit: str) -> DataFrame:
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text", F.length("text")).alias("version"))
     text_of = ["id", "version"]
     # Whole copies need no windows: all but the first lose everything that a window covers.
-    firsts = rows.groupBy("version").agg(F.min("id").alias("first"))
-    copies = staged(rows.select(*text_of).join(firsts, "version").where("id > first").select(*text_of).distinct(), "copies")
-
-    marks = rows.mapInArrow(mark_rows(unit), "id long, version long, mark long")
-    shared = staged(
-        marks.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("mark"),
-        "marks",
+    versions = rows.select(*text_of, F.crc32(F.col("text").cast("binary")).alias("check"))
+    firsts = versions.groupBy("version", "check").agg(F.min("id").alias("first"))
+    copies = staged(
+        versions.join(firsts, ["version", "check"]).where("id > first").select(*text_of).distinct(), "copies"
     )
+    different = rows.where("id is not null").join(if_small(copies), text_of, "left_anti")
 
     def texts_with(listed: DataFrame, name: str) -> DataFrame:
-        """The texts that ``(id, version, mark)`` rows name, each with its marks."""
-        per_text = staged(listed.groupBy(*text_of).agg(F.collect_set("mark").alias("marks")), name)
+        """The different texts of the ids in ``(id, mark)`` rows, each with its marks."""
+        per_id = staged(listed.groupBy("id").agg(F.collect_set("mark").alias("marks")), name)
         return (
-            rows.join(if_small(per_text.select(*text_of)), text_of, "left_semi").join(per_text, text_of)
+            different.join(if_small(per_id.select("id")), "id", "left_semi").join(per_id, "id")
             .select(*text_of, "text", "marks")
         )
 
+    marks = different.select("id", "text").mapInArrow(mark_rows(unit), "id long, mark long")
+    shared = staged(marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "marks")
     found = staged(
-        texts_with(marks.join(shared, "mark").join(copies, text_of, "left_anti"), "marks-of-texts")
+        texts_with(marks.join(shared, "mark"), "marks-of-texts")
         .mapInArrow(stretch_rows(unit), "id long, version long, mark long, stretch long, start int, n int"),
         "stretches",
     )
-    lows = found.groupBy("mark", "stretch").agg(F.min("id").alias("low"))
+    lows = staged(found.groupBy("mark", "stretch").agg(F.min("id").alias("low")), "first-holders")
+    whole = staged(
+        found.join(lows, ["mark", "stretch"]).where("id > low").select(*text_of, "start", "n"), "repeated-stretches"
+    )
     several = lows.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
-    placed = found.join(lows, ["mark", "stretch"])
-    whole = placed.where("id > low").select(*text_of, "start", "n")
     # The first holders of all stretches are the first holders of all windows.
     single = staged(
-        texts_with(placed.where("id = low").join(several, "mark"), "marks-of-first-holders")
+        texts_with(lows.join(several, "mark").select(F.col("low").alias("id"), "mark"), "marks-of-first-holders")
         .mapInArrow(window_rows(unit), "id long, version long, mark long, hash long, start int"),
         "windows",
     )
-    earliest = single.groupBy("mark", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    parts = single.join(earliest.drop("high"), ["mark", "hash"]).where("id > low").select(
-        *text_of, "start", F.lit(1).alias("n")
+    earliest = staged(
+        single.groupBy("mark", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        .where("low < high").drop("high"),
+        "shared-windows",
     )
+    parts = single.join(earliest, ["mark", "hash"]).where("id > low").select(*text_of, "start", F.lit(1).alias("n"))
     repeats = "array<struct<start:int,n:int>>"
     later = staged(
         whole.unionByName(parts).groupBy(*text_of)
