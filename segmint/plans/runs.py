@@ -224,7 +224,7 @@ def run_locale(spark: SparkSession, source, settings: RunSettings, audit: AuditL
 
     step_start = _now()
     try:
-        catalog = load_catalog(source, drop_id=False)
+        catalog = load_catalog(source, drop_id=False, names=settings.catalog_names())
         classified = classify_rules(spark, catalog["rules"], profiles.schema, **settings.rule_texts())
         if settings.quarantine_root:
             write_quarantine(classified, quarantine_leaf(settings, settings.locale, date_text))
@@ -433,8 +433,8 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
     try:
         quarantine = settings.quarantine_root and quarantine_leaf(settings, "all", date_text)
         results = run_snapshots(
-            spark, paths, T.StructType([T.StructField(c, t) for c, t in PROFILE_COLUMNS.items() if t]), read_rules(source),
-            settings.output_root, settings.environment, date_text, quarantine, **settings.rule_texts(),
+            spark, paths, T.StructType([T.StructField(c, t) for c, t in PROFILE_COLUMNS.items() if t]),
+            read_rules(source, settings.catalog_names()["rules"]), settings.output_root, settings.environment, date_text, quarantine, **settings.rule_texts(),
         )
     except Exception as err:
         # The pass failed as a whole; the other pass still runs.
@@ -444,7 +444,7 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
     locales = [locale for locale, run in results.items() if not run.error]
     root, status = settings.loyalty_output_root or settings.output_root, "loyalty segment mapping completed"
     try:
-        catalog = load_catalog(source, drop_id=False)
+        catalog = load_catalog(source, drop_id=False, names=settings.catalog_names())
         if due_campaigns(catalog["campaigns"], launch_date, settings.program_type).isEmpty():
             status, written = "no loyalty campaign launches today", dict.fromkeys(locales, 0)
         else:

@@ -31,7 +31,8 @@ INDIA_ZONE = "Asia/Kolkata"
 # Pacific hour after which the campaign launch date is taken from India time.
 LAUNCH_CUTOFF_HOUR = 20
 
-# The catalog tables of one environment, by role.
+# The catalog tables by role.  A name may hold ``{environment}``, for catalogs
+# that keep each environment in tables or databases of its own.
 CATALOG_TABLES: dict[str, str] = {
     "rules": "segment_definitions",
     "campaigns": "campaign_definitions",
@@ -49,7 +50,9 @@ class RunSettings:
     found among opted-in rows and fails if there are zero or several.
     ``run_instant`` is a UTC instant from which the output date (India) and the
     launch date (Pacific with an evening cut-over) are derived, unless
-    ``output_date`` or ``launch_date`` are given explicitly.
+    ``output_date`` or ``launch_date`` are given explicitly.  ``environment``
+    is part of every output path, and picks the catalog where the names in
+    ``catalog_tables`` hold ``{environment}``.
     """
 
     locale: str = "en_us"
@@ -71,11 +74,16 @@ class RunSettings:
     published_statuses: tuple[str, ...] = PUBLISHED_STATUSES
     blocked_terms: tuple[str, ...] = BLOCKED_TERMS
     aliases: tuple[tuple[str, str], ...] = field(default=RULE_ALIASES)
+    catalog_tables: dict[str, str] = field(default_factory=lambda: dict(CATALOG_TABLES))
 
     def rule_texts(self) -> dict[str, tuple]:
         """How rule texts are read, as options of rule classification."""
         return {"blocked_terms": self.blocked_terms, "aliases": self.aliases}
 
+    def catalog_names(self) -> dict[str, str]:
+        """The catalog tables of this run's environment, by role."""
+        return {role: name.format(environment=self.environment) for role, name in self.catalog_tables.items()}
+
     def instant(self) -> dt.datetime:
         if self.run_instant is not None:
             return self.run_instant.astimezone(dt.timezone.utc)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,15 +31,41 @@ class JdbcSource:
 
     ``prefix`` is put in front of every table name (for example a schema such
     as ``dbo.``); ``properties`` carries user, password and driver.
+
+    A table is read by one task unless ``keys`` names a number, date or
+    timestamp column of it.  Then tasks read ranges of that column side by
+    side, one for about every ``rows_per_task`` rows and at most ``max_tasks``,
+    which bounds the connections to the database.  Rows without a key belong
+    to the first range.  An indexed column with evenly spread values serves
+    best.  ``quote`` is what the database puts around column names.
     """
 
     spark: SparkSession
     url: str
     prefix: str = ""
     properties: dict[str, str] = field(default_factory=dict)
+    keys: dict[str, str] = field(default_factory=dict)
+    rows_per_task: int = 500_000
+    max_tasks: int = 64
+    quote: str = '"'
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, f"{self.prefix}{name}", properties=dict(self.properties))
+        table = f"{self.prefix}{name}"
+        reader = self.spark.read.format("jdbc").options(**self.properties).option("url", self.url)
+        return reader.options(**self.ranges(table, self.keys.get(name))).option("dbtable", table).load()
+
+    def ranges(self, table: str, key: str | None) -> dict[str, str]:
+        """Reader options that split a table by its key; none for a table that one task can read."""
+        if key is None:
+            return {}
+        column = f"{self.quote}{key}{self.quote}"
+        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS n FROM {table}) bounds"
+        low, high, rows = self.spark.read.jdbc(self.url, bounds, properties=dict(self.properties)).first()
+        tasks = min(self.max_tasks, -(-int(rows) // self.rows_per_task))
+        if tasks < 2 or low == high:
+            return {}
+        low, high = (str(int(bound) if isinstance(bound, Number) else bound) for bound in (low, high))
+        return {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": str(tasks)}
 
 
 def load_catalog(source, drop_id: bool = True, names: dict[str, str] | None = None) -> dict[str, DataFrame]:

@@ -49,3 +49,33 @@ def test_audit_rows_append_over_jdbc(spark):
     assert len(detail) == 2 and len(runs) == 1
     assert runs[0].RowCounts == 42
     assert runs[0].StartDate == dt.datetime(2024, 1, 15, 10, 0)
+
+
+def test_tasks_read_a_table_by_ranges_of_its_key(spark):
+    url = derby_url()
+    rows = [(None if i % 7 == 0 else i * i - 500, i) for i in range(300)]
+    spark.createDataFrame(rows, "id int, n int").coalesce(1).write.jdbc(url, "run_log", properties=DRIVER)
+    source = JdbcSource(spark, url, properties=DRIVER, keys={"run_log": "id"}, rows_per_task=50)
+    log = source.read("run_log")
+    assert log.rdd.getNumPartitions() == 6
+    assert sorted(r.n for r in log.collect()) == list(range(300))
+    assert log.where("id is null").count() == 43
+    assert JdbcSource(spark, url, properties=DRIVER).read("run_log").rdd.getNumPartitions() == 1
+
+
+def test_ranges_need_keys_that_differ(spark):
+    url = derby_url()
+    for name, key in (("empty", None), ("keyless", None), ("same", 4)):
+        rows = [(key, i) for i in range(0 if name == "empty" else 20)]
+        spark.createDataFrame(rows, "id int, n int").coalesce(1).write.jdbc(url, name, properties=DRIVER)
+    source = JdbcSource(spark, url, properties=DRIVER, keys=dict.fromkeys(("empty", "keyless", "same"), "id"), rows_per_task=5)
+    assert [source.read(name).count() for name in ("empty", "keyless", "same")] == [0, 20, 20]
+
+
+def test_dates_split_a_table(spark):
+    url = derby_url()
+    days = spark.range(100).selectExpr("date_add(date'2024-01-01', cast(id as int)) as day")
+    days.coalesce(1).write.jdbc(url, "days", properties=DRIVER)
+    read = JdbcSource(spark, url, properties=DRIVER, keys={"days": "day"}, rows_per_task=30).read("days")
+    assert read.rdd.getNumPartitions() == 4
+    assert read.distinct().count() == read.count() == 100

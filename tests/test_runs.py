@@ -187,3 +187,19 @@ def test_quarantine_of_a_run_is_replaced(spark, scratch):
         run_locale(spark, FolderSource(spark, folder), settings, audit)
         found.append(spark.read.parquet(os.path.join(scratch, "quarantine/en_us/prod/2024-01-15")).count())
     assert found[0] == found[1] > 0
+
+
+def test_the_environment_picks_the_catalog(spark, scratch):
+    folder = golden_folder(spark, scratch)
+    source = FolderSource(spark, folder)
+    names = {role: f"{name}_{{environment}}" for role, name in RunSettings().catalog_tables.items()}
+    for name in RunSettings().catalog_tables.values():
+        table = source.read(name)
+        table.write.parquet(source.path(f"{name}_prod"))
+        (table.limit(0) if name == "segment_definitions" else table).write.parquet(source.path(f"{name}_test"))
+    rows = {}
+    for environment in ("prod", "test"):
+        settings = settings_for(spark, folder, scratch, environment=environment, catalog_tables=names)
+        audit = AuditLog(spark, os.path.join(scratch, environment, "detail"), os.path.join(scratch, environment, "runs"))
+        rows[environment] = run_locale(spark, source, settings, audit).marketing_rows
+    assert rows == {"prod": len(golden.EXPECTED_MARKETING), "test": 0}
