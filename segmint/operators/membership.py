@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.functions.locale import normalized_locale
 from segmint.functions.segment_strings import encode_set
 from segmint.operators.rules import CompiledRule, matched_values
-from segmint.session import rule_semantics
+from segmint.session import broadcast_if_small, rule_semantics
 
 SEGMENT_IDS = "segment_ids"
 
@@ -93,6 +95,37 @@ def recipient_sets(membership_rows: DataFrame) -> DataFrame:
     )
 
 
+def recipient_sets_of_rows(spark: SparkSession, profiles: DataFrame, rules: list[CompiledRule]) -> DataFrame:
+    """The sets of :func:`recipient_sets`, straight from profile rows and without a row per membership.
+
+    Each segment has its own bit among those of its tenant.  The matches of a
+    profile row fill a few whole numbers (64 segments each), which are combined
+    per recipient before and after the shuffle and turned back into ids at the
+    end.  A recipient with many rows, even a third of all, is one row per task.
+    """
+    segments: dict[tuple[int, int], list[int]] = {}
+    for tenant, value in sorted({((r.tpid, r.eapid), int(r.value)) for r in rules}):
+        segments.setdefault(tenant, []).append(value)
+    bit = {(tenant, value): i for tenant, values in segments.items() for i, value in enumerate(values)}
+    numbered = [replace(r, value=bit[(r.tpid, r.eapid), int(r.value)]) for r in rules]
+    words = [f"word_{k}" for k in range(-(-max(map(len, segments.values()), default=1) // 64))]
+
+    keys = ["tpid", "eapid", "email_address"]
+    rows = with_segment_ids(spark, profiles.where(F.col("email_address").isNotNull()), numbered, "bits").select(*keys, "bits")
+    filled = rows.select(*keys, *[
+        F.expr(f"aggregate(bits, 0L, (word, b) -> word | if(b div 64 = {k}, shiftleft(1L, b % 64), 0L))").alias(word)
+        for k, word in enumerate(words)
+    ])
+    combined = filled.groupBy(*keys).agg(*[F.bit_or(word).alias(word) for word in words])
+    known = spark.createDataFrame([(*tenant, values) for tenant, values in segments.items()],
+                                  "tpid int, eapid int, known array<int>")
+    ids = F.expr(f"filter(known, (id, i) -> getbit(array({', '.join(words)})[i div 64], i % 64) = 1)")
+    return (
+        combined.where(" or ".join(f"{word} <> 0" for word in words)).join(broadcast_if_small(known), ["tpid", "eapid"])
+        .select("tpid", "eapid", F.col("email_address").cast("string").alias("email_address"), ids.alias("ids"))
+    )
+
+
 def merge_sets(left: DataFrame, right: DataFrame, keys: list[str],
                left_ids: str = "ids", right_ids: str = "ids") -> DataFrame:
     """Keep every left key and union its set with the right side's (a missing right set adds nothing)."""

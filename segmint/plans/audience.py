@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmint.operators.membership import SEGMENT_IDS, opted_in, recipient_sets, with_segment_ids
+from segmint.operators.membership import SEGMENT_IDS, opted_in, with_segment_ids
 from segmint.operators.overlap import connected_components, segment_overlap_frame
 from segmint.operators.sketches import distinct_estimate, jaccard_estimates, quantiles, row_hash
-from segmint.plans.marketing import typed_memberships, marketing_membership, marketing_sets, rule_row_rules
+from segmint.plans.marketing import (
+    marketing_membership, marketing_recipient_sets, marketing_sets, rule_row_rules, typed_memberships,
+)
 from segmint.session import broadcast_if_small, fresh_dir, materialize, work_dir
 from segmint.sources.tables import FolderSource, read_profiles, read_rules
 
@@ -39,14 +41,14 @@ def _member_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a tenant's segments that share a recipient: shared, sizes and Jaccard."""
-    return segment_overlap_frame(recipient_sets(_member_pairs(spark, folder)))
+    return segment_overlap_frame(marketing_recipient_sets(spark, folder))
 
 
 def segment_similarity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of segments whose audiences have Jaccard >= 0.8, per tenant."""
     work_dir(spark)
     # Recipient sets feed both the nodes and the edges; write them once.
-    sets = recipient_sets(_member_pairs(spark, folder)).checkpoint()
+    sets = marketing_recipient_sets(spark, folder).checkpoint()
     nodes = sets.select("tpid", "eapid", F.explode("ids").alias("node")).distinct()
     edges = (
         segment_overlap_frame(sets)

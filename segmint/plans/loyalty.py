@@ -28,14 +28,14 @@ from segmint.operators.membership import (
     explode_memberships,
     membership_projection,
     merge_sets,
-    recipient_sets,
+    recipient_sets_of_rows,
     with_segment_ids,
 )
 from segmint.operators.rules import CompiledRule, classify_rules, compile_rules, rule_tenants, usable_rules
-from segmint.plans.marketing import marketing_membership_frame
+from segmint.plans.marketing import marketing_recipient_sets
 from segmint.session import broadcast_if_small
 from segmint.settings import LOYALTY_PROGRAM, PUBLISHED_STATUSES
-from segmint.sources.tables import FolderSource, load_catalog, read_loyalty_profiles, read_profiles, read_rules
+from segmint.sources.tables import FolderSource, load_catalog, read_loyalty_profiles
 
 DEFAULT_LAUNCH = dt.date(2024, 1, 15)
 
@@ -280,11 +280,11 @@ def loyalty_statement_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_segment_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Each marketing recipient's segment set united with their 2024-01-15 loyalty set."""
-    src = FolderSource(spark, folder)
-    marketing = marketing_membership_frame(spark, read_profiles(src), read_rules(src))
-    loyalty = loyalty_membership_for(spark, folder, DEFAULT_LAUNCH)
+    catalog, members = catalog_with_ids(spark, folder), read_loyalty_profiles(FolderSource(spark, folder))
+    rules = loyalty_rules(spark, members.schema, catalog, DEFAULT_LAUNCH)
+    loyalty = recipient_sets_of_rows(spark, _rule_tenant_rows(members, rules), rules)
     keys = ["tpid", "eapid", "email_address"]
-    merged = merge_sets(recipient_sets(marketing), recipient_sets(loyalty), keys)
+    merged = merge_sets(marketing_recipient_sets(spark, folder), loyalty, keys)
     return merged.select(
         *keys,
         encode_set(F.col("ids")).alias("marketing_ids"),

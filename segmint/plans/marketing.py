@@ -15,6 +15,7 @@ from segmint.operators.membership import (
     membership_projection,
     memberships,
     opted_in,
+    recipient_sets_of_rows,
     with_segment_ids,
 )
 from segmint.operators.rules import CompiledRule, classify_rules, compile_rules, rule_tenants, usable_rules
@@ -66,6 +67,14 @@ def marketing_sets(spark: SparkSession, folder: str) -> DataFrame:
     return with_segment_ids(spark, opted_in(profiles), rules)
 
 
+def marketing_recipient_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant and address, the ids of all segments that any of its opted-in rows falls into."""
+    src = FolderSource(spark, folder)
+    profiles = read_profiles(src)
+    rules = marketing_rules(spark, profiles, read_rules(src))
+    return recipient_sets_of_rows(spark, _restrict_to_rule_tenants(opted_in(profiles), rules), rules)
+
+
 def recipient_segment_sets(spark: SparkSession, folder: str) -> DataFrame:
     """One row per opted-in profile row with its full, possibly empty, segment set."""
     sets = marketing_sets(spark, folder)

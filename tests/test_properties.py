@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 import golden
 from segmint.functions.segment_strings import clean_tokens, dedupe_tokens
-from segmint.operators.membership import merge_sets, recipient_sets
+from segmint.operators.membership import merge_sets, opted_in, recipient_sets, recipient_sets_of_rows
+from segmint.operators.rules import CompiledRule
 from segmint.plans.marketing import marketing_membership_frame
 
 tokens = st.lists(st.one_of(st.integers(0, 300).map(str), st.just("")), max_size=12)
@@ -71,6 +72,35 @@ def test_halves_merged_equal_whole(spark):
     assert merged == {(r.email_address, tuple(r.ids)) for r in whole.collect()}
 
 
+def test_sets_from_bits_equal_sets_from_memberships(spark, small, odd):
+    from segmint.plans.marketing import marketing_rules
+    from segmint.sources.tables import FolderSource
+
+    for folder in (small, odd):
+        src = FolderSource(spark, folder)
+        profiles, rules = src.read("profiles"), src.read("segment_definitions")
+        want = recipient_sets(marketing_membership_frame(spark, profiles, rules))
+        got = recipient_sets_of_rows(spark, opted_in(profiles), marketing_rules(spark, profiles, rules))
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert as_counter(got.withColumn("ids", F.concat_ws("#", "ids"))) == as_counter(
+            want.withColumn("ids", F.concat_ws("#", "ids"))
+        )
+
+
+def test_more_segments_than_one_number_holds(spark):
+    rules = [CompiledRule(1, 0, 1000 + 3 * i, f"n % 150 = {i}") for i in range(150)] + [CompiledRule(2, 0, 7, "n > 0")]
+    rows = spark.range(600).selectExpr(
+        "cast(if(id < 450, 1, 2) as int) as tpid", "0 as eapid", "cast(id as int) as n",
+        "if(id = 5, null, concat('a', id % 2)) as email_address",
+    )
+    want = {(1, "a0"): [], (1, "a1"): [], (2, "a0"): [7], (2, "a1"): [7]}
+    for i in range(150):
+        want[1, f"a{i % 2}"].append(1000 + 3 * i)
+    got = {(r.tpid, r.email_address): r.ids for r in recipient_sets_of_rows(spark, rows, rules).collect()}
+    assert got == want
+    assert recipient_sets_of_rows(spark, rows, []).count() == 0
+
+
 def test_rule_semantics_restore_the_session_after_errors(spark):
     import pytest
 
