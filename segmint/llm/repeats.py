@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm.tables import if_small, staged
+from segmint.llm.tables import Steps, if_small, staged
 from segmint.llm.tokens import Hashes, mix, pieces, sliding_min, words
 
 WINDOW = 50
@@ -107,15 +107,18 @@ def stretch_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def window_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``(id, version, text, marks)`` to ``(id, version, mark, hash, start)``, one row per window."""
+    """``(id, version, text, marks)`` to ``(id, version, mark, hash, start)``, one row per window.
+
+    These are the most rows of all, so of the mark only 32 bits go along; with the hash they tell windows apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, start, marks, hashes, *_ in marked_windows(batch, unit):
                 at = pa.array(row)
                 yield pa.record_batch(
-                    [batch.column("id").take(at), batch.column("version").take(at), signed(marks), signed(hashes),
-                     pa.array(start)],
+                    [batch.column("id").take(at), batch.column("version").take(at),
+                     pa.array(marks.astype(np.uint32).view(np.int32)), signed(hashes), pa.array(start)],
                     ["id", "version", "mark", "hash", "start"],
                 )
 
@@ -172,54 +175,63 @@ def remove_repeats(docs: DataFrame, unit: str) -> DataFrame:
     an id is never earlier than another, and keeps its text; rows with equal
     ids are one document.  Other columns are not read.
     """
-    rows = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text", F.length("text")).alias("version"))
+    digest = F.xxhash64("text", F.length("text"))
+    # The version tells apart texts with one id only, so 32 bits will do.
+    rows = docs.select(F.col("doc_id").alias("id"), "text", F.shiftright(digest, 32).cast("int").alias("version"))
     text_of = ["id", "version"]
     # Whole copies need no windows: all but the first lose everything that a window covers.
-    versions = rows.select(*text_of, F.crc32(F.col("text").cast("binary")).alias("check"))
-    firsts = versions.groupBy("version", "check").agg(F.min("id").alias("first"))
+    versions = rows.select(*text_of, digest.alias("digest"), F.crc32(F.col("text").cast("binary")).alias("check"))
+    firsts = versions.groupBy("digest", "check").agg(F.min("id").alias("first"))
     copies = staged(
-        versions.join(firsts, ["version", "check"]).where("id > first").select(*text_of).distinct(), "copies"
+        versions.join(firsts, ["digest", "check"]).where("id > first").select(*text_of).distinct(), "copies"
     )
     different = rows.where("id is not null").join(if_small(copies), text_of, "left_anti")
 
-    def texts_with(listed: DataFrame, name: str) -> DataFrame:
+    steps = Steps(docs.sparkSession)
+
+    def texts_with(listed: DataFrame, name: str, last_use_of: tuple[str, ...]) -> DataFrame:
         """The different texts of the ids in ``(id, mark)`` rows, each with its marks."""
-        per_id = staged(listed.groupBy("id").agg(F.collect_set("mark").alias("marks")), name)
+        per_id = steps.keep(listed.groupBy("id").agg(F.collect_set("mark").alias("marks")), name, last_use_of)
         return (
             different.join(if_small(per_id.select("id")), "id", "left_semi").join(per_id, "id")
             .select(*text_of, "text", "marks")
         )
 
+    # Each of the joins below has one side with unique keys; hashing that one saves sorting the many rows of the other.
     marks = different.select("id", "text").mapInArrow(mark_rows(unit), "id long, mark long")
-    shared = staged(marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "marks")
-    found = staged(
-        texts_with(marks.join(shared, "mark"), "marks-of-texts")
-        .mapInArrow(stretch_rows(unit), "id long, version long, mark long, stretch long, start int, n int"),
-        "stretches",
+    shared = steps.keep(marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "marks")
+    found = steps.keep(
+        texts_with(marks.join(shared.hint("shuffle_hash"), "mark"), "marks-of-texts", ("marks",))
+        .mapInArrow(stretch_rows(unit), "id long, version int, mark long, stretch long, start int, n int"),
+        "stretches", ("marks-of-texts",),
     )
-    lows = staged(found.groupBy("mark", "stretch").agg(F.min("id").alias("low")), "first-holders")
-    whole = staged(
-        found.join(lows, ["mark", "stretch"]).where("id > low").select(*text_of, "start", "n"), "repeated-stretches"
+    lows = steps.keep(found.groupBy("mark", "stretch").agg(F.min("id").alias("low")), "first-holders")
+    whole = steps.keep(
+        found.join(lows.hint("shuffle_hash"), ["mark", "stretch"]).where("id > low").select(*text_of, "start", "n"), "repeated-stretches",
+        ("stretches",),
     )
     several = lows.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
     # The first holders of all stretches are the first holders of all windows.
-    single = staged(
-        texts_with(lows.join(several, "mark").select(F.col("low").alias("id"), "mark"), "marks-of-first-holders")
-        .mapInArrow(window_rows(unit), "id long, version long, mark long, hash long, start int"),
-        "windows",
+    single = steps.keep(
+        texts_with(lows.join(several, "mark").select(F.col("low").alias("id"), "mark"), "marks-of-first-holders", ("first-holders",))
+        .mapInArrow(window_rows(unit), "id long, version int, mark int, hash long, start int"),
+        "windows", ("marks-of-first-holders",),
     )
-    earliest = staged(
+    earliest = steps.keep(
         single.groupBy("mark", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high"))
         .where("low < high").drop("high"),
         "shared-windows",
     )
-    parts = single.join(earliest, ["mark", "hash"]).where("id > low").select(*text_of, "start", F.lit(1).alias("n"))
+    parts = steps.keep(
+        single.join(earliest.hint("shuffle_hash"), ["mark", "hash"]).where("id > low").select(*text_of, "start", F.lit(1).alias("n")),
+        "repeated-windows", ("windows", "shared-windows"),
+    )
     repeats = "array<struct<start:int,n:int>>"
-    later = staged(
+    later = steps.keep(
         whole.unionByName(parts).groupBy(*text_of)
         .agg(F.collect_list(F.struct("start", "n")).cast(repeats).alias("repeats"), F.lit(False).alias("copy"))
         .unionByName(copies.select(*text_of, F.lit(None).cast(repeats).alias("repeats"), F.lit(True).alias("copy"))),
-        "repeats",
+        "repeats", ("repeated-stretches", "repeated-windows"),
     )
     changed = if_small(later.select(*text_of))
     untouched = rows.join(changed, text_of, "left_anti").select(

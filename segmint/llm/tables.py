@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.session import fresh_dir
@@ -11,18 +11,35 @@ from segmint.session import fresh_dir
 BROADCAST_IDS = 2_000_000
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write an intermediate table to the shared folder and go on from there.
 
     The shuffle files behind it are of no more use.  Spark drops them once the
     JVM has collected their handles, so that is asked for here.
     """
-    path = fresh_dir(df.sparkSession, name)
+    path = folder or fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.parquet(path)
 
 
+class Steps:
+    """Intermediate tables of one job, each kept only until the last step that reads it has ended."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, name: str, last_use_of: tuple[str, ...] = ()) -> DataFrame:
+        """Write a table as :func:`staged` does, then remove the tables that were needed for it last."""
+        folder = self.folders[name] = fresh_dir(self.spark, name)
+        table = staged(df, name, folder)
+        for old in last_use_of:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folders.pop(old))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return table
+
+
 def if_small(ids: DataFrame) -> DataFrame:
     """Ask for a broadcast of a table of ids, but only below BROADCAST_IDS rows."""
     return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
