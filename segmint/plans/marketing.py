@@ -13,9 +13,10 @@ from segmint.operators.membership import (
     SEGMENT_IDS,
     explode_memberships,
     membership_projection,
-    memberships,
     opted_in,
     recipient_sets_of_rows,
+    sizes_of_sets,
+    unfolded,
     with_segment_ids,
 )
 from segmint.operators.rules import CompiledRule, classify_rules, compile_rules, rule_tenants, usable_rules
@@ -37,15 +38,20 @@ def _restrict_to_rule_tenants(df: DataFrame, rules: list[CompiledRule]) -> DataF
     return df.where(F.col("tpid").isin(tenants))
 
 
-def marketing_membership_frame(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame,
-                               observation: Observation | None = None, **texts) -> DataFrame:
-    """Membership rows of every opted-in row, for all tenants at once; an observation counts those rows."""
+def marketing_sets_frame(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame,
+                         observation: Observation | None = None, **texts) -> DataFrame:
+    """Opted-in rows of tenants with rules and their segment set; an observation counts all opted-in rows."""
     rules = marketing_rules(spark, profiles, rules_table, **texts)
     eligible = opted_in(profiles)
     if observation is not None:
         eligible = eligible.observe(observation, F.count(F.lit(1)).alias("rows"))
-    eligible = _restrict_to_rule_tenants(eligible, rules)
-    return memberships(spark, eligible, rules)
+    return with_segment_ids(spark, _restrict_to_rule_tenants(eligible, rules), rules)
+
+
+def marketing_membership_frame(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame,
+                               observation: Observation | None = None, **texts) -> DataFrame:
+    """Membership rows of every opted-in row, for all tenants at once; an observation counts those rows."""
+    return unfolded(marketing_sets_frame(spark, profiles, rules_table, observation, **texts))
 
 
 def marketing_membership(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,11 +127,11 @@ def typed_memberships(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant and segment: membership rows and distinct recipients (email as stored)."""
-    rows = typed_memberships(spark, folder)
-    return rows.groupBy("tpid", "eapid", "segment_type_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("email_address").alias("recipients"),
-    )
+    src, path = FolderSource(spark, folder), fresh_dir(spark, "sets")
+    sets = marketing_sets_frame(spark, read_profiles(src), read_rules(src))
+    # Narrow rows, written once, so that the rules are evaluated in a single pass.
+    sets.select("tpid", "eapid", "email_address", SEGMENT_IDS, F.lit(1).alias("rows")).write.parquet(path)
+    return sizes_of_sets(spark, spark.read.parquet(path))
 
 
 def segment_test_key_split(spark: SparkSession, folder: str) -> DataFrame:
