@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.operators.control import completed_loads
-from segmint.operators.membership import explode_memberships, membership_projection, opted_in, with_segment_ids
+from segmint.operators.membership import (
+    SEGMENT_IDS, explode_memberships, membership_projection, opted_in, sizes_of_sets, with_segment_ids,
+)
 from segmint.operators.rules import CompiledRule
 from segmint.plans.loyalty import catalog_with_ids, loyalty_rules
 from segmint.plans.marketing import marketing_rules
@@ -110,27 +112,19 @@ def stream_segment_sizes(spark: SparkSession, folder: str, pattern: str, rules_t
                          paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     """Segment sizes kept current as profile rows arrive.
 
-    State is one running row count per (tenant, segment, recipient), kept by
-    Spark's state store across restarts; each batch writes the keys it
-    changed.  Sizes are the latest count per key, summed per segment; distinct
-    recipients are the keys with a non-NULL address.
+    State is one running row count per (tenant, recipient, set of segments),
+    kept by Spark's state store across restarts; each batch writes the keys it
+    changed.  Sizes come from the latest count per key.
     """
     schema = spark.read.parquet(table_glob(folder, pattern)).schema
     stream = file_stream(spark, folder, pattern, schema, max_files_per_trigger)
     rules = marketing_rules(spark, spark.createDataFrame([], schema), rules_table)
-    sets = with_segment_ids(spark, opted_in(stream), rules)
-    pairs = explode_memberships(sets, ["tpid", "eapid", "email_address"])
-    counts = pairs.groupBy("tpid", "eapid", F.col("segment_type_id").cast("int").alias("segment_type_id"),
-                           "email_address").agg(F.count(F.lit(1)).alias("rows"))
+    key = ["tpid", "eapid", "email_address", SEGMENT_IDS]
+    counts = with_segment_ids(spark, opted_in(stream), rules).groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
     run_to_end(counts, paths, lambda batch: batch, output_mode="update")
-    latest = (
-        read_batches(spark, paths.output)
-        .groupBy("tpid", "eapid", "segment_type_id", "email_address")
-        .agg(F.max("rows").alias("rows"))
-    )
-    return latest.groupBy("tpid", "eapid", "segment_type_id").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.count("email_address").alias("recipients")
-    )
+    latest = fresh_dir(spark, "latest-counts")
+    read_batches(spark, paths.output).groupBy(*key).agg(F.max("rows").alias("rows")).write.parquet(latest)
+    return sizes_of_sets(spark, spark.read.parquet(latest))
 
 
 def stream_latest_completed_runs(spark: SparkSession, folder: str, pattern: str, paths: StreamPaths,
