@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmint.operators.membership import SEGMENT_IDS, opted_in, with_segment_ids
+from segmint.functions.segment_strings import encode_set
+from segmint.operators.membership import SEGMENT_IDS, folded, membership_projection, opted_in, with_segment_ids
 from segmint.operators.overlap import connected_components, segment_overlap_frame
 from segmint.operators.sketches import distinct_estimate, jaccard_estimates, quantiles, row_hash
 from segmint.plans.marketing import (
-    marketing_membership, marketing_recipient_sets, marketing_sets, rule_row_rules, typed_memberships,
+    marketing_recipient_sets, marketing_sets, rule_row_rules, typed_memberships,
 )
 from segmint.session import broadcast_if_small, fresh_dir, materialize, work_dir
 from segmint.sources.tables import FolderSource, read_profiles, read_rules
@@ -92,15 +99,40 @@ def approx_attribute_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return quantiles(long, ["tpid", "eapid", "attribute"], "value", QUANTILE_LEVELS)
 
 
+def first_members(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Profile rows with their sets to membership rows, at most the first ``most`` of a segment in each task."""
+    segment = ["tpid", "eapid", "segment_type_id"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken: Counter = Counter()
+        for batch in batches:
+            sets = batch.column("segment_ids")
+            at = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy(zero_copy_only=False))
+            tenants = [batch.column(c).to_numpy(zero_copy_only=False)[at] for c in segment[:2]]
+            members = pd.DataFrame(dict(zip(segment, [*tenants, sets.flatten().to_numpy(zero_copy_only=False)])))
+            early = members[members.groupby(segment).cumcount() < most]
+            kept = []
+            for place, *of in early.itertuples(name=None):
+                taken[*of] += 1
+                if taken[*of] <= most:
+                    kept.append(place)
+            ids = pa.array(members["segment_type_id"].to_numpy()[kept], pa.int32())
+            yield batch.take(pa.array(at[kept])).append_column("segment_type_id", ids)
+
+    return run
+
+
 def sampled_segment_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five example membership rows of every segment.
 
-    A ``row_number`` limit per segment lets Spark keep only five rows per
-    segment in each task before the shuffle, so a huge segment costs no more
-    than a small one.  Rows are ranked by a hash of their content, so a retried
-    task picks the same rows.
+    Each task keeps the first five rows that it meets of every segment, so a
+    huge segment costs no more than a small one and nothing is sorted before
+    that.  Those few are ranked by a hash of their content.
     """
-    rows = marketing_membership(spark, folder)
+    sets = folded(marketing_sets(spark, folder)).withColumns({c: F.col(c).cast("string") for c in ("email_address", "test_keys")})
+    schema = "tpid int, eapid int, locale string, email_address string, test_keys string, segment_ids array<int>"
+    few = sets.mapInArrow(first_members(PREVIEW_ROWS), f"{schema}, segment_type_id int")
+    rows = membership_projection(few.withColumn("segment_type_id_concat", encode_set(F.col(SEGMENT_IDS))))
     order = Window.partitionBy("tpid", "eapid", "segment_type_id").orderBy(row_hash(rows.columns))
     return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= PREVIEW_ROWS).drop("_rank")
 
