@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.functions.locale import normalized_locale
-from segmint.operators.membership import memberships, opted_in
+from segmint.operators.membership import folded, opted_in, unfolded, with_segment_ids
 from segmint.operators.rules import classify_rules, compile_rules, usable_rules
 from segmint.settings import MARKETING_SOURCE
 from segmint.sources.sinks import WRITERS, AuditEvent, AuditLog, run_folder, write_quarantine, write_run_folders
@@ -87,8 +87,8 @@ def run_snapshots(spark: SparkSession, paths: dict[str, str], expected: T.Struct
         rows = opted_in(snapshot).join(F.broadcast(files), own, "left_semi").drop("_file")
         rules = classify_rules(spark, rules_table, rows.schema, **texts)
         read = {r[0]: r["count"] for r in rows.groupBy(normalized_locale(F.col("locale"))).count().collect()}
-        frame = memberships(spark, rows, compile_rules(usable_rules(rules))).withColumn("run_date", F.lit(date_text))
-        written = write_run_folders(frame, root, environment, [(locale, date_text) for locale in locales])
+        sets = folded(with_segment_ids(spark, rows, compile_rules(usable_rules(rules)))).withColumn("run_date", F.lit(date_text))
+        written = write_run_folders(sets, root, environment, [(locale, date_text) for locale in locales], finish=unfolded)
         judged.append(rules.withColumn("locales", F.lit(locales)))
         return {
             locale: SnapshotRun(read.get(locale, 0), error=out) if isinstance(out, Exception)
