@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.operators.membership import memberships, opted_in
+from segmint.operators.membership import folded, opted_in, unfolded, with_segment_ids
 from segmint.plans.history import ENVIRONMENT, NIGHTS, TENANT
 from segmint.plans.marketing import marketing_rules
 from segmint.session import broadcast_if_small, fresh_dir, materialize
@@ -69,10 +69,10 @@ def guarded_runs(spark: SparkSession, history: DataFrame, rules_table: DataFrame
     )
     rules = marketing_rules(spark, history.drop("snapshot_date"), rules_table)
     rows = opted_in(history).join(broadcast_if_small(used), [*TENANT, "snapshot_date"])
-    members = memberships(spark, rows, rules, extra=("run_dates",))
-    dated = members.select("*", F.explode("run_dates").alias("run_date")).drop("run_dates")
+    sets = folded(with_segment_ids(spark, rows, rules), ("run_dates",))
+    dated = sets.select("*", F.explode("run_dates").alias("run_date")).drop("run_dates")
     dates = [str(r[0]) for r in runs.select("run_date").distinct().collect()]
-    written = write_run_folders(dated, root, ENVIRONMENT, dates=dates)
+    written = write_run_folders(dated, root, ENVIRONMENT, dates=dates, finish=unfolded)
 
     end = dt.datetime.now(dt.timezone.utc)
     # One row per tenant and night without a good snapshot.

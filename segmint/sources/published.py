@@ -67,5 +67,5 @@ def read_published(spark: SparkSession, root: str, environment: str,
     ]
     if not folders:
         return spark.createDataFrame([], T.StructType([T.StructField("run_date", T.DateType()), *schema]))
-    date = F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/[^/]+/[^/]+$", 1).cast("date")
+    date = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -3), "/", 1).cast("date")
     return spark.read.schema(schema).parquet(*folders).select(date.alias("run_date"), "*")

@@ -137,10 +137,11 @@ def write_run_folders(df: DataFrame, root: str, environment: str, runs: list[tup
 
 
 def write_membership_by_locale(df: DataFrame, root: str, environment: str, date_text: str,
-                               locales: list[str]) -> dict[str, int | Exception]:
+                               locales: list[str],
+                               finish: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, int | Exception]:
     """Replace the run folders of one date, one for every listed locale; rows or error of each."""
     dated = df.withColumn("run_date", F.lit(date_text))
-    written = write_run_folders(dated, root, environment, [(locale, date_text) for locale in locales])
+    written = write_run_folders(dated, root, environment, [(locale, date_text) for locale in locales], finish=finish)
     return {locale: rows for (locale, _), rows in written.items()}
 
 
@@ -148,7 +149,8 @@ def read_run_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The membership rows of run folders, with the ``run_date`` that the folder's name tells."""
     if not folders:
         return spark.createDataFrame([], T.StructType([T.StructField("run_date", T.DateType()), *MEMBERSHIP_SCHEMA]))
-    date = F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/[^/]+$", 1).cast("date")
+    # Runs for every row; a pattern would try each place of the path.
+    date = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "/", 1).cast("date")
     return spark.read.schema(MEMBERSHIP_SCHEMA).parquet(*folders).select(date.alias("run_date"), "*")
 
 
