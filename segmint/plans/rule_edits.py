@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.operators.membership import opted_in, with_segment_ids
@@ -63,18 +63,24 @@ def edit_effects(spark: SparkSession, profiles: DataFrame, rules_table: DataFram
     return with_segment_ids(spark, opted_in(profiles), compiled, "texts").select(*keep, "texts"), changes
 
 
-def member_changes(per_row: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per profile row and edit whose segment holds it before or after, with both as booleans."""
-    tenant = changes.groupBy("tpid", "eapid").agg(
-        F.collect_list(F.struct("change_id", "segment_type_id", "before", "after")).alias("edits")
-    )
-    held = F.transform("edits", lambda edit: F.struct(
-        edit["change_id"].alias("change_id"), edit["segment_type_id"].alias("segment_type_id"),
-        *[F.arrays_overlap(edit[side], F.col("texts")).alias(side) for side in SIDES.values()],
-    ))
+def member_changes(per_row: DataFrame, changes: DataFrame, moved_only: bool = False) -> DataFrame:
+    """One row per profile row and edit whose segment holds it before or after, with both as booleans.
+
+    With ``moved_only``, rows that an edit leaves where they are don't appear.
+    A row meets only the edits that one of its TRUE texts decides; of several
+    such texts the least one stands for the pair.
+    """
+    sides, keys = list(SIDES.values()), ["tpid", "eapid", "text"]
+    one_sided = F.array_union(F.array_except("before", "after"), F.array_except("after", "before"))
+    edits = changes.withColumn("deciding", one_sided if moved_only else F.array_union("before", "after"))
     # As large as the log of edits, whose texts are on the driver anyway.
-    joined = per_row.join(F.broadcast(tenant), ["tpid", "eapid"]).withColumn("held", held)
-    return joined.select(*per_row.drop("texts").columns, F.inline(F.filter("held", lambda h: h["before"] | h["after"])))
+    met = per_row.withColumn("text", F.explode("texts")).join(
+        F.broadcast(edits.withColumn("text", F.explode("deciding"))), keys
+    ).where(F.col("text") == F.array_min(F.array_intersect("texts", "deciding")))
+    held = met.select(
+        *per_row.drop("texts").columns, "change_id", "segment_type_id", *[F.arrays_overlap(s, "texts").alias(s) for s in sides]
+    )
+    return held.where("before <> after") if moved_only else held
 
 
 def change_impact(spark: SparkSession, profiles: DataFrame, rules_table: DataFrame, changes: DataFrame,
@@ -89,13 +95,20 @@ def change_impact(spark: SparkSession, profiles: DataFrame, rules_table: DataFra
     write_quarantine(edits, f"{root}/quarantine")
     per_row, numbered = edit_effects(spark, profiles, rules_table, edits)
     # The rules are evaluated here, once for the counts and the memberships.
-    held = member_changes(materialize(per_row), numbered)
-    moved = held.where("before <> after").withColumn("kind", F.when(F.col("after"), "gained").otherwise("lost"))
+    per_row = materialize(per_row)
+    moved = member_changes(per_row, numbered, moved_only=True).withColumn("kind", F.when(F.col("after"), "gained").otherwise("lost"))
     moved.drop("before", "after").write.partitionBy("kind").parquet(f"{root}/memberships")
+    # Rows on which the same texts are TRUE change alike, so the edits are looked at once for all of them.
+    alike = per_row.groupBy("tpid", "eapid", "texts").agg(F.count(F.lit(1)).alias("n"))
+    held = member_changes(alike, numbered)
+
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    before, after = F.col("before"), F.col("after")
     counts = held.groupBy("change_id").agg(
-        F.count_if("before").alias("rows_before"), F.count_if("after").alias("rows_after"),
-        F.count_if(F.col("after") & ~F.col("before")).alias("gained"),
-        F.count_if(F.col("before") & ~F.col("after")).alias("lost"),
+        rows_with(before).alias("rows_before"), rows_with(after).alias("rows_after"),
+        rows_with(after & ~before).alias("gained"), rows_with(before & ~after).alias("lost"),
     )
     return numbered.drop("before", "after").join(counts, "change_id", "left").na.fill(
         0, ["rows_before", "rows_after", "gained", "lost"]
