@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from segmint.functions.locale import normalized_locale
 from segmint.operators.control import completed_loads, latest_jobs, loads_as_of
-from segmint.operators.membership import opted_in
-from segmint.plans.history import ENVIRONMENT, NIGHTS, nightly_memberships
+from segmint.operators.membership import opted_in, unfolded
+from segmint.plans.history import ENVIRONMENT, NIGHTS, nightly_sets
 from segmint.session import broadcast_if_small, fresh_dir
 from segmint.settings import INDIA_ZONE, MARKETING_SOURCE, PACIFIC_ZONE
 from segmint.sources.sinks import AuditEvent, AuditLog, new_audit_log, read_run_folders, run_folder, write_run_folders
@@ -71,7 +71,7 @@ def backfill(spark: SparkSession, history: DataFrame, rules: DataFrame, missed:
         rows = dated.join(broadcast_if_small(wanted), on, "left_semi")
         counted = opted_in(rows).groupBy(normalized_locale(F.col("locale")), F.col("snapshot_date").cast("string")).count()
         read = {(r[0], r[1]): r["count"] for r in counted.collect()}
-        return read, write_run_folders(nightly_memberships(spark, rows, rules), root, ENVIRONMENT, runs)
+        return read, write_run_folders(nightly_sets(spark, rows, rules), root, ENVIRONMENT, runs, finish=unfolded)
 
     try:
         read, written = attempt(list(by_run))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmint.operators.membership import memberships, opted_in
+from segmint.operators.membership import folded, opted_in, unfolded, with_segment_ids
 from segmint.plans.marketing import marketing_rules
 from segmint.plans.profiles import recipient_key
 from segmint.session import broadcast_if_small, fresh_dir, materialize
@@ -34,21 +34,26 @@ TENANT = ["tpid", "eapid"]
 NIGHTS = "profile_history"
 
 
-def nightly_memberships(spark: SparkSession, history: DataFrame, rules_table: DataFrame) -> DataFrame:
-    """Membership rows of every night with their ``run_date``, all in one pass.
+def nightly_sets(spark: SparkSession, history: DataFrame, rules_table: DataFrame) -> DataFrame:
+    """Memberships of every night in short form with their ``run_date``, all in one pass.
 
     Rules are checked without the date's column, so none can test it.
     """
     rules = marketing_rules(spark, history.drop("snapshot_date"), rules_table)
     rows = opted_in(history).where("snapshot_date is not null").withColumnRenamed("snapshot_date", "run_date")
-    return memberships(spark, rows, rules, extra=("run_date",))
+    return folded(with_segment_ids(spark, rows, rules), ("run_date",))
+
+
+def nightly_memberships(spark: SparkSession, history: DataFrame, rules_table: DataFrame) -> DataFrame:
+    """Membership rows of every night with their ``run_date``."""
+    return unfolded(nightly_sets(spark, history, rules_table), ("run_date",))
 
 
 def write_nights(spark: SparkSession, folder: str, root: str) -> list[str]:
     """Write the memberships of all nights below ``root``, one folder per locale and night; gives the folders."""
     src = FolderSource(spark, folder)
     written = write_run_folders(
-        nightly_memberships(spark, read_profiles(src, NIGHTS), read_rules(src)), root, ENVIRONMENT
+        nightly_sets(spark, read_profiles(src, NIGHTS), read_rules(src)), root, ENVIRONMENT, finish=unfolded
     )
     for result in written.values():
         if isinstance(result, Exception):
@@ -163,7 +168,7 @@ def purge(spark: SparkSession, root: str, folders: list[str], keys: DataFrame, a
     if hit:
         runs = [(r[0], r[1]) for r in hit]
         affected = read_run_folders(spark, [run_folder(root, locale, ENVIRONMENT, night) for locale, night in runs])
-        kept = affected.withColumn("email_key", recipient_key(F.col("email_address"))).join(keys, on, "left_anti")
+        kept = affected.withColumn("email_key", recipient_key(F.col("email_address"))).join(keys, on, "left_anti").drop("email_key")
         for result in write_run_folders(kept, root, ENVIRONMENT, runs).values():
             if isinstance(result, Exception):
                 raise result

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.operators.membership import SEGMENT_IDS, explode_memberships, membership_projection, opted_in
+from segmint.operators.membership import SEGMENT_IDS, folded, opted_in, unfolded
 from segmint.operators.rules import CompiledRule, matched_values
 from segmint.plans.history import ENVIRONMENT, NIGHTS, TENANT
 from segmint.plans.marketing import marketing_rules
@@ -85,9 +85,9 @@ def run_night(spark: SparkSession, rows: DataFrame, rules: list[CompiledRule], n
     absent = before.join(rows.select(*TENANT).distinct(), TENANT, "left_anti")
     tonight.unionByName(absent).write.parquet(following)
 
-    keep = [*TENANT, "locale", "email_address", "test_keys", "carried_over"]
-    members = membership_projection(explode_memberships(found, keep), extra=("carried_over",))
-    written = publish(members.withColumn("run_date", F.lit(str(night))), root, ENVIRONMENT, dates=[str(night)])
+    extra = ("carried_over",)
+    written = publish(folded(found, extra).withColumn("run_date", F.lit(str(night))), root, ENVIRONMENT, dates=[str(night)],
+                      finish=lambda rows: unfolded(rows, extra))
     counts = {r.carried_over: r["count"] for r in found.groupBy("carried_over").count().collect()}
     end, errors = dt.datetime.now(dt.timezone.utc), [rows for rows in written.values() if isinstance(rows, Exception)]
     audit.steps([
