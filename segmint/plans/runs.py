@@ -10,6 +10,7 @@ no output is counted in a second pass.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,10 +20,10 @@ from pyspark.sql import types as T
 from segmint.functions.locale import canonical_text, market_of_text, normalized_locale
 from segmint.operators.campaigns import due_campaigns, reached_for_date
 from segmint.operators.control import process_ids, resolve_snapshots
-from segmint.operators.membership import memberships, opted_in
+from segmint.operators.membership import folded, memberships, opted_in, unfolded
 from segmint.operators.rules import classify_rules, compile_rules, usable_rules
-from segmint.plans.loyalty import loyalty_membership_frame
-from segmint.plans.marketing import marketing_membership_frame
+from segmint.plans.loyalty import loyalty_sets
+from segmint.plans.marketing import marketing_sets_frame
 from segmint.plans.snapshots import SnapshotRun, log_snapshots, run_snapshots
 from segmint.session import fresh_dir
 from segmint.settings import (
@@ -336,7 +337,8 @@ def audited_run(spark: SparkSession, source, settings: RunSettings) -> DataFrame
 
 
 def write_pass(frame: DataFrame, root: str, settings: RunSettings, audit: AuditLog, source_name: str,
-               start: dt.datetime, locales: list[str] | None = None) -> DataFrame:
+               start: dt.datetime, locales: list[str] | None = None,
+               finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Write one pass of all tenants into a folder per locale, log every folder, and read the rows back.
 
     Without a list of locales, those with an earlier table of the date but no rows now get an empty one.
@@ -344,7 +346,7 @@ def write_pass(frame: DataFrame, root: str, settings: RunSettings, audit: AuditL
     """
     date_text = run_dates_of(settings)[1].isoformat()
     runs = None if locales is None else [(locale, date_text) for locale in locales]
-    written = write_run_folders(frame.withColumn("run_date", F.lit(date_text)), root, settings.environment, runs, [date_text])
+    written = write_run_folders(frame.withColumn("run_date", F.lit(date_text)), root, settings.environment, runs, [date_text], finish)
     leaves = {run: run_folder(root, run[0], settings.environment, run[1]) for run in written}
     errors = {run: rows for run, rows in written.items() if isinstance(rows, Exception)}
     audit.steps([AuditEvent(source_name, None, 0, "failed", start, _now(), str(err), 0, leaves[run])
@@ -369,8 +371,8 @@ def marketing_membership_run(spark: SparkSession, folder: str) -> DataFrame:
     date_text = run_dates_of(settings)[1].isoformat()
     write_quarantine(classify_rules(spark, rules, profiles.schema), quarantine_leaf(settings, "all", date_text))
     audit.step(AuditEvent(MARKETING_SOURCE, None, 1, "segment definition imported", start, _now()))
-    frame = marketing_membership_frame(spark, profiles, rules, observed)
-    rows = write_pass(frame, settings.output_root, settings, audit, MARKETING_SOURCE, start)
+    sets = folded(marketing_sets_frame(spark, profiles, rules, observed))
+    rows = write_pass(sets, settings.output_root, settings, audit, MARKETING_SOURCE, start, finish=unfolded)
     audit.step(AuditEvent(MARKETING_SOURCE, None, 1, "profile snapshot read", start, _now(), " ",
                           int(observed.get["rows"]), src.path("profiles")))
     return rows
@@ -394,10 +396,10 @@ def loyalty_membership_run(spark: SparkSession, folder: str) -> DataFrame:
                           sum(r["count"] for r in present), src.path("loyalty_profiles")))
     audit.completions([AuditEvent(LOYALTY_SOURCE, None, 1, f"no loyalty campaign launches today for tenant {tenant}",
                                   start, _now()) for tenant in closed])
-    frame = loyalty_membership_frame(spark, profiles, catalog, launch_date)
+    sets = folded(loyalty_sets(spark, profiles, catalog, launch_date))
     audit.step(AuditEvent(LOYALTY_SOURCE, None, 1, "loyalty segment definition imported", start, _now()))
     locales = sorted({r.locale or NO_LOCALE for r in present if r.due})
-    return write_pass(frame, settings.loyalty_output_root, settings, audit, LOYALTY_SOURCE, start, locales)
+    return write_pass(sets, settings.loyalty_output_root, settings, audit, LOYALTY_SOURCE, start, locales, unfolded)
 
 
 def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: AuditLog) -> DataFrame:
@@ -449,11 +451,11 @@ def nightly_run(spark: SparkSession, source, settings: RunSettings, audit: Audit
             status, written = "no loyalty campaign launches today", dict.fromkeys(locales, 0)
         else:
             loyalty = read_snapshot(spark, settings.loyalty_snapshot, LOYALTY_PROFILE_COLUMNS)
-            frame = loyalty_membership_frame(
+            sets = loyalty_sets(
                 spark, loyalty.where(normalized_locale(F.col("locale")).isin(locales)), catalog, launch_date,
                 settings.program_type, settings.published_statuses, **settings.rule_texts(),
             )
-            written = write_membership_by_locale(frame, root, settings.environment, date_text, locales)
+            written = write_membership_by_locale(folded(sets), root, settings.environment, date_text, locales, unfolded)
     except Exception as err:
         written = dict.fromkeys(locales, err)
     done, broken = [], []
