@@ -127,7 +127,8 @@ def sampled_segment_preview(spark: SparkSession, folder: str) -> DataFrame:
 
     Each task keeps the first five rows that it meets of every segment, so a
     huge segment costs no more than a small one and nothing is sorted before
-    that.  Those few are ranked by a hash of their content.
+    that.  Those few are ranked by a hash of their content.  Which rows are
+    shown depends on how the table is dealt out to tasks.
     """
     sets = folded(marketing_sets(spark, folder)).withColumns({c: F.col(c).cast("string") for c in ("email_address", "test_keys")})
     schema = "tpid int, eapid int, locale string, email_address string, test_keys string, segment_ids array<int>"
