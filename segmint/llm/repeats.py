@@ -25,6 +25,8 @@ from segmint.llm.tokens import Hashes, mix, pieces, sliding_min, words
 WINDOW = 50
 # Units of a gram: long enough to be rare by chance, short enough for few marks.
 GRAM = {"word": 8, "byte": 28}
+# Windows are matched in so many parts, one after the other, which bounds the disk that their shuffles take.
+PARTS = 2
 
 
 def units(data: np.ndarray, offsets: np.ndarray, unit: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -217,21 +219,26 @@ def remove_repeats(docs: DataFrame, unit: str) -> DataFrame:
         .mapInArrow(window_rows(unit), "id long, version int, mark int, hash long, start int"),
         "windows", ("marks-of-first-holders",),
     )
-    earliest = steps.keep(
-        single.groupBy("mark", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("low < high").drop("high"),
-        "shared-windows",
-    )
-    parts = steps.keep(
-        single.join(earliest.hint("shuffle_hash"), ["mark", "hash"]).where("id > low").select(*text_of, "start", F.lit(1).alias("n")),
-        "repeated-windows", ("windows", "shared-windows"),
-    )
+    # Equal windows have equal hashes, so they are in the same part.
+    repeated = [f"repeated-windows-{part}" for part in range(PARTS)]
+    for part, name in enumerate(repeated):
+        some = single.where(F.pmod("hash", F.lit(PARTS)) == part)
+        earliest = steps.keep(
+            some.groupBy("mark", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+            .where("low < high").drop("high"),
+            "shared-windows",
+        )
+        parts = steps.keep(
+            some.join(earliest.hint("shuffle_hash"), ["mark", "hash"]).where("id > low").select(*text_of, "start", F.lit(1).alias("n")),
+            name, ("shared-windows", "windows") if name == repeated[-1] else ("shared-windows",),
+        )
+        whole = whole.unionByName(parts)
     repeats = "array<struct<start:int,n:int>>"
     later = steps.keep(
-        whole.unionByName(parts).groupBy(*text_of)
+        whole.groupBy(*text_of)
         .agg(F.collect_list(F.struct("start", "n")).cast(repeats).alias("repeats"), F.lit(False).alias("copy"))
         .unionByName(copies.select(*text_of, F.lit(None).cast(repeats).alias("repeats"), F.lit(True).alias("copy"))),
-        "repeats", ("repeated-stretches", "repeated-windows"),
+        "repeats", ("repeated-stretches", *repeated),
     )
     changed = if_small(later.select(*text_of))
     untouched = rows.join(changed, text_of, "left_anti").select(

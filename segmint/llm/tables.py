@@ -15,11 +15,12 @@ def staged(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write an intermediate table to the shared folder and go on from there.
 
     The shuffle files behind it are of no more use.  Spark drops them once the
-    JVM has collected their handles, so that is asked for here.
+    JVM has collected their handles.  Right after a write these are still held,
+    so that is asked for here before the next write, for all earlier ones.
     """
     path = folder or fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

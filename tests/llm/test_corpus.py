@@ -62,6 +62,21 @@ def test_repeats_are_removed_exactly(docs, texts, unit):
     assert {r.doc_id: (r.n_units, r.n_removed, r.kept_sha256) for r in got} == without_repeats(texts, unit)
 
 
+def test_windows_are_matched_in_parts(docs, texts, monkeypatch):
+    found, keep = {}, repeats.Steps.keep
+
+    def counted(steps, df, name, last_use_of=()):
+        table = keep(steps, df, name, last_use_of)
+        found[name] = table.count()
+        return table
+
+    monkeypatch.setattr(repeats.Steps, "keep", counted)
+    monkeypatch.setattr(repeats, "PARTS", 3)
+    got = repeats.remove_repeats(docs, "byte").collect()
+    assert all(found[f"repeated-windows-{part}"] > 0 for part in range(3))
+    assert {r.doc_id: (r.n_units, r.n_removed, r.kept_sha256) for r in got} == without_repeats(texts, "byte")
+
+
 def test_near_duplicates_share_a_class(docs):
     classes = {r.doc_id: r.class_id for r in near_duplicates.find_near_duplicates(docs).collect()}
     assert classes[3] == classes[4] == classes[5] == 3
