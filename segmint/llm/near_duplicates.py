@@ -37,8 +37,9 @@ BANDS = 20
 MINIMA = 3
 # Groups are sorted by the keys of the bands that follow at these distances.
 NEIGHBOURS = (1, 7)
-# Groups are compared in blocks of about this many shingles, which bounds the memory of a task.
+# Groups are compared in blocks of about this many shingles and texts at most, which bounds the memory of a task.
 BLOCK = 100_000
+TEXTS = 1_000
 # Shingles counted at once.
 STEP = 4_096
 
@@ -204,9 +205,9 @@ def joined_classes(texts: pa.Array, classes: np.ndarray, block: np.ndarray) -> l
 
     With two blocks only texts of different blocks are compared.
     """
-    (_, data, offsets), = pieces(pc.utf8_lower(texts), 1 << 40)
-    found, first, _ = shingles(data, offsets)
-    size = np.diff(first)
+    parts = [shingles(data, offsets)[:2] for _, data, offsets in pieces(pc.utf8_lower(texts))]
+    found, size = np.concatenate([part for part, _ in parts]), np.concatenate([np.diff(first) for _, first in parts])
+    first = np.concatenate([[0], np.cumsum(size)])
     text = np.repeat(np.arange(len(size)), size)
     _, value, times = np.unique(labelled(found, text), return_inverse=True, return_counts=True)
     shared = times[value] > 1
@@ -219,13 +220,14 @@ def joined_classes(texts: pa.Array, classes: np.ndarray, block: np.ndarray) -> l
         holds = np.zeros((len(size), STEP), dtype="float32")
         holds[text[some], value[some] - begin] = 1
         common += holds @ holds.T
-    # An alignment matches no more than the common shingles.
-    possible = common / np.maximum(size[:, None] + size - common.astype("float64"), 1) >= SIMILAR
-    if block.min() != block.max():
-        possible &= block[:, None] != block
-    pairs, now = [], classes.copy()
+    pairs, now, blocks = [], classes.copy(), block.min() != block.max()
     for i in range(len(size)):
-        others = i + 1 + np.flatnonzero(possible[i, i + 1:])
+        # An alignment matches no more than the common shingles.
+        both = common[i, i + 1:].astype("float64")
+        possible = both / np.maximum(size[i] + size[i + 1:] - both, 1) >= SIMILAR
+        if blocks:
+            possible &= block[i + 1:] != block[i]
+        others = i + 1 + np.flatnonzero(possible)
         while len(others := others[now[others] != now[i]]):
             j, others = others[0], others[1:]
             if matched(found[first[i]:first[i + 1]].tolist(), found[first[j]:first[j + 1]].tolist()) >= SIMILAR:
@@ -243,7 +245,7 @@ def join_rest(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFr
         F.sum("size").alias("sizes"), F.min("own").alias("low"), F.max("own").alias("high"),
     ).where("n > 2 and low != high").groupBy("n", "digest", "least", "sizes").agg(
         F.min(F.struct("band", "key")).alias("group")
-    ).select("group.*", F.ceil(F.col("sizes") / BLOCK).cast("int").alias("blocks"))
+    ).select("group.*", F.ceil(F.greatest(F.col("sizes") / BLOCK, F.col("n") / TEXTS)).cast("int").alias("blocks"))
     rest = staged(placed.join(mixed, ["band", "key"]), "rest")
     # Every block of a group meets every other, each pair of blocks in a place of its own.
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")

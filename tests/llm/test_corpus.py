@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +110,16 @@ def test_edited_copies_are_classed_as_by_comparing_all_pairs(spark, monkeypatch)
     assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(label))
 
 
+def test_comparing_many_short_texts_takes_little_memory():
+    texts = pa.array([prose(8) for _ in range(2000)])
+    tracemalloc.start()
+    try:
+        assert near_duplicates.joined_classes(texts, np.arange(2000), np.zeros(2000, dtype=np.int64)) == []
+        assert tracemalloc.get_traced_memory()[1] < 90e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_shards_are_gapless_even_and_keep_equal_texts_together(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 900).cast("int")).alias("text"))
     got = sharding.assign_shards(rows, shards=8).toPandas()
