@@ -38,13 +38,21 @@ def units(data: np.ndarray, offsets: np.ndarray, unit: str) -> tuple[np.ndarray,
     return Hashes(data).of(starts, ends), first, starts, ends
 
 
-def windows(values: np.ndarray, first: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, Hashes]:
-    """Start, text number and mark of every window that lies within one text."""
+def stretches(values: np.ndarray, first: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, Hashes]:
+    """Neighbouring windows of one text that share a mark: first window, number of windows, text number and mark."""
     hashes = Hashes(values)
     marks = sliding_min(hashes.windows(gram), WINDOW - gram + 1)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    start = np.flatnonzero(text[:len(marks)] == text[WINDOW - 1:]) if len(marks) else np.zeros(0, dtype=np.int64)
-    return start, text[start], marks[start], hashes
+    new = np.ones(len(marks), dtype=bool)
+    new[1:] = marks[1:] != marks[:-1]
+    # Windows that reach into the next text are set apart, then left out.
+    borders = np.concatenate([first[:-1], np.maximum(first[:-1], first[1:] - WINDOW + 1)])
+    new[borders[borders < len(marks)]] = True
+    begin = np.flatnonzero(new)
+    size = np.diff(begin, append=len(marks))
+    text = np.searchsorted(first, begin, "right") - 1
+    whole = begin + WINDOW <= first[text + 1]
+    begin = begin[whole]
+    return begin, size[whole], text[whole], marks[begin], hashes
 
 
 def signed(values: np.ndarray) -> pa.Array:
@@ -58,10 +66,7 @@ def mark_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         for batch in batches:
             for row, data, offsets in pieces(batch.column("text")):
                 values, first, _, _ = units(data, offsets, unit)
-                _, text, marks, _ = windows(values, first, GRAM[unit])
-                new = np.ones(len(marks), dtype=bool)
-                new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])
-                text, marks = text[new], marks[new]
+                _, _, text, marks, _ = stretches(values, first, GRAM[unit])
                 once = np.sort(np.unique(marks ^ mix(text.astype(np.uint64)), return_index=True)[1])
                 yield pa.record_batch(
                     [batch.column("id").take(pa.array(row + text[once])), signed(marks[once])], ["id", "mark"]
@@ -70,26 +75,21 @@ def mark_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def marked_windows(batch: pa.RecordBatch, unit: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """Of ``(id, version, text, marks)``, the windows with one of the marks listed for their text.
+def marked_stretches(batch: pa.RecordBatch, unit: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, Hashes]]:
+    """Of ``(id, version, text, marks)``, the stretches of windows with one of the marks listed for their text.
 
-    Gives row, start in the text, mark, hash, and whether the window begins a
-    stretch of neighbours with one mark; then the hash of each whole stretch.
+    Gives row, first window, its place in the text, number of windows and mark.
     """
     for row, data, offsets in pieces(batch.column("text")):
         values, first, _, _ = units(data, offsets, unit)
-        start, text, marks, hashes = windows(values, first, GRAM[unit])
+        begin, size, text, marks, hashes = stretches(values, first, GRAM[unit])
         known = batch.column("marks").slice(row, len(offsets) - 1)
         of_text = np.repeat(np.arange(len(known)), known.value_lengths().fill_null(0).to_numpy())
         wanted = known.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         # A mark counts only in the text that it was listed for.
         keep = np.isin(marks ^ mix(text.astype(np.uint64)), wanted ^ mix(of_text.astype(np.uint64)))
-        start, text, marks = start[keep], text[keep], marks[keep]
-        new = np.ones(len(start), dtype=bool)
-        new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
-        begin, size = start[new], np.diff(np.append(np.flatnonzero(new), len(start)))
-        yield (row + text, (start - first[text]).astype(np.int32), marks, hashes.of(start, start + WINDOW), new,
-               hashes.of(begin, begin + size - 1 + WINDOW), size.astype(np.int32))
+        begin, size, text, marks = begin[keep], size[keep], text[keep], marks[keep]
+        yield row + text, begin, (begin - first[text]).astype(np.int32), size.astype(np.int32), marks, hashes
 
 
 def stretch_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -97,11 +97,11 @@ def stretch_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, start, marks, _, new, stretch, size in marked_windows(batch, unit):
-                at = pa.array(row[new])
+            for row, begin, start, size, marks, hashes in marked_stretches(batch, unit):
+                at = pa.array(row)
                 yield pa.record_batch(
-                    [batch.column("id").take(at), batch.column("version").take(at), signed(marks[new]),
-                     signed(stretch), pa.array(start[new]), pa.array(size)],
+                    [batch.column("id").take(at), batch.column("version").take(at), signed(marks),
+                     signed(hashes.of(begin, begin + size - 1 + WINDOW)), pa.array(start), pa.array(size)],
                     ["id", "version", "mark", "stretch", "start", "n"],
                 )
 
@@ -116,11 +116,15 @@ def window_rows(unit: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, start, marks, hashes, *_ in marked_windows(batch, unit):
-                at = pa.array(row)
+            for row, begin, start, size, marks, hashes in marked_stretches(batch, unit):
+                at = pa.array(np.repeat(row, size))
+                # Place of every window within its stretch.
+                nth = np.arange(len(at), dtype=np.int32) - np.repeat(np.cumsum(size, dtype=np.int32) - size, size)
+                window = np.repeat(begin, size) + nth
                 yield pa.record_batch(
                     [batch.column("id").take(at), batch.column("version").take(at),
-                     pa.array(marks.astype(np.uint32).view(np.int32)), signed(hashes), pa.array(start)],
+                     pa.array(np.repeat(marks.astype(np.uint32).view(np.int32), size)),
+                     signed(hashes.of(window, window + WINDOW)), pa.array(np.repeat(start, size) + nth)],
                     ["id", "version", "mark", "hash", "start"],
                 )
 

@@ -64,6 +64,24 @@ def test_repeats_are_removed_exactly(docs, texts, unit):
     assert {r.doc_id: (r.n_units, r.n_removed, r.kept_sha256) for r in got} == without_repeats(texts, unit)
 
 
+@pytest.mark.parametrize("gram", [8, 28])
+def test_windows_with_one_mark_are_handled_together(gram):
+    parts = [b"", b"a" * 49, b"a" * 50, b"a" * 500, b"", prose(100).encode(), b"b" * 20, b"b" * 51, b""]
+    first = np.cumsum([0, *map(len, parts)])
+    begin, size, text, marks, hashes = repeats.stretches(np.frombuffer(b"".join(parts), np.uint8), first, gram)
+    grams = hashes.windows(gram)
+    expected = []
+    for i, part in enumerate(parts):
+        for k in range(first[i], first[i] + len(part) - 49):
+            mark = grams[k:k + 51 - gram].min()
+            if expected and expected[-1][2:] == [i, mark]:
+                expected[-1][1] += 1
+            else:
+                expected.append([k, 1, i, mark])
+    assert [list(row) for row in zip(begin, size, text, marks)] == expected
+    assert size[text == 3].tolist() == [451]
+
+
 def test_windows_are_matched_in_parts(docs, texts, monkeypatch):
     found, keep = {}, repeats.Steps.keep
 
